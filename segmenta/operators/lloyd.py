@@ -155,12 +155,14 @@ def fit_runs_together(points: DataFrame, runs: Sequence[Run], stop: str = STOP_S
                       tol: float = 0.01, rel_tol: float = 1e-9, precision: int | None = 6,
                       features: Sequence[str] = FEATURES, extra_means: Sequence[str] = (),
                       on_finish: Callable[[RunFit], None] | None = None,
+                      on_pass: Callable[[int], None] | None = None,
                       persist: bool = True) -> list[RunFit]:
     """Fit every run from its own centres and metric; all unfinished runs share each scan.
 
     Centres without points are dropped and the others keep their ids. Each
     run stops by ``stop`` (see the module constants) or at ``max_iter``;
-    ``on_finish`` is called as each run finishes, e.g. to record it durably.
+    ``on_finish`` is called as each run finishes, e.g. to record it durably,
+    and ``on_pass`` with the pass number after every scan.
     """
     if max_iter < 1:
         raise ValueError("max_iter must be at least 1")
@@ -171,6 +173,7 @@ def fit_runs_together(points: DataFrame, runs: Sequence[Run], stop: str = STOP_S
     features_df = prepare_features(points, features, extra_means)
     if persist:
         features_df = features_df.persist(StorageLevel.MEMORY_AND_DISK)
+    passes = 0
     try:
         while True:
             active = [f for f in fits if not f.finished]
@@ -182,6 +185,9 @@ def fit_runs_together(points: DataFrame, runs: Sequence[Run], stop: str = STOP_S
                 _advance(f, states[f.run_id], stop, max_iter, tol, rel_tol)
                 if f.finished and on_finish is not None:
                     on_finish(f)
+            passes += 1
+            if on_pass is not None:
+                on_pass(passes)
     finally:
         if persist:
             features_df.unpersist()

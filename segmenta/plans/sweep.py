@@ -131,12 +131,12 @@ def top_states(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
 # Fitting every configuration.
 
 def fit_all(points: DataFrame, runs: Sequence[Run], max_iter: int = MAX_ITER, rel_tol: float = REL_TOL,
-            on_finish=None) -> list[lloyd.RunFit]:
+            on_finish=None, on_pass=None) -> list[lloyd.RunFit]:
     """Fit every configuration to convergence; the metric code of each is checked first."""
     for r in runs:
         check_metric(r.metric)
     return lloyd.fit_runs_together(points, runs, stop=lloyd.STOP_SSE, max_iter=max_iter, rel_tol=rel_tol,
-                                   extra_means=["review_count"], on_finish=on_finish)
+                                   extra_means=["review_count"], on_finish=on_finish, on_pass=on_pass)
 
 
 def sse_key(sse: float | None) -> float:
@@ -231,3 +231,81 @@ def label_points_best(spark: SparkSession, tables_dir: str) -> DataFrame:
     best = winners(fit_all(pts, tables.runs(spark, tables_dir)))
     return winner_assignment(pts.select("line_id", "rating", "popularity"), best, final=True) \
         .select("line_id", "k", "cluster_id")
+
+
+# A sweep that survives being stopped.
+
+_CLUSTER_RECORD = ("array<struct<cluster_id:int, rating:double, popularity:double, size:bigint, "
+                   "mean_rating:double, mean_popularity:double, avg_reviews:double, spread:double>>")
+_CENTRE_RECORD = "array<struct<cluster_id:int, rating:double, popularity:double>>"
+FINISHED_SCHEMA = (f"run_id int, k int, metric string, iterations int, converged boolean, "
+                   f"sse_history array<double>, clusters {_CLUSTER_RECORD}, assignment_centres {_CENTRE_RECORD}")
+
+
+def _record(fit: lloyd.RunFit) -> tuple:
+    clusters = [(cid, c.centre[0], c.centre[1], c.size, c.mean[0], c.mean[1],
+                 None if c.extras.get("review_count") is None else float(c.extras["review_count"]), c.spread)
+                for cid, c in sorted(fit.clusters.items())]
+    centres = [(cid, c[0], c[1]) for cid, c in sorted(fit.assignment_centres.items())]
+    return (fit.run_id, fit.run.k, fit.run.metric, fit.iterations, fit.converged,
+            list(fit.sse_history), clusters, centres)
+
+
+def _restore(row, run: Run) -> lloyd.RunFit:
+    clusters = {c["cluster_id"]: lloyd.ClusterState(
+        size=int(c["size"]), mean=(c["mean_rating"], c["mean_popularity"]), centre=(c["rating"], c["popularity"]),
+        spread=c["spread"], extras={"review_count": c["avg_reviews"]}) for c in row["clusters"]}
+    fit = lloyd.RunFit(run=run, centres={cid: s.centre for cid, s in clusters.items()},
+                       iterations=row["iterations"], converged=row["converged"], finished=True,
+                       sse_history=list(row["sse_history"]), clusters=clusters)
+    fit.assignment_centres = {c["cluster_id"]: (c["rating"], c["popularity"]) for c in row["assignment_centres"]}
+    return fit
+
+
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    from pyspark.errors import AnalysisException
+
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+def resumable_sweep(points: DataFrame, runs: Sequence[Run], state_dir: str, on_pass=None) -> DataFrame:
+    """The sweep's winner clusters, fitted so that a stopped sweep resumes where it left off.
+
+    Each run is recorded under ``state_dir/finished`` the moment it finishes;
+    a restart fits only the runs without a record (all remaining runs still
+    share each scan). Once every run is recorded the winner table is written
+    to ``state_dir/result``, and later calls just read it.
+    """
+    spark = points.sparkSession
+    state = state_dir.rstrip("/")
+    done = _read_or_none(spark, f"{state}/result")
+    if done is not None:
+        return done
+    by_id = {r.run_id: r for r in runs}
+    recorded = _read_or_none(spark, f"{state}/finished")
+    fits: dict[int, lloyd.RunFit] = {}
+    if recorded is not None:
+        for row in recorded.collect():
+            if row["run_id"] in by_id and row["run_id"] not in fits:
+                fits[row["run_id"]] = _restore(row, by_id[row["run_id"]])
+    pending = [r for r in runs if r.run_id not in fits]
+
+    def record(fit: lloyd.RunFit) -> None:
+        spark.createDataFrame([_record(fit)], FINISHED_SCHEMA).coalesce(1) \
+            .write.mode("append").parquet(f"{state}/finished")
+
+    if pending:
+        for fit in fit_all(points, pending, on_finish=record, on_pass=on_pass):
+            fits[fit.run_id] = fit
+    best = winners(list(fits.values()))
+    spark.createDataFrame(winner_rows(best), WINNER_SCHEMA).write.mode("overwrite").parquet(f"{state}/result")
+    return spark.read.parquet(f"{state}/result")
+
+
+def kmeans_sweep_resume(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """The sweep's winner clusters, recorded run by run so a stopped sweep can resume."""
+    state = state_dir.rstrip("/") if state_dir else new_output_dir(spark, "sweep-state")
+    return resumable_sweep(tables.points(spark, tables_dir), tables.runs(spark, tables_dir), state)
