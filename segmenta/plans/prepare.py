@@ -35,13 +35,7 @@ def project_businesses(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarantine_listings(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Listing lines that cannot become businesses, with their reason, written apart from the good ones."""
     out = _out(spark, output_dir, "listings")
-    raw = listings.read_listings_raw(tables.lines(spark, tables_dir, "listing_lines"), keep_value=True)
-    typed = listings.classify_listings(raw)
-    typed.filter(F.col("reason").isNull()).select(*listings.BUSINESS_COLUMNS) \
-        .write.mode("overwrite").parquet(f"{out}/businesses")
-    typed.filter(F.col("reason").isNotNull()).select("line_id", "reason", "value") \
-        .write.mode("overwrite").parquet(f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/quarantine")
+    return _classified_listings(spark, tables_dir, out)[1]
 
 
 def split_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -79,21 +73,35 @@ def unmatched_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.unmatched_by_state(tables.businesses(spark, tables_dir), tables.census_areas(spark, tables_dir))
 
 
+def _classified_listings(spark: SparkSession, tables_dir: str, out: str) -> tuple[DataFrame, DataFrame]:
+    """Parse the listings once and write every line, partitioned into good rows and quarantined ones.
+
+    Returns ``(businesses, quarantine)`` read back from the written table, so
+    later steps never parse the JSON a second time.
+    """
+    raw = listings.read_listings_raw(tables.lines(spark, tables_dir, "listing_lines"), keep_value=True)
+    typed = listings.classify_listings(raw)
+    status = F.when(F.col("reason").isNull(), F.lit("good")).otherwise(F.lit("quarantine"))
+    (typed.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
+     .withColumn("status", status)
+     .write.mode("overwrite").partitionBy("status").parquet(f"{out}/listings"))
+    stored = spark.read.parquet(f"{out}/listings")
+    good = stored.filter(F.col("status") == "good").select(*listings.BUSINESS_COLUMNS)
+    bad = stored.filter(F.col("status") == "quarantine").select("line_id", "reason", "value")
+    return good, bad
+
+
 def prepare_points(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Listings and census lines to typed points joined to their area population.
 
-    Listings are parsed with an explicit schema; unusable lines are written to
-    a quarantine table and counted; the points are written as a Parquet table
-    and returned read back from it.
+    Listings are parsed once with an explicit schema and written apart as
+    good rows and quarantined lines (with reason counts); the points are
+    written as a Parquet table and returned read back from it.
     """
     out = _out(spark, output_dir, "prepared")
-    raw = listings.read_listings_raw(tables.lines(spark, tables_dir, "listing_lines"), keep_value=True)
-    typed = listings.classify_listings(raw)
-    typed.filter(F.col("reason").isNotNull()).select("line_id", "reason", "value") \
-        .write.mode("overwrite").parquet(f"{out}/quarantine")
-    spark.read.parquet(f"{out}/quarantine").groupBy("reason").agg(F.count(F.lit(1)).alias("n")) \
+    good, bad = _classified_listings(spark, tables_dir, out)
+    bad.groupBy("reason").agg(F.count(F.lit(1)).alias("n")) \
         .write.mode("overwrite").parquet(f"{out}/quarantine_counts")
-    good = typed.filter(F.col("reason").isNull()).select(*listings.BUSINESS_COLUMNS)
     points = ops.prepare_points(good, tables.census_areas(spark, tables_dir)).select(*POINT_COLUMNS)
     points.write.mode("overwrite").parquet(f"{out}/points")
     return spark.read.parquet(f"{out}/points")
@@ -105,13 +113,11 @@ def ingest_listings(spark: SparkSession, tables_dir: str, output_dir: str | None
     Returns ``(line_id, line)`` for the written lines.
     """
     out = _out(spark, output_dir, "keyed-businesses")
-    raw = listings.read_listings_raw(tables.lines(spark, tables_dir, "listing_lines"))
-    typed = listings.classify_listings(raw)
-    typed.groupBy("reason").agg(F.count(F.lit(1)).alias("n")).filter(F.col("reason").isNotNull()) \
+    good, bad = _classified_listings(spark, tables_dir, out)
+    bad.groupBy("reason").agg(F.count(F.lit(1)).alias("n")) \
         .write.mode("overwrite").parquet(f"{out}/rejected_counts")
-    keyed_lines = typed.filter(F.col("reason").isNull()) \
-        .select("line_id", sinks.business_keyed_line().alias("line"))
-    keyed_lines.write.mode("overwrite").parquet(f"{out}/lines")
+    good.select("line_id", sinks.business_keyed_line().alias("line")) \
+        .write.mode("overwrite").parquet(f"{out}/lines")
     written = spark.read.parquet(f"{out}/lines")
     sinks.write_lines(written.select("line"), f"{out}/businesses")
     return written

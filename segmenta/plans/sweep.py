@@ -19,7 +19,7 @@ from segmenta.operators import lloyd, profile, report
 from segmenta.operators.assign import assign_nearest, assign_runs, seed_distances as seed_distance_rows
 from segmenta.plans import tables
 from segmenta.session import new_output_dir
-from segmenta.sources.points import read_points_raw_categories
+from segmenta.sources.points import read_points
 from segmenta.sources.runs import Run
 
 RUN_KEYS = ["run_id", "cluster_id"]
@@ -91,10 +91,8 @@ def category_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def category_counts_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Category items exactly as split, per cluster of the seed assignment."""
-    pts = tables.points(spark, tables_dir).select("line_id", "rating", "popularity")
-    raw = read_points_raw_categories(tables.lines(spark, tables_dir, "point_lines"))
-    with_raw = pts.join(raw, "line_id")
-    assigned = assign_runs(with_raw, tables.runs(spark, tables_dir), keep=["raw_categories"])
+    pts = read_points(tables.lines(spark, tables_dir, "point_lines"), raw_categories=True)
+    assigned = assign_runs(pts, tables.runs(spark, tables_dir), keep=["raw_categories"])
     return profile.category_counts(assigned, RUN_KEYS, column="raw_categories")
 
 

@@ -77,10 +77,11 @@ def _typed_points(lines: DataFrame) -> DataFrame:
     )
 
 
-def read_points(lines: DataFrame, on_bad: str = "drop") -> DataFrame:
+def read_points(lines: DataFrame, on_bad: str = "drop", raw_categories: bool = False) -> DataFrame:
     """Typed points from nine-field lines; malformed lines are dropped (``on_bad="drop"``).
 
     ``on_bad="fail"`` raises instead when any line is malformed.
+    ``raw_categories`` adds the category items exactly as split, uncleaned.
     """
     typed = _typed_points(lines)
     if on_bad == "fail":
@@ -89,15 +90,10 @@ def read_points(lines: DataFrame, on_bad: str = "drop") -> DataFrame:
             raise ValueError(f"malformed point line {bad[0]['line_id']}: {bad[0]['reason']}")
     elif on_bad != "drop":
         raise ValueError(f"unknown on_bad policy {on_bad!r}; expected 'drop' or 'fail'")
+    extra = [split_categories(F.col("categories_text"), clean=False).alias("raw_categories")] if raw_categories else []
     return (typed.filter(F.col("reason").isNull())
             .withColumn("popularity", popularity())
-            .select(*POINT_COLUMNS))
-
-
-def read_points_raw_categories(lines: DataFrame) -> DataFrame:
-    """Valid points keyed by ``line_id`` with their category items exactly as split (no cleaning)."""
-    typed = _typed_points(lines).filter(F.col("reason").isNull())
-    return typed.select("line_id", split_categories(F.col("categories_text"), clean=False).alias("raw_categories"))
+            .select(*POINT_COLUMNS, *extra))
 
 
 def count_malformed(lines: DataFrame) -> DataFrame:
