@@ -134,3 +134,40 @@ def test_batched_fit_matches_brute_force_and_separate_fits(spark, small_tables):
     alone = sweep.fit_all(pts, [runs[2]])[0]
     assert alone.centres == together[runs[2].run_id].centres
     assert alone.sse_history == pytest.approx(together[runs[2].run_id].sse_history, rel=1e-12)
+
+
+def _numpy_single_fit(x, centres, max_iter=20, tol=0.01):
+    """A plain in-memory single fit with the movement rule, as a brute-force reference."""
+    centres = dict(centres)
+    for t in range(1, max_iter + 1):
+        ids = sorted(centres)
+        c = np.array([centres[i] for i in ids])
+        d = np.sqrt(((x[:, None, :] - c[None, :, :]) ** 2).sum(-1))
+        label = np.array(ids)[d.argmin(axis=1)]
+        new, sizes = {}, {}
+        for i in ids:
+            members = x[label == i]
+            if len(members):
+                new[i] = tuple(float(v) for v in np.round(members.mean(axis=0), 6))
+                sizes[i] = len(members)
+        dropped = len(new) < len(centres)
+        movement = sum(sum((a - b) ** 2 for a, b in zip(new[i], centres[i])) for i in new)
+        centres = new
+        if movement < tol and not dropped:
+            return centres, sizes, t, True
+    return centres, sizes, max_iter, False
+
+
+def test_single_fit_matches_brute_force(spark, tables_01):
+    from segmenta.operators.seeding import seed_centres
+    from segmenta.plans import single_fit
+
+    pts = tables.points(spark, tables_01)
+    x = np.array([(r["rating"], r["popularity"]) for r in pts.select("rating", "popularity").collect()])
+    centres, sizes, iterations, converged = _numpy_single_fit(x, seed_centres(pts, 4))
+    fit = single_fit.fit_single(pts, 4)
+    assert fit.iterations == iterations and fit.converged == converged
+    assert {c: s.size for c, s in fit.clusters.items()} == sizes
+    for cid, centre in centres.items():
+        assert fit.centres[cid] == pytest.approx(centre, abs=2e-6)
+    assert sum(sizes.values()) == len(x)
