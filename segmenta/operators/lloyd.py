@@ -1,9 +1,10 @@
 """Lloyd iterations for many runs at once.
 
 One iteration is one scan of the persisted features: every point is
-assigned under every unfinished run (literal centres, inside codegen), and a
-partially aggregated ``groupBy(run_id, cluster_id)`` returns counts, means
-and variances. Only those per-cluster numbers (runs x k rows) reach the
+assigned under every unfinished run (the runs travel as one constant array,
+so the generated code is the same every iteration), and a partially
+aggregated ``groupBy(run_id, cluster_id)`` returns counts, means and
+variances. Only those per-cluster numbers (runs x k rows) reach the
 driver, which decides the next centres and which runs are finished.
 
 The error of a clustering is the sum of squared Euclidean distances of its

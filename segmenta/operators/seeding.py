@@ -11,12 +11,12 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from segmenta.functions.distance import METRICS
 from segmenta.functions.hashing import seeded_md5, unit_fraction
-from segmenta.sources.runs import RUN_SCHEMA, Run, runs_frame
+from segmenta.sources.runs import MAX_RUNS, RUN_SCHEMA, Run, runs_frame
 
 FEATURES = ("rating", "popularity")
 
@@ -129,13 +129,22 @@ def _draw_seeds(points: DataFrame, draws: list[tuple[int, int, str]], max_k: int
 
 
 def union_runs(base: DataFrame, *more: DataFrame) -> DataFrame:
-    """All rows of ``base`` unchanged, then each further run table renumbered after the largest run_id."""
+    """All rows of ``base`` unchanged, then each further run table renumbered after the largest run_id.
+
+    Run tables are small configuration, so the renumbering is a literal map
+    from old to new ids built from the collected ids.
+    """
     result = base.select(*RUN_SCHEMA.fieldNames())
     for extra in more:
         top = result.agg(F.max("run_id")).first()[0]
-        start = -1 if top is None else int(top)
-        w = Window.orderBy("run_id")
-        renumbered = (extra.withColumn("run_id", (F.row_number().over(w) + F.lit(start)).cast("int"))
+        start = 0 if top is None else int(top) + 1
+        ids = sorted(r["run_id"] for r in extra.select("run_id").collect())
+        if len(ids) > MAX_RUNS:
+            raise ValueError(f"{len(ids)} runs is more than the {MAX_RUNS} a sweep fits together")
+        if not ids:
+            continue
+        mapping = F.create_map(*[x for i, old in enumerate(ids) for x in (F.lit(old), F.lit(start + i))])
+        renumbered = (extra.withColumn("run_id", mapping[F.col("run_id")].cast("int"))
                       .select(*RUN_SCHEMA.fieldNames()))
         result = result.unionByName(renumbered)
     return result
@@ -155,7 +164,3 @@ def validate_runs(run_specs: DataFrame) -> DataFrame:
         (metric_ok & (n_seeds == F.col("k")) & (distinct == F.col("k"))).alias("ok"),
     )
 
-
-def runs_from_spark(spark: SparkSession, runs: list[Run]) -> DataFrame:
-    """A run table for typed runs."""
-    return runs_frame(spark, runs)

@@ -16,9 +16,22 @@ from segmenta.sources.population import read_population_tokens
 from segmenta.sources.runs import Run, collect_runs, read_run_specs
 
 
+def spread(df: DataFrame, key: str = "line_id") -> DataFrame:
+    """``df`` hash-partitioned on ``key`` over the default parallelism when it has fewer partitions.
+
+    Parsing text is CPU work; a small file read as one or two splits would
+    otherwise leave most cores idle. Large inputs already have more splits
+    than cores and are left as they are.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism, key)
+    return df
+
+
 def lines(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """A line table ``(line_id, value)``."""
-    return read_table(spark, tables_dir, name).select("line_id", "value")
+    """A line table ``(line_id, value)``, spread over the cores when it arrives in few splits."""
+    return spread(read_table(spark, tables_dir, name).select("line_id", "value"))
 
 
 def points(spark: SparkSession, tables_dir: str) -> DataFrame:
