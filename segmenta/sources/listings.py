@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from segmenta.functions.rows import keep_where
 from segmenta.functions.text import (
     LISTING_CATEGORY_SEPARATOR,
     clean_items,
@@ -105,18 +106,20 @@ def project_businesses(raw: DataFrame) -> DataFrame:
     ``review_count`` (either may be a numeric string; the count is truncated
     toward zero). Absent text fields become ``''``.
     """
-    return classify_listings(raw).filter(F.col("reason").isNull()).select(*BUSINESS_COLUMNS)
+    return keep_where(classify_listings(raw), F.col("reason").isNull(), BUSINESS_COLUMNS)
 
 
 def quarantine_listings(lines: DataFrame) -> DataFrame:
     """Every listing line that cannot become a business: ``line_id``, ``reason`` and the line unchanged."""
     typed = classify_listings(read_listings_raw(lines, keep_value=True))
-    return typed.filter(F.col("reason").isNotNull()).select("line_id", "reason", "value")
+    return keep_where(typed, F.col("reason").isNotNull(), ["line_id", "reason", "value"])
 
 
 def split_listing_categories(raw: DataFrame) -> DataFrame:
     """Category lists of every JSON listing that has a business_id, cleaned and as split."""
-    return raw.filter(~F.col("corrupt") & F.col("business_id").isNotNull()).select(
+    kept = keep_where(raw, ~F.col("corrupt") & F.col("business_id").isNotNull(),
+                      ["line_id", "business_id", "categories"])
+    return kept.select(
         "line_id",
         "business_id",
         F.col("categories").alias("raw"),

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from segmenta.functions.rows import keep_where
 from segmenta.functions.text import (
     field,
     parse_finite_double,
@@ -90,15 +91,14 @@ def read_points(lines: DataFrame, on_bad: str = "drop", raw_categories: bool = F
             raise ValueError(f"malformed point line {bad[0]['line_id']}: {bad[0]['reason']}")
     elif on_bad != "drop":
         raise ValueError(f"unknown on_bad policy {on_bad!r}; expected 'drop' or 'fail'")
+    columns = [c for c in POINT_COLUMNS if c != "popularity"] + (["categories_text"] if raw_categories else [])
+    valid = keep_where(typed, F.col("reason").isNull(), columns).withColumn("popularity", popularity())
     extra = [split_categories(F.col("categories_text"), clean=False).alias("raw_categories")] if raw_categories else []
-    return (typed.filter(F.col("reason").isNull())
-            .withColumn("popularity", popularity())
-            .select(*POINT_COLUMNS, *extra))
+    return valid.select(*POINT_COLUMNS, *extra)
 
 
 def count_malformed(lines: DataFrame) -> DataFrame:
     """``(reason, n)``: lines the point reader rejects, ``short`` or ``bad_number``."""
-    return (_typed_points(lines)
-            .filter(F.col("reason").isNotNull())
+    return (keep_where(_typed_points(lines), F.col("reason").isNotNull(), ["reason"])
             .groupBy("reason")
             .agg(F.count(F.lit(1)).alias("n")))

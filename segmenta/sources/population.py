@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from segmenta.functions.rows import keep_where
 from segmenta.functions.text import parse_int32
 
 AREA_COLUMNS = ["line_id", "zip", "population"]
@@ -22,10 +23,9 @@ AREA_COLUMNS = ["line_id", "zip", "population"]
 def read_population_tokens(lines: DataFrame) -> DataFrame:
     """``(line_id, zip, population)`` by token position; lines without a 32-bit integer token 3 give no row."""
     tokens = F.split(F.translate(F.col("value"), ',"', " "), " ")
-    return (lines
-            .select("line_id", tokens.alias("t"))
-            .select("line_id", F.get("t", 2).alias("zip"), parse_int32(F.get("t", 3)).alias("population"))
-            .filter(F.col("population").isNotNull()))
+    typed = (lines.select("line_id", tokens.alias("t"))
+             .select("line_id", F.get("t", 2).alias("zip"), parse_int32(F.get("t", 3)).alias("population")))
+    return keep_where(typed, F.col("population").isNotNull(), AREA_COLUMNS)
 
 
 def read_population_csv(lines: DataFrame) -> DataFrame:
@@ -35,12 +35,11 @@ def read_population_csv(lines: DataFrame) -> DataFrame:
     blank lines, short lines and non-numeric populations give no row.
     """
     fields = F.from_csv(F.col("value"), "geo string, area string, total string", {"mode": "PERMISSIVE"})
-    return (lines
-            .select("line_id", fields.alias("c"))
-            .select("line_id",
-                    F.regexp_replace(F.col("c.area"), "^ZCTA5 ", "").alias("zip"),
-                    parse_int32(F.replace(F.col("c.total"), F.lit(","), F.lit(""))).alias("population"))
-            .filter(F.col("population").isNotNull() & F.col("zip").isNotNull()))
+    typed = (lines.select("line_id", fields.alias("c"))
+             .select("line_id",
+                     F.regexp_replace(F.col("c.area"), "^ZCTA5 ", "").alias("zip"),
+                     parse_int32(F.replace(F.col("c.total"), F.lit(","), F.lit(""))).alias("population")))
+    return keep_where(typed, F.col("population").isNotNull() & F.col("zip").isNotNull(), AREA_COLUMNS)
 
 
 def read_population(lines: DataFrame, layout: str = "tokens") -> DataFrame:

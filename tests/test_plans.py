@@ -5,6 +5,8 @@ from __future__ import annotations
 from segmenta.operators import prepare
 from segmenta.operators.assign import assign_runs
 from segmenta.plans import sweep, tables
+from segmenta.session import read_table
+from segmenta.sources.points import read_points
 
 
 def _plan(df) -> str:
@@ -12,7 +14,8 @@ def _plan(df) -> str:
 
 
 def test_assignment_needs_no_exchange_and_no_python(spark, small_tables):
-    assigned = assign_runs(tables.points(spark, small_tables), tables.runs(spark, small_tables), keep=["line_id"])
+    points = read_points(read_table(spark, small_tables, "point_lines"))
+    assigned = assign_runs(points, tables.runs(spark, small_tables), keep=["line_id"])
     plan = _plan(assigned)
     assert "Exchange" not in plan
     assert "Python" not in plan and "ArrowEval" not in plan
@@ -36,6 +39,11 @@ def test_area_join_is_broadcast_when_small_and_shuffled_when_not(spark, small_ta
     assert "BroadcastHashJoin" not in shuffled
 
 
+def test_each_line_is_parsed_once(spark, small_tables):
+    assert _plan(tables.businesses(spark, small_tables)).count("from_json") == 1
+    assert _plan(tables.points(spark, small_tables)).count("split(regexp_replace") == 1
+
+
 def test_scans_prune_columns(spark, small_tables):
     plan = _plan(tables.points(spark, small_tables).select("rating"))
     assert "ReadSchema: struct<line_id:bigint,value:string>" in plan or "ReadSchema: struct<value:string>" in plan
