@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 EUCLIDEAN = "EU"
@@ -86,3 +86,29 @@ def nearest_centre(features: Sequence[str], centres: Mapping[int, Sequence[float
     if not centres:
         raise ValueError("at least one centre is needed")
     return nearest_of({i: distance(features, c, metric) for i, c in centres.items()})
+
+
+def with_nearest(df: DataFrame, distances: Mapping[int, Column], keep: Sequence[str],
+                 cluster_col: str = "cluster_id") -> DataFrame:
+    """``keep`` plus the id of the smallest distance; ties go to the lowest id.
+
+    Distances are first projected as columns of their own and the arg-min is
+    taken over those columns in a second projection. The optimizer does not
+    merge the two, because each distance is read more than once, so every
+    distance is computed once per row instead of once per comparison.
+    """
+    if not distances:
+        raise ValueError("at least one centre is needed")
+    names = {i: f"_dist{i}" for i in sorted(distances)}
+    staged = df.select(*keep, *[distances[i].alias(n) for i, n in names.items()])
+    return staged.select(*keep, F.expr(_nearest_sql(names)).alias(cluster_col))
+
+
+def _nearest_sql(names: Mapping[int, str]) -> str:
+    """SQL text of ``nearest_of`` over distance columns named by id."""
+    ids = sorted(names)
+    if len(ids) == 1:
+        return f"CAST({ids[0]} AS INT)"
+    smallest = "least(" + ", ".join(f"`{names[i]}`" for i in ids) + ")"
+    branches = " ".join(f"WHEN `{names[i]}` = {smallest} THEN {i}" for i in ids[:-1])
+    return f"CAST(CASE {branches} ELSE {ids[-1]} END AS INT)"

@@ -4,7 +4,8 @@ Centres are inlined as literals, so assignment is a projection: no join, no
 shuffle, and it stays inside whole-stage codegen. Many runs are assigned in
 one scan: the runs, as one constant array, are exploded next to each point
 and each row picks its nearest centre; the fan-out is the (small, fixed)
-number of runs, never a pairing of data rows.
+number of runs, never a pairing of data rows. Distances are projected once
+per row and centre before the arg-min (see ``with_nearest``).
 """
 
 from __future__ import annotations
@@ -19,10 +20,10 @@ from pyspark.sql import types as T
 from segmenta.functions.distance import (
     EUCLIDEAN,
     check_metric,
+    distance,
     euclidean,
     manhattan,
-    nearest_centre,
-    nearest_of,
+    with_nearest,
 )
 from segmenta.sources.runs import Run
 
@@ -32,7 +33,11 @@ FEATURES = ("rating", "popularity")
 def assign_nearest(points: DataFrame, centres: Mapping[int, Sequence[float]], metric: str = EUCLIDEAN,
                    features: Sequence[str] = FEATURES, cluster_col: str = "cluster_id") -> DataFrame:
     """Points with the id of their nearest centre; ties go to the lowest id."""
-    return points.withColumn(cluster_col, nearest_centre(features, centres, metric))
+    if not centres:
+        raise ValueError("at least one centre is needed")
+    distances = {i: distance(features, c, metric) for i, c in centres.items()}
+    kept = [c for c in points.columns if c != cluster_col]
+    return with_nearest(points, distances, kept, cluster_col)
 
 
 def runs_literal(runs: Sequence[Run], features: Sequence[str] = FEATURES) -> tuple[Column, int]:
@@ -63,15 +68,16 @@ def runs_literal(runs: Sequence[Run], features: Sequence[str] = FEATURES) -> tup
 
 
 def _distance_to(features: Sequence[str], run: str, j: int) -> Column:
-    """Distance of a point to centre j of the exploded run struct; +inf where there is no centre j."""
-    diffs = [F.col(f) - F.get(F.col(f"{run}.c{i}"), j) for i, f in enumerate(features)]
-    squares = None
-    absolutes = None
-    for d in diffs:
-        squares = d * d if squares is None else squares + d * d
-        absolutes = F.abs(d) if absolutes is None else absolutes + F.abs(d)
-    chosen = F.when(F.col(f"{run}.metric") == F.lit(EUCLIDEAN), F.sqrt(squares)).otherwise(absolutes)
-    return F.coalesce(chosen, F.lit(float("inf")))
+    """Distance of a point to centre j of the exploded run struct; +inf where there is no centre j.
+
+    Stated as SQL text: the expression is the same every iteration, and one
+    parsed string costs one call into the JVM instead of one per operator.
+    """
+    diffs = [f"(`{f}` - get(`{run}`.c{i}, {j}))" for i, f in enumerate(features)]
+    squares = " + ".join(f"{d} * {d}" for d in diffs)
+    absolutes = " + ".join(f"abs({d})" for d in diffs)
+    return F.expr(f"coalesce(CASE WHEN `{run}`.metric = '{EUCLIDEAN}' THEN sqrt({squares}) ELSE {absolutes} END, "
+                  "CAST('Infinity' AS DOUBLE))")
 
 
 def assign_runs(points: DataFrame, runs: Sequence[Run], features: Sequence[str] = FEATURES,
@@ -87,8 +93,9 @@ def assign_runs(points: DataFrame, runs: Sequence[Run], features: Sequence[str]
     carried = list(dict.fromkeys([*cols, *features]))
     literal, width = runs_literal(runs, features)
     exploded = points.select(*carried, F.explode(literal).alias("_r"))
-    cluster = nearest_of({j: _distance_to(features, "_r", j) for j in range(width)})
-    return exploded.select(F.col("_r.run_id").alias("run_id"), cluster.alias("cluster_id"), *cols)
+    per_run = exploded.select(F.col("_r.run_id").alias("run_id"), *carried, "_r")
+    distances = {j: _distance_to(features, "_r", j) for j in range(width)}
+    return with_nearest(per_run, distances, ["run_id", *carried]).select("run_id", "cluster_id", *cols)
 
 
 def seed_distances(points: DataFrame, centres: Mapping[int, Sequence[float]],

@@ -34,21 +34,18 @@ def cluster_stats(assigned: DataFrame, keys: Sequence[str], features: Sequence[s
                   extra_means: Sequence[str] = (), precision: int | None = 6) -> DataFrame:
     """Per cluster: ``size``, the unrounded ``mean_<f>``, the centre ``<f>`` (rounded half up to
     ``precision`` decimals), ``spread`` (summed squared distance to the mean) and ``avg_<extra>``."""
-    aggs = [F.count(F.lit(1)).alias("size")]
+    aggs = ["count(1) AS size"]
     for f in features:
-        aggs.append(F.avg(f).alias(f"mean_{f}"))
-        aggs.append(F.var_pop(f).alias(f"var_{f}"))
+        aggs.append(f"avg(`{f}`) AS `mean_{f}`")
+        aggs.append(f"var_pop(`{f}`) AS `var_{f}`")
     for e in extra_means:
-        aggs.append(F.avg(e).alias(f"avg_{e}"))
-    grouped = assigned.groupBy(*keys).agg(*aggs)
-    centre = [(F.round(f"mean_{f}", precision) if precision is not None else F.col(f"mean_{f}")).alias(f)
+        aggs.append(f"avg(`{e}`) AS `avg_{e}`")
+    grouped = assigned.groupBy(*keys).agg(*[F.expr(a) for a in aggs])
+    centre = [f"round(`mean_{f}`, {precision}) AS `{f}`" if precision is not None else f"`mean_{f}` AS `{f}`"
               for f in features]
-    spread = None
-    for f in features:
-        term = F.col(f"var_{f}")
-        spread = term if spread is None else spread + term
-    return grouped.select(*keys, *centre, "size", *[f"mean_{f}" for f in features],
-                          (F.col("size") * spread).alias("spread"), *[f"avg_{e}" for e in extra_means])
+    spread = " + ".join(f"`var_{f}`" for f in features)
+    return grouped.selectExpr(*[f"`{k}`" for k in keys], *centre, "size", *[f"`mean_{f}`" for f in features],
+                              f"size * ({spread}) AS spread", *[f"`avg_{e}`" for e in extra_means])
 
 
 @dataclass
