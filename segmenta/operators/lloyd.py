@@ -100,11 +100,14 @@ def prepare_features(points: DataFrame, features: Sequence[str] = FEATURES,
     """The columns a fit needs, spread over at least the cluster's default parallelism.
 
     Rows are hash-partitioned on ``key`` so a recomputed partition after a
-    lost executor holds the same rows in the same order.
+    lost executor holds the same rows in the same order. Input the caller
+    already persisted is used as it is, so it is neither moved nor cached twice.
     """
     spark = points.sparkSession
     cols = [c for c in dict.fromkeys([key, *features, *extra]) if c in points.columns]
     slim = points.select(*cols)
+    if points.is_cached:
+        return slim
     parallelism = spark.sparkContext.defaultParallelism
     if slim.rdd.getNumPartitions() < parallelism:
         slim = slim.repartition(parallelism, key)
@@ -160,7 +163,8 @@ def fit_runs_together(points: DataFrame, runs: Sequence[Run], stop: str = STOP_S
     Centres without points are dropped and the others keep their ids. Each
     run stops by ``stop`` (see the module constants) or at ``max_iter``;
     ``on_finish`` is called as each run finishes, e.g. to record it durably,
-    and ``on_pass`` with the pass number after every scan.
+    and ``on_pass`` with the pass number after every scan. The features are
+    persisted for the loop unless ``points`` is persisted already.
     """
     if max_iter < 1:
         raise ValueError("max_iter must be at least 1")
@@ -168,6 +172,8 @@ def fit_runs_together(points: DataFrame, runs: Sequence[Run], stop: str = STOP_S
     for f in fits:
         if not f.centres:
             raise ValueError(f"run {f.run_id} has no centres")
+    if points.is_cached:
+        persist = False
     features_df = prepare_features(points, features, extra_means)
     if persist:
         features_df = features_df.persist(StorageLevel.MEMORY_AND_DISK)

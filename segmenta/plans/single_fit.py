@@ -53,10 +53,10 @@ def kmeans_single_fit(spark: SparkSession, tables_dir: str, k: int = 4, max_iter
     out = output_dir.rstrip("/") if output_dir else new_output_dir(spark, "single-fit")
     lines = tables.lines(spark, tables_dir, "point_lines")
     count_malformed(lines).write.mode("overwrite").parquet(f"{out}/malformed")
-    pts = tables.points(spark, tables_dir)
-    fit = fit_single(pts, k, max_iter, tol)
-    clusters = clusters_frame(spark, fit)
-    _write_report(clusters, last_assignment(pts, fit), f"{out}/report")
+    with tables.parsed_points(spark, tables_dir) as pts:
+        fit = fit_single(pts, k, max_iter, tol)
+        clusters = clusters_frame(spark, fit)
+        _write_report(clusters, last_assignment(pts, fit), f"{out}/report")
     clusters.write.mode("overwrite").parquet(f"{out}/clusters")
     return spark.read.parquet(f"{out}/clusters")
 
@@ -64,7 +64,8 @@ def kmeans_single_fit(spark: SparkSession, tables_dir: str, k: int = 4, max_iter
 def fit_kmeans(spark: SparkSession, tables_dir: str, k: int = 4, max_iter: int = 20,
                tol: float = 0.01) -> DataFrame:
     """One row: iterations, converged, effective_k and the error around the final centres."""
-    fit = fit_single(tables.points(spark, tables_dir), k, max_iter, tol)
+    with tables.parsed_points(spark, tables_dir) as pts:
+        fit = fit_single(pts, k, max_iter, tol)
     return spark.createDataFrame(
         [(fit.iterations, fit.converged, fit.effective_k, fit.sse_to_centres())],
         "iterations int, converged boolean, effective_k int, sse double")
@@ -72,17 +73,18 @@ def fit_kmeans(spark: SparkSession, tables_dir: str, k: int = 4, max_iter: int =
 
 def kmeans_five_steps(spark: SparkSession, tables_dir: str, k: int = 4, steps: int = 5) -> DataFrame:
     """Exactly ``steps`` Euclidean iterations from the reproducible seeds."""
-    fit = fit_single(tables.points(spark, tables_dir), k, max_iter=steps, stop=lloyd.STOP_FIXED)
+    with tables.parsed_points(spark, tables_dir) as pts:
+        fit = fit_single(pts, k, max_iter=steps, stop=lloyd.STOP_FIXED)
     return clusters_frame(spark, fit)
 
 
 def fit_each_k(spark: SparkSession, tables_dir: str, ks: Sequence[int] = (2, 3, 4, 5, 6),
                max_iter: int = 20, tol: float = 0.01, seed: int = 1) -> DataFrame:
     """The single fit once per k, all k fitted together over one scan per iteration."""
-    pts = tables.points(spark, tables_dir)
-    seeds = seeding.seed_centres(pts, max(ks), seed)
-    runs = [Run(k, k, EUCLIDEAN, {i: seeds[i] for i in range(k)}) for k in ks]
-    fits = lloyd.fit_runs_together(pts, runs, stop=lloyd.STOP_MOVEMENT, max_iter=max_iter, tol=tol)
+    with tables.parsed_points(spark, tables_dir) as pts:
+        seeds = seeding.seed_centres(pts, max(ks), seed)
+        runs = [Run(k, k, EUCLIDEAN, {i: seeds[i] for i in range(k)}) for k in ks]
+        fits = lloyd.fit_runs_together(pts, runs, stop=lloyd.STOP_MOVEMENT, max_iter=max_iter, tol=tol)
     rows = [(f.run_id, cid, c.centre[0], c.centre[1], c.size) for f in fits for cid, c in sorted(f.clusters.items())]
     return spark.createDataFrame(rows, "k int, cluster_id int, rating double, popularity double, size long")
 
@@ -99,9 +101,9 @@ def cluster_profile(spark: SparkSession, tables_dir: str, k: int = 4, max_iter:
                     output_dir: str | None = None) -> DataFrame:
     """All categories and the top five cities and states of each single-fit cluster, written as a table."""
     out = output_dir.rstrip("/") if output_dir else new_output_dir(spark, "single-fit-profile")
-    pts = tables.points(spark, tables_dir)
-    fit = fit_single(pts, k, max_iter)
-    _profile(last_assignment(pts, fit)).write.mode("overwrite").parquet(f"{out}/profile")
+    with tables.parsed_points(spark, tables_dir) as pts:
+        fit = fit_single(pts, k, max_iter)
+        _profile(last_assignment(pts, fit)).write.mode("overwrite").parquet(f"{out}/profile")
     return spark.read.parquet(f"{out}/profile")
 
 
@@ -109,9 +111,9 @@ def cluster_report_text(spark: SparkSession, tables_dir: str, k: int = 4, max_it
                         output_dir: str | None = None) -> DataFrame:
     """The text report block of each single-fit cluster; earlier report output is replaced."""
     out = output_dir.rstrip("/") if output_dir else new_output_dir(spark, "single-fit-report")
-    pts = tables.points(spark, tables_dir)
-    fit = fit_single(pts, k, max_iter)
-    _write_report(clusters_frame(spark, fit), last_assignment(pts, fit), f"{out}/report")
+    with tables.parsed_points(spark, tables_dir) as pts:
+        fit = fit_single(pts, k, max_iter)
+        _write_report(clusters_frame(spark, fit), last_assignment(pts, fit), f"{out}/report")
     report_df = spark.read.parquet(f"{out}/report")
     report_df.select(F.col("text").alias("value")).coalesce(1).write.mode("overwrite").text(f"{out}/report_text")
     return report_df

@@ -192,13 +192,12 @@ def kmeans_sweep(spark: SparkSession, tables_dir: str, output_dir: str | None =
     text report to ``output_dir``.
     """
     out = output_dir.rstrip("/") if output_dir else new_output_dir(spark, "sweep")
-    pts = tables.points(spark, tables_dir)
-    best = winners(fit_all(pts, tables.runs(spark, tables_dir)))
-    clusters = spark.createDataFrame(winner_rows(best), WINNER_SCHEMA)
-    clusters.write.mode("overwrite").parquet(f"{out}/clusters")
-    clusters = spark.read.parquet(f"{out}/clusters")
-    prof = _winner_profile(pts, best)
-    prof.write.mode("overwrite").parquet(f"{out}/profile")
+    with tables.parsed_points(spark, tables_dir) as pts:
+        best = winners(fit_all(pts, tables.runs(spark, tables_dir)))
+        clusters = spark.createDataFrame(winner_rows(best), WINNER_SCHEMA)
+        clusters.write.mode("overwrite").parquet(f"{out}/clusters")
+        clusters = spark.read.parquet(f"{out}/clusters")
+        _winner_profile(pts, best).write.mode("overwrite").parquet(f"{out}/profile")
     report.sweep_report(clusters, spark.read.parquet(f"{out}/profile")) \
         .write.mode("overwrite").parquet(f"{out}/report")
     return clusters
@@ -207,19 +206,19 @@ def kmeans_sweep(spark: SparkSession, tables_dir: str, output_dir: str | None =
 def sweep_profile(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Top five categories, cities and states of each k's winning clusters, written as a table."""
     out = output_dir.rstrip("/") if output_dir else new_output_dir(spark, "sweep-profile")
-    pts = tables.points(spark, tables_dir)
-    best = winners(fit_all(pts, tables.runs(spark, tables_dir)))
-    _winner_profile(pts, best).write.mode("overwrite").parquet(f"{out}/profile")
+    with tables.parsed_points(spark, tables_dir) as pts:
+        best = winners(fit_all(pts, tables.runs(spark, tables_dir)))
+        _winner_profile(pts, best).write.mode("overwrite").parquet(f"{out}/profile")
     return spark.read.parquet(f"{out}/profile")
 
 
 def sweep_report_text(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """One plain-text report block per requested k for its winning run."""
     out = output_dir.rstrip("/") if output_dir else new_output_dir(spark, "sweep-report")
-    pts = tables.points(spark, tables_dir)
-    best = winners(fit_all(pts, tables.runs(spark, tables_dir)))
-    clusters = spark.createDataFrame(winner_rows(best), WINNER_SCHEMA)
-    report.sweep_report(clusters, _winner_profile(pts, best)).write.mode("overwrite").parquet(f"{out}/report")
+    with tables.parsed_points(spark, tables_dir) as pts:
+        best = winners(fit_all(pts, tables.runs(spark, tables_dir)))
+        clusters = spark.createDataFrame(winner_rows(best), WINNER_SCHEMA)
+        report.sweep_report(clusters, _winner_profile(pts, best)).write.mode("overwrite").parquet(f"{out}/report")
     return spark.read.parquet(f"{out}/report")
 
 

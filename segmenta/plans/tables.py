@@ -7,6 +7,10 @@ JSON), ``census_lines`` (population CSV), ``keyed_lines`` (zip-keyed lines),
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from segmenta.session import read_table
@@ -39,6 +43,22 @@ def points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_points(lines(spark, tables_dir, "point_lines"))
 
 
+@contextmanager
+def parsed_points(spark: SparkSession, tables_dir: str) -> Iterator[DataFrame]:
+    """Valid typed points, parsed once and kept for the length of a job.
+
+    Jobs that seed, fit and then profile read the points three or more times;
+    keeping the parsed rows (memory first, then local disk) turns the later
+    reads into scans of the cached columns they need. A lost executor's share
+    is parsed again from the lines. The cache is released when the job ends.
+    """
+    pts = points(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield pts
+    finally:
+        pts.unpersist()
+
+
 def run_specs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The sweep configuration table."""
     return read_run_specs(read_table(spark, tables_dir, "run_specs"))
