@@ -47,3 +47,43 @@ def test_each_line_is_parsed_once(spark, small_tables):
 def test_scans_prune_columns(spark, small_tables):
     plan = _plan(tables.points(spark, small_tables).select("rating"))
     assert "ReadSchema: struct<line_id:bigint,value:string>" in plan or "ReadSchema: struct<value:string>" in plan
+
+
+def test_each_distance_is_computed_once_per_row(spark, small_tables):
+    runs = tables.runs(spark, small_tables)
+    assigned = assign_runs(tables.points(spark, small_tables), runs, keep=["line_id"])
+    plan = _plan(assigned)
+    width = max(max(r.centres) + 1 for r in runs)
+    # One projected square root per centre slot; the arg-min compares the projected columns.
+    assert plan.count("SQRT(") == width
+    assert "least(_dist0" in plan
+
+
+def test_assignment_pass_is_one_codegen_stage(spark, small_tables):
+    from segmenta.operators import lloyd
+
+    points = tables.points(spark, small_tables).cache()
+    try:
+        stats = lloyd.cluster_stats(assign_runs(points, tables.runs(spark, small_tables),
+                                                keep=["rating", "popularity"]), ["run_id", "cluster_id"])
+        stats.collect()
+        lines = [line.split("+- ")[-1].strip() for line in _plan(stats).splitlines()]
+        start = next(i for i, line in enumerate(lines) if "partial_count" in line)
+        end = next(i for i, line in enumerate(lines) if i > start and ("QueryStage" in line or "InMemory" in line))
+        operators = lines[start:end]
+        assert [op.split(" ")[0] for op in operators] == ["*(1)"] * len(operators)
+        assert any(op.startswith("*(1) Generate") for op in operators)
+    finally:
+        points.unpersist()
+
+
+def test_fit_over_persisted_points_scans_them_in_place(spark, small_tables):
+    from segmenta.operators import lloyd
+
+    points = tables.points(spark, small_tables).cache()
+    try:
+        plan = _plan(lloyd.prepare_features(points))
+        above_cache = plan[:plan.index("InMemoryTableScan")]
+        assert "Exchange" not in above_cache
+    finally:
+        points.unpersist()
