@@ -72,9 +72,16 @@ def truncate_to_int32(col: Column | str) -> Column:
     return F.when(fits, value.try_cast("int"))
 
 
-def clean_items(items: Column) -> Column:
-    """Trim every item and drop the empty ones, keeping order and repeats."""
-    return F.filter(F.transform(items, lambda x: F.trim(x)), lambda x: x != F.lit(""))
+def split_clean(col: Column | str, separator: str) -> Column:
+    """Items split on the literal ``separator``, trimmed of spaces, empty ones dropped; order and repeats kept.
+
+    One regex split (the separator with any spaces around it, or spaces at
+    either end of the text) and ``array_remove`` give the same items as
+    trimming each piece, with no per-item lambda, so the expression stays
+    inside whole-stage code generation.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    return F.array_remove(F.split(c, f"^ +| *{_literal_regex(separator)} *| +$"), "")
 
 
 def split_categories(col: Column | str, clean: bool = True,
@@ -85,11 +92,8 @@ def split_categories(col: Column | str, clean: bool = True,
     ``'Bars'`` stay distinct and an empty field gives one ``''`` item.
     """
     c = F.col(col) if isinstance(col, str) else col
-    raw = F.split(c, _literal_regex(separator))
-    empty = F.array().cast("array<string>")
-    if clean:
-        return F.coalesce(clean_items(raw), empty)
-    return F.coalesce(raw, empty)
+    items = split_clean(c, separator) if clean else F.split(c, _literal_regex(separator))
+    return F.coalesce(items, F.array().cast("array<string>"))
 
 
 def normalize_categories(col: Column | str) -> Column:

@@ -86,15 +86,18 @@ def profile(assigned: DataFrame, keys: Sequence[str], categories_top: int | None
     """``(keys, dimension, value, n, rank)`` for categories, cities and states in one table.
 
     The assigned table is scanned once: each point emits its categories,
-    city and state as ``(dimension, value)`` items before one partial aggregate.
+    city and state as one array before one partial aggregate; an item's
+    position tells its dimension (categories first, then city, then state),
+    so no per-item lambda leaves whole-stage code generation.
     """
-    items = F.concat(
-        F.transform("categories", lambda c: F.struct(F.lit(CATEGORY).alias("dimension"), c.alias("value"))),
-        F.array(F.struct(F.lit(CITY).alias("dimension"), F.col("city").alias("value")),
-                F.struct(F.lit(STATE).alias("dimension"), F.col("state").alias("value"))),
-    )
-    counts = (assigned.select(*keys, F.explode(items).alias("_i"))
-              .groupBy(*keys, F.col("_i.dimension").alias("dimension"), F.col("_i.value").alias("value"))
+    categories = F.coalesce(F.col("categories"), F.array().cast("array<string>"))
+    items = assigned.select(*keys, F.size(categories).alias("_n"),
+                            F.posexplode(F.concat(categories, F.array(F.col("city"), F.col("state"))))
+                            .alias("_pos", "value"))
+    dimension = (F.when(F.col("_pos") < F.col("_n"), F.lit(CATEGORY))
+                 .when(F.col("_pos") == F.col("_n"), F.lit(CITY))
+                 .otherwise(F.lit(STATE)))
+    counts = (items.groupBy(*keys, dimension.alias("dimension"), "value")
               .agg(F.count(F.lit(1)).alias("n")))
     w = Window.partitionBy(*keys, "dimension").orderBy(F.col("n").desc(), F.col("value").asc())
     ranked = counts.withColumn("rank", F.row_number().over(w).cast("int"))

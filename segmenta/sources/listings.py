@@ -14,8 +14,8 @@ from pyspark.sql import types as T
 from segmenta.functions.rows import keep_where
 from segmenta.functions.text import (
     LISTING_CATEGORY_SEPARATOR,
-    clean_items,
     parse_finite_double,
+    split_clean,
     truncate_to_int32,
 )
 
@@ -65,9 +65,7 @@ def listing_categories(raw: str | Column, clean: bool = True) -> Column:
     ``clean`` trims items and drops empty ones; ``'A,B'`` always stays one item.
     """
     c = F.col(raw) if isinstance(raw, str) else raw
-    items = F.split(c, LISTING_CATEGORY_SEPARATOR)
-    if clean:
-        items = clean_items(items)
+    items = split_clean(c, LISTING_CATEGORY_SEPARATOR) if clean else F.split(c, LISTING_CATEGORY_SEPARATOR)
     return F.coalesce(items, F.array().cast("array<string>"))
 
 

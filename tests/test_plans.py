@@ -87,3 +87,10 @@ def test_fit_over_persisted_points_scans_them_in_place(spark, small_tables):
         assert "Exchange" not in above_cache
     finally:
         points.unpersist()
+
+
+def test_parsing_and_profiles_use_no_per_item_lambdas(spark, small_tables):
+    # Higher-order functions are evaluated outside generated code, row by row.
+    assert "lambdafunction" not in _plan(tables.points(spark, small_tables))
+    assert "lambdafunction" not in _plan(tables.businesses(spark, small_tables))
+    assert "lambdafunction" not in _plan(sweep.top_categories(spark, small_tables))
