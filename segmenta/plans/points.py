@@ -32,7 +32,7 @@ def count_malformed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def popularity_integer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per point: popularity with integer (floored) division next to the true ratio."""
-    pts = tables.points(spark, tables_dir)
+    pts = tables.points(spark, tables_dir, ["line_id", "review_count", "population"])
     return pts.select(
         "line_id",
         point_source.popularity(integer_division=True).alias("popularity"),
@@ -42,27 +42,27 @@ def popularity_integer(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def distinct_feature_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct (rating, popularity) pairs with how many points hold each."""
-    return seeding.distinct_feature_pairs(tables.points(spark, tables_dir))
+    return seeding.distinct_feature_pairs(tables.points(spark, tables_dir, ["rating", "popularity"]))
 
 
 def sample_points(spark: SparkSession, tables_dir: str, fraction: float = 0.1, seed: int = 1) -> DataFrame:
     """The reproducible sample from which initial centres are chosen."""
-    return seeding.sample_points(tables.points(spark, tables_dir), fraction, seed)
+    return seeding.sample_points(tables.points(spark, tables_dir, tables.SEED_COLUMNS), fraction, seed)
 
 
 def seed_centroids(spark: SparkSession, tables_dir: str, k: int = 4, seed: int = 1) -> DataFrame:
     """k distinct reproducible initial centres."""
-    return seeding.seed_centroids(tables.points(spark, tables_dir), k, seed)
+    return seeding.seed_centroids(tables.points(spark, tables_dir, tables.SEED_COLUMNS), k, seed)
 
 
 def generate_runs(spark: SparkSession, tables_dir: str, n: int = 50, seed: int = 1) -> DataFrame:
     """n sweep configurations with k from 3 to 6, a metric and k distinct centres from the points."""
-    return seeding.generate_runs(tables.points(spark, tables_dir), n=n, seed=seed)
+    return seeding.generate_runs(tables.points(spark, tables_dir, tables.SEED_COLUMNS), n=n, seed=seed)
 
 
 def union_runs(spark: SparkSession, tables_dir: str, n: int = 50, seed: int = 1) -> DataFrame:
     """The stored configurations plus freshly generated ones, renumbered after them."""
-    generated = seeding.generate_runs(tables.points(spark, tables_dir), n=n, seed=seed)
+    generated = seeding.generate_runs(tables.points(spark, tables_dir, tables.SEED_COLUMNS), n=n, seed=seed)
     return seeding.union_runs(tables.run_specs(spark, tables_dir), generated)
 
 

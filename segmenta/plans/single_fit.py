@@ -64,7 +64,7 @@ def kmeans_single_fit(spark: SparkSession, tables_dir: str, k: int = 4, max_iter
 def fit_kmeans(spark: SparkSession, tables_dir: str, k: int = 4, max_iter: int = 20,
                tol: float = 0.01) -> DataFrame:
     """One row: iterations, converged, effective_k and the error around the final centres."""
-    with tables.parsed_points(spark, tables_dir) as pts:
+    with tables.parsed_points(spark, tables_dir, tables.SEED_COLUMNS) as pts:
         fit = fit_single(pts, k, max_iter, tol)
     return spark.createDataFrame(
         [(fit.iterations, fit.converged, fit.effective_k, fit.sse_to_centres())],
@@ -73,7 +73,7 @@ def fit_kmeans(spark: SparkSession, tables_dir: str, k: int = 4, max_iter: int =
 
 def kmeans_five_steps(spark: SparkSession, tables_dir: str, k: int = 4, steps: int = 5) -> DataFrame:
     """Exactly ``steps`` Euclidean iterations from the reproducible seeds."""
-    with tables.parsed_points(spark, tables_dir) as pts:
+    with tables.parsed_points(spark, tables_dir, tables.SEED_COLUMNS) as pts:
         fit = fit_single(pts, k, max_iter=steps, stop=lloyd.STOP_FIXED)
     return clusters_frame(spark, fit)
 
@@ -81,7 +81,7 @@ def kmeans_five_steps(spark: SparkSession, tables_dir: str, k: int = 4, steps: i
 def fit_each_k(spark: SparkSession, tables_dir: str, ks: Sequence[int] = (2, 3, 4, 5, 6),
                max_iter: int = 20, tol: float = 0.01, seed: int = 1) -> DataFrame:
     """The single fit once per k, all k fitted together over one scan per iteration."""
-    with tables.parsed_points(spark, tables_dir) as pts:
+    with tables.parsed_points(spark, tables_dir, tables.SEED_COLUMNS) as pts:
         seeds = seeding.seed_centres(pts, max(ks), seed)
         runs = [Run(k, k, EUCLIDEAN, {i: seeds[i] for i in range(k)}) for k in ks]
         fits = lloyd.fit_runs_together(pts, runs, stop=lloyd.STOP_MOVEMENT, max_iter=max_iter, tol=tol)
@@ -127,7 +127,7 @@ def sample_fit_kmeans(spark: SparkSession, tables_dir: str, k: int = 4, max_iter
     gives each cluster's full size and the mean of its points, so the result
     can be compared with the full fit.
     """
-    pts = tables.points(spark, tables_dir)
+    pts = tables.points(spark, tables_dir, tables.SEED_COLUMNS)
     sample = seeding.sample_points(pts, fraction, seed).select("line_id", "rating", "popularity")
     fit = fit_single(sample, k, max_iter, tol, centres=seeding.seed_centres(pts, k, seed, fraction))
     labelled = assign_nearest(pts, fit.centres, EUCLIDEAN)

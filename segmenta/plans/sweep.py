@@ -34,18 +34,19 @@ SSE_DIGITS = 9
 def seed_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every point's Euclidean and Manhattan distance to each initial centre of the first configuration."""
     run = tables.first_run(spark, tables_dir)
-    return seed_distance_rows(tables.points(spark, tables_dir), run.centres)
+    return seed_distance_rows(tables.points(spark, tables_dir, tables.FIT_COLUMNS), run.centres)
 
 
 def assign_nearest_seed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every point's Euclidean-nearest initial centre of the first configuration."""
     run = tables.first_run(spark, tables_dir)
-    return assign_nearest(tables.points(spark, tables_dir), run.centres, EUCLIDEAN).select("line_id", "cluster_id")
+    return assign_nearest(tables.points(spark, tables_dir, tables.FIT_COLUMNS), run.centres, EUCLIDEAN) \
+        .select("line_id", "cluster_id")
 
 
 def _assigned(spark: SparkSession, tables_dir: str, keep: Sequence[str]) -> DataFrame:
     runs = tables.runs(spark, tables_dir)
-    return assign_runs(tables.points(spark, tables_dir), runs, keep=keep)
+    return assign_runs(tables.points(spark, tables_dir, ["line_id", "rating", "popularity", *keep]), runs, keep=keep)
 
 
 def assign_runs_to_seeds(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,7 +92,8 @@ def category_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def category_counts_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Category items exactly as split, per cluster of the seed assignment."""
-    pts = read_points(tables.lines(spark, tables_dir, "point_lines"), raw_categories=True)
+    pts = read_points(tables.lines(spark, tables_dir, "point_lines"), raw_categories=True,
+                      columns=["line_id", "rating", "popularity"])
     assigned = assign_runs(pts, tables.runs(spark, tables_dir), keep=["raw_categories"])
     return profile.category_counts(assigned, RUN_KEYS, column="raw_categories")
 
@@ -152,13 +154,13 @@ def winners(fits: Sequence[lloyd.RunFit]) -> dict[int, lloyd.RunFit]:
 
 def fit_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per configuration: k, metric, final error, iterations, converged and effective_k."""
-    fits = fit_all(tables.points(spark, tables_dir), tables.runs(spark, tables_dir))
+    fits = fit_all(tables.points(spark, tables_dir, tables.FIT_COLUMNS), tables.runs(spark, tables_dir))
     return lloyd.fit_summary_frame(spark, fits)
 
 
 def best_run_per_k(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per requested k, the fitted configuration with the lowest error."""
-    fits = fit_all(tables.points(spark, tables_dir), tables.runs(spark, tables_dir))
+    fits = fit_all(tables.points(spark, tables_dir, tables.FIT_COLUMNS), tables.runs(spark, tables_dir))
     rows = [(k, f.run_id, f.run.metric, f.sse, f.effective_k) for k, f in winners(fits).items()]
     return spark.createDataFrame(rows, "k int, run_id int, metric string, sse double, effective_k int")
 
@@ -224,7 +226,7 @@ def sweep_report_text(spark: SparkSession, tables_dir: str, output_dir: str | No
 
 def label_points_best(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every point labelled, per k, with the nearest final centre of that k's winner."""
-    pts = tables.points(spark, tables_dir)
+    pts = tables.points(spark, tables_dir, tables.FIT_COLUMNS)
     best = winners(fit_all(pts, tables.runs(spark, tables_dir)))
     return winner_assignment(pts.select("line_id", "rating", "popularity"), best, final=True) \
         .select("line_id", "k", "cluster_id")
@@ -305,4 +307,4 @@ def resumable_sweep(points: DataFrame, runs: Sequence[Run], state_dir: str, on_p
 def kmeans_sweep_resume(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """The sweep's winner clusters, recorded run by run so a stopped sweep can resume."""
     state = state_dir.rstrip("/") if state_dir else new_output_dir(spark, "sweep-state")
-    return resumable_sweep(tables.points(spark, tables_dir), tables.runs(spark, tables_dir), state)
+    return resumable_sweep(tables.points(spark, tables_dir, tables.FIT_COLUMNS), tables.runs(spark, tables_dir), state)

@@ -7,7 +7,7 @@ JSON), ``census_lines`` (population CSV), ``keyed_lines`` (zip-keyed lines),
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark import StorageLevel
@@ -38,13 +38,13 @@ def lines(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spread(read_table(spark, tables_dir, name).select("line_id", "value"))
 
 
-def points(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid typed points of ``point_lines``."""
-    return read_points(lines(spark, tables_dir, "point_lines"))
+def points(spark: SparkSession, tables_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """Valid typed points of ``point_lines``; ``columns`` limits the fields typed (default: all)."""
+    return read_points(lines(spark, tables_dir, "point_lines"), columns=columns)
 
 
 @contextmanager
-def parsed_points(spark: SparkSession, tables_dir: str) -> Iterator[DataFrame]:
+def parsed_points(spark: SparkSession, tables_dir: str, columns: Sequence[str] | None = None) -> Iterator[DataFrame]:
     """Valid typed points, parsed once and kept for the length of a job.
 
     Jobs that seed, fit and then profile read the points three or more times;
@@ -52,13 +52,19 @@ def parsed_points(spark: SparkSession, tables_dir: str) -> Iterator[DataFrame]:
     reads into scans of the cached columns they need. A lost executor's share
     is parsed again from the lines. The cache is released when the job ends.
     """
-    pts = points(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    pts = points(spark, tables_dir, columns).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         yield pts
     finally:
         pts.unpersist()
 
 
+# The columns a fit reads: the line key, the two features and the raw review count it averages.
+FIT_COLUMNS = ("line_id", "rating", "popularity", "review_count")
+# The columns seeding reads: the features and the id its hash is drawn from.
+SEED_COLUMNS = ("line_id", "business_id", "rating", "popularity")
+
+
 def run_specs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The sweep configuration table."""
     return read_run_specs(read_table(spark, tables_dir, "run_specs"))

@@ -6,6 +6,8 @@ categories (joined by ``@``) and population. Fields past the ninth are ignored.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -78,12 +80,20 @@ def _typed_points(lines: DataFrame) -> DataFrame:
     )
 
 
-def read_points(lines: DataFrame, on_bad: str = "drop", raw_categories: bool = False) -> DataFrame:
+def read_points(lines: DataFrame, on_bad: str = "drop", raw_categories: bool = False,
+                columns: Sequence[str] | None = None) -> DataFrame:
     """Typed points from nine-field lines; malformed lines are dropped (``on_bad="drop"``).
 
     ``on_bad="fail"`` raises instead when any line is malformed.
     ``raw_categories`` adds the category items exactly as split, uncleaned.
+    ``columns`` (default: all of ``POINT_COLUMNS``) names the columns a job
+    needs; fields outside them are never typed, so a features-only job does
+    not split names or category lists. Validity always checks every field.
     """
+    wanted = list(POINT_COLUMNS if columns is None else dict.fromkeys(columns))
+    unknown = [c for c in wanted if c not in POINT_COLUMNS]
+    if unknown:
+        raise ValueError(f"unknown point columns {unknown}; expected some of {POINT_COLUMNS}")
     typed = _typed_points(lines)
     if on_bad == "fail":
         bad = typed.filter(F.col("reason").isNotNull()).limit(1).collect()
@@ -91,10 +101,14 @@ def read_points(lines: DataFrame, on_bad: str = "drop", raw_categories: bool = F
             raise ValueError(f"malformed point line {bad[0]['line_id']}: {bad[0]['reason']}")
     elif on_bad != "drop":
         raise ValueError(f"unknown on_bad policy {on_bad!r}; expected 'drop' or 'fail'")
-    columns = [c for c in POINT_COLUMNS if c != "popularity"] + (["categories_text"] if raw_categories else [])
-    valid = keep_where(typed, F.col("reason").isNull(), columns).withColumn("popularity", popularity())
+    needed = set(wanted) | ({"review_count", "population"} if "popularity" in wanted else set())
+    carried = [c for c in POINT_COLUMNS if c in needed and c != "popularity"]
+    carried += ["categories_text"] if raw_categories else []
+    valid = keep_where(typed, F.col("reason").isNull(), carried)
+    if "popularity" in wanted:
+        valid = valid.withColumn("popularity", popularity())
     extra = [split_categories(F.col("categories_text"), clean=False).alias("raw_categories")] if raw_categories else []
-    return valid.select(*POINT_COLUMNS, *extra)
+    return valid.select(*wanted, *extra)
 
 
 def count_malformed(lines: DataFrame) -> DataFrame:

@@ -22,6 +22,8 @@ from segmenta.sources.points import read_points
 from segmenta.streaming.source import line_stream, run_until_drained, table_glob
 
 CENTRE_SCHEMA = "cluster_id int, rating double, popularity double, weight double"
+# The point columns the online jobs read.
+FEATURE_COLUMNS = ("line_id", "rating", "popularity")
 
 
 def _write_batch(df: DataFrame, batch_id: int, path: str) -> None:
@@ -46,7 +48,7 @@ def _latest(spark: SparkSession, path: str, before: int | None = None) -> DataFr
 def running_cluster_counts(lines: DataFrame, centres: Mapping[int, Sequence[float]], output_dir: str) -> None:
     """Count arriving valid points per nearest (Euclidean) fixed centre; the counts live in stream state."""
     out = output_dir.rstrip("/")
-    counts = (assign_nearest(read_points(lines), centres, EUCLIDEAN)
+    counts = (assign_nearest(read_points(lines, columns=FEATURE_COLUMNS), centres, EUCLIDEAN)
               .groupBy("cluster_id").agg(F.count(F.lit(1)).alias("n")))
     writer = (counts.writeStream.outputMode("complete")
               .foreachBatch(lambda df, batch_id: _write_batch(df, batch_id, f"{out}/counts"))
@@ -91,7 +93,7 @@ def online_kmeans(lines: DataFrame, initial: Mapping[int, Sequence[float]], outp
             state = {r["cluster_id"]: (r["rating"], r["popularity"], r["weight"]) for r in previous.collect()}
         centres = {cid: (s[0], s[1]) for cid, s in state.items()}
         sums = {r["cluster_id"]: r for r in
-                assign_nearest(read_points(batch), centres, EUCLIDEAN)
+                assign_nearest(read_points(batch, columns=FEATURE_COLUMNS), centres, EUCLIDEAN)
                 .groupBy("cluster_id")
                 .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("sr"), F.sum("popularity").alias("sp"))
                 .collect()}

@@ -94,3 +94,17 @@ def test_parsing_and_profiles_use_no_per_item_lambdas(spark, small_tables):
     assert "lambdafunction" not in _plan(tables.points(spark, small_tables))
     assert "lambdafunction" not in _plan(tables.businesses(spark, small_tables))
     assert "lambdafunction" not in _plan(sweep.top_categories(spark, small_tables))
+
+
+def test_feature_reads_type_only_the_fields_they_need(spark, small_tables):
+    plan = _plan(tables.points(spark, small_tables, tables.FIT_COLUMNS))
+    assert " AS name#" not in plan and " AS categories#" not in plan
+    full = _plan(tables.points(spark, small_tables))
+    assert " AS name#" in full and " AS categories#" in full
+
+
+def test_chosen_columns_keep_the_same_rows(spark, small_tables):
+    some = tables.points(spark, small_tables, ["line_id", "popularity"])
+    assert some.columns == ["line_id", "popularity"]
+    full = tables.points(spark, small_tables).select("line_id", "popularity")
+    assert sorted(some.collect()) == sorted(full.collect())
