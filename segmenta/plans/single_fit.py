@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from segmenta.functions.distance import EUCLIDEAN
@@ -19,7 +19,7 @@ from segmenta.operators import lloyd, profile, report, seeding
 from segmenta.operators.assign import assign_nearest
 from segmenta.plans import tables
 from segmenta.session import new_output_dir
-from segmenta.sources.points import count_malformed
+from segmenta.sources.points import rejected_counts
 from segmenta.sources.runs import Run
 
 CLUSTER_SCHEMA = "cluster_id int, rating double, popularity double, size long"
@@ -51,9 +51,9 @@ def kmeans_single_fit(spark: SparkSession, tables_dir: str, k: int = 4, max_iter
     Also writes the malformed-line counts and the text report to ``output_dir``.
     """
     out = output_dir.rstrip("/") if output_dir else new_output_dir(spark, "single-fit")
-    lines = tables.lines(spark, tables_dir, "point_lines")
-    count_malformed(lines).write.mode("overwrite").parquet(f"{out}/malformed")
-    with tables.parsed_points(spark, tables_dir) as pts:
+    rejects = Observation()
+    with tables.parsed_points(spark, tables_dir, rejects=rejects) as pts:
+        rejected_counts(spark, rejects).write.mode("overwrite").parquet(f"{out}/malformed")
         fit = fit_single(pts, k, max_iter, tol)
         clusters = clusters_frame(spark, fit)
         _write_report(clusters, last_assignment(pts, fit), f"{out}/report")

@@ -11,7 +11,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from segmenta.session import read_table
 from segmenta.sources.listings import project_businesses, read_listings_raw
@@ -44,15 +44,22 @@ def points(spark: SparkSession, tables_dir: str, columns: Sequence[str] | None =
 
 
 @contextmanager
-def parsed_points(spark: SparkSession, tables_dir: str, columns: Sequence[str] | None = None) -> Iterator[DataFrame]:
+def parsed_points(spark: SparkSession, tables_dir: str, columns: Sequence[str] | None = None,
+                  rejects: Observation | None = None) -> Iterator[DataFrame]:
     """Valid typed points, parsed once and kept for the length of a job.
 
     Jobs that seed, fit and then profile read the points three or more times;
     keeping the parsed rows (memory first, then local disk) turns the later
     reads into scans of the cached columns they need. A lost executor's share
     is parsed again from the lines. The cache is released when the job ends.
+
+    With ``rejects`` the dropped lines are counted by reason in the same
+    scan; the cache is filled at once so the counts cover every line.
     """
-    pts = points(spark, tables_dir, columns).persist(StorageLevel.MEMORY_AND_DISK)
+    lines_df = lines(spark, tables_dir, "point_lines")
+    pts = read_points(lines_df, columns=columns, rejects=rejects).persist(StorageLevel.MEMORY_AND_DISK)
+    if rejects is not None:
+        pts.count()
     try:
         yield pts
     finally:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from segmenta.functions.rows import keep_where
@@ -27,6 +27,7 @@ POINT_COLUMNS = ["line_id", "zip", "city", "state", "rating", "review_count", "b
 # Reasons the point reader rejects a line.
 SHORT = "short"
 BAD_NUMBER = "bad_number"
+REASONS = (SHORT, BAD_NUMBER)
 
 
 def popularity(review_count: Column | str = "review_count", population: Column | str = "population",
@@ -81,7 +82,7 @@ def _typed_points(lines: DataFrame) -> DataFrame:
 
 
 def read_points(lines: DataFrame, on_bad: str = "drop", raw_categories: bool = False,
-                columns: Sequence[str] | None = None) -> DataFrame:
+                columns: Sequence[str] | None = None, rejects: Observation | None = None) -> DataFrame:
     """Typed points from nine-field lines; malformed lines are dropped (``on_bad="drop"``).
 
     ``on_bad="fail"`` raises instead when any line is malformed.
@@ -89,12 +90,16 @@ def read_points(lines: DataFrame, on_bad: str = "drop", raw_categories: bool = F
     ``columns`` (default: all of ``POINT_COLUMNS``) names the columns a job
     needs; fields outside them are never typed, so a features-only job does
     not split names or category lists. Validity always checks every field.
+    ``rejects``, when given, counts the dropped lines by reason during the
+    same scan (read it with ``rejected_counts`` after an action over all rows).
     """
     wanted = list(POINT_COLUMNS if columns is None else dict.fromkeys(columns))
     unknown = [c for c in wanted if c not in POINT_COLUMNS]
     if unknown:
         raise ValueError(f"unknown point columns {unknown}; expected some of {POINT_COLUMNS}")
     typed = _typed_points(lines)
+    if rejects is not None:
+        typed = typed.observe(rejects, *[F.count_if(F.col("reason") == F.lit(r)).alias(r) for r in REASONS])
     if on_bad == "fail":
         bad = typed.filter(F.col("reason").isNotNull()).limit(1).collect()
         if bad:
@@ -111,6 +116,13 @@ def read_points(lines: DataFrame, on_bad: str = "drop", raw_categories: bool = F
     return valid.select(*wanted, *extra)
 
 
+def rejected_counts(spark: SparkSession, rejects: Observation) -> DataFrame:
+    """``(reason, n)`` from an observed read, as ``count_malformed`` gives it: reasons that occurred."""
+    seen = rejects.get
+    rows = [(r, int(seen[r])) for r in REASONS if seen.get(r)]
+    return spark.createDataFrame(rows, "reason string, n long")
+
+
 def count_malformed(lines: DataFrame) -> DataFrame:
     """``(reason, n)``: lines the point reader rejects, ``short`` or ``bad_number``."""
     return (keep_where(_typed_points(lines), F.col("reason").isNotNull(), ["reason"])

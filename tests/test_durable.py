@@ -84,3 +84,13 @@ def test_running_counts_and_online_centres(spark, small_tables, scratch):
     online.online_kmeans(line_stream(spark, landing + "/*"), run.centres, f"{scratch}/online")
     centres = online.current_centres(spark, f"{scratch}/online").collect()
     assert sum(r["weight"] for r in centres) == sum(want.values())
+
+
+def test_single_fit_writes_reject_counts_of_the_same_scan(spark, small_tables, scratch):
+    from segmenta.plans import single_fit
+    from segmenta.sources.points import count_malformed
+
+    single_fit.kmeans_single_fit(spark, small_tables, output_dir=scratch)
+    written = {r["reason"]: r["n"] for r in spark.read.parquet(f"{scratch}/malformed").collect()}
+    expected = {r["reason"]: r["n"] for r in count_malformed(tables.lines(spark, small_tables, "point_lines")).collect()}
+    assert written == expected and written

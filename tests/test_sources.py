@@ -76,6 +76,20 @@ def test_point_lines(spark):
     assert points.filter_valid_lines(lines).count() == 3
 
 
+def test_rejects_are_counted_in_the_same_scan(spark):
+    from pyspark.sql import Observation
+
+    lines = lines_frame(spark, POINT_LINES)
+    rejects = Observation()
+    kept = points.read_points(lines, columns=["line_id", "rating"], rejects=rejects).cache()
+    try:
+        assert kept.count() == 2
+        observed = {r["reason"]: r["n"] for r in points.rejected_counts(spark, rejects).collect()}
+        assert observed == {r["reason"]: r["n"] for r in points.count_malformed(lines).collect()}
+    finally:
+        kept.unpersist()
+
+
 def test_trailing_delimiters_do_not_count_as_fields(spark):
     # Point lines made up for the test.
     lines = lines_frame(spark, ["a-delimiter-b-delimiter-c-delimiter-d-delimiter-e-delimiter-"
