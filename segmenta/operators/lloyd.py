@@ -29,6 +29,9 @@ STOP_MOVEMENT = "movement"   # summed squared centre movement below tol, with no
 STOP_SSE = "sse"             # relative change of the error at most rel_tol, from the second iteration
 STOP_FIXED = "fixed"         # exactly max_iter iterations
 
+# Most runs assigned in one scan: each point is expanded once per run in the scan.
+RUNS_PER_SCAN = 64
+
 
 def cluster_stats(assigned: DataFrame, keys: Sequence[str], features: Sequence[str] = FEATURES,
                   extra_means: Sequence[str] = (), precision: int | None = 6) -> DataFrame:
@@ -157,17 +160,21 @@ def fit_runs_together(points: DataFrame, runs: Sequence[Run], stop: str = STOP_S
                       features: Sequence[str] = FEATURES, extra_means: Sequence[str] = (),
                       on_finish: Callable[[RunFit], None] | None = None,
                       on_pass: Callable[[int], None] | None = None,
-                      persist: bool = True) -> list[RunFit]:
+                      persist: bool = True, runs_per_scan: int = RUNS_PER_SCAN) -> list[RunFit]:
     """Fit every run from its own centres and metric; all unfinished runs share each scan.
 
     Centres without points are dropped and the others keep their ids. Each
     run stops by ``stop`` (see the module constants) or at ``max_iter``;
     ``on_finish`` is called as each run finishes, e.g. to record it durably,
-    and ``on_pass`` with the pass number after every scan. The features are
-    persisted for the loop unless ``points`` is persisted already.
+    and ``on_pass`` with the pass number after every iteration. The features
+    are persisted for the loop unless ``points`` is persisted already. Runs
+    are independent, so more than ``runs_per_scan`` unfinished runs take
+    several scans per iteration, which keeps each point's fan-out bounded.
     """
     if max_iter < 1:
         raise ValueError("max_iter must be at least 1")
+    if runs_per_scan < 1:
+        raise ValueError("runs_per_scan must be at least 1")
     fits = [RunFit(run=r, centres=dict(r.centres)) for r in runs]
     for f in fits:
         if not f.centres:
@@ -183,8 +190,10 @@ def fit_runs_together(points: DataFrame, runs: Sequence[Run], stop: str = STOP_S
             active = [f for f in fits if not f.finished]
             if not active:
                 break
-            current = [Run(f.run_id, f.run.k, f.run.metric, f.centres) for f in active]
-            states = lloyd_pass(features_df, current, features, extra_means, precision)
+            states: dict[int, dict[int, ClusterState]] = {}
+            for start in range(0, len(active), runs_per_scan):
+                group = [Run(f.run_id, f.run.k, f.run.metric, f.centres) for f in active[start:start + runs_per_scan]]
+                states.update(lloyd_pass(features_df, group, features, extra_means, precision))
             for f in active:
                 _advance(f, states[f.run_id], stop, max_iter, tol, rel_tol)
                 if f.finished and on_finish is not None:

@@ -171,3 +171,17 @@ def test_single_fit_matches_brute_force(spark, tables_01):
     for cid, centre in centres.items():
         assert fit.centres[cid] == pytest.approx(centre, abs=2e-6)
     assert sum(sizes.values()) == len(x)
+
+
+def test_runs_split_over_several_scans_fit_the_same(spark, small_tables):
+    from segmenta.operators import lloyd
+
+    pts = tables.points(spark, small_tables)
+    runs = tables.runs(spark, small_tables)[:7]
+    one_scan = lloyd.fit_runs_together(pts, runs)
+    passes = []
+    grouped = lloyd.fit_runs_together(pts, runs, runs_per_scan=3, on_pass=passes.append)
+    for a, b in zip(one_scan, grouped):
+        assert (a.run_id, a.iterations, a.converged, a.centres) == (b.run_id, b.iterations, b.converged, b.centres)
+        assert a.sse_history == pytest.approx(b.sse_history, rel=1e-12)
+    assert len(passes) == max(f.iterations for f in grouped)
