@@ -99,9 +99,19 @@ def with_nearest(df: DataFrame, distances: Mapping[int, Column], keep: Sequence[
     """
     if not distances:
         raise ValueError("at least one centre is needed")
-    names = {i: f"_dist{i}" for i in sorted(distances)}
+    names = distance_names(distances)
     staged = df.select(*keep, *[distances[i].alias(n) for i, n in names.items()])
-    return staged.select(*keep, F.expr(_nearest_sql(names)).alias(cluster_col))
+    return staged.select(*keep, nearest_among(names).alias(cluster_col))
+
+
+def distance_names(distances: Mapping[int, Column]) -> dict[int, str]:
+    """Column names under which ``with_nearest`` projects each centre's distance."""
+    return {i: f"_dist{i}" for i in sorted(distances)}
+
+
+def nearest_among(names: Mapping[int, str]) -> Column:
+    """Id of the smallest of the named distance columns; ties go to the lowest id."""
+    return F.expr(_nearest_sql(names))
 
 
 def _nearest_sql(names: Mapping[int, str]) -> str:

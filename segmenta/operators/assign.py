@@ -21,8 +21,10 @@ from segmenta.functions.distance import (
     EUCLIDEAN,
     check_metric,
     distance,
+    distance_names,
     euclidean,
     manhattan,
+    nearest_among,
     with_nearest,
 )
 from segmenta.sources.runs import Run
@@ -93,9 +95,11 @@ def assign_runs(points: DataFrame, runs: Sequence[Run], features: Sequence[str]
     carried = list(dict.fromkeys([*cols, *features]))
     literal, width = runs_literal(runs, features)
     exploded = points.select(*carried, F.explode(literal).alias("_r"))
-    per_run = exploded.select(F.col("_r.run_id").alias("run_id"), *carried, "_r")
     distances = {j: _distance_to(features, "_r", j) for j in range(width)}
-    return with_nearest(per_run, distances, ["run_id", *carried]).select("run_id", "cluster_id", *cols)
+    names = distance_names(distances)
+    staged = exploded.select(F.col("_r.run_id").alias("run_id"), *carried,
+                             *[distances[j].alias(n) for j, n in names.items()])
+    return staged.select("run_id", nearest_among(names).alias("cluster_id"), *cols)
 
 
 def seed_distances(points: DataFrame, centres: Mapping[int, Sequence[float]],
