@@ -161,7 +161,7 @@ def fit_runs_together(points: DataFrame, runs: Sequence[Run], stop: str = STOP_S
                       on_finish: Callable[[RunFit], None] | None = None,
                       on_pass: Callable[[int], None] | None = None,
                       persist: bool = True, runs_per_scan: int = RUNS_PER_SCAN) -> list[RunFit]:
-    """Fit every run from its own centres and metric; all unfinished runs share each scan.
+    """Fit every run from its own centres and metric; unfinished runs share each iteration's scan.
 
     Centres without points are dropped and the others keep their ids. Each
     run stops by ``stop`` (see the module constants) or at ``max_iter``;

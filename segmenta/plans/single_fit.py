@@ -123,19 +123,24 @@ def sample_fit_kmeans(spark: SparkSession, tables_dir: str, k: int = 4, max_iter
                       fraction: float = 0.1, seed: int = 1) -> DataFrame:
     """Fit on the reproducible sample, then label every point with the sample's centres.
 
-    The iterations scan only the sample; one final scan over all points
-    gives each cluster's full size and the mean of its points, so the result
-    can be compared with the full fit.
+    The points are parsed once for the job; the iterations scan only the
+    sample, and one final scan over all points gives each cluster's full size
+    and the mean of its points (k rows), so the result can be compared with
+    the full fit.
     """
-    pts = tables.points(spark, tables_dir, tables.SEED_COLUMNS)
-    sample = seeding.sample_points(pts, fraction, seed).select("line_id", "rating", "popularity")
-    fit = fit_single(sample, k, max_iter, tol, centres=seeding.seed_centres(pts, k, seed, fraction))
-    labelled = assign_nearest(pts, fit.centres, EUCLIDEAN)
-    full = (labelled.groupBy("cluster_id")
-            .agg(F.count(F.lit(1)).alias("full_size"),
-                 F.avg("rating").alias("full_mean_rating"),
-                 F.avg("popularity").alias("full_mean_popularity")))
-    centres = spark.createDataFrame(
-        [(cid, c.centre[0], c.centre[1], c.size) for cid, c in sorted(fit.clusters.items())],
-        "cluster_id int, rating double, popularity double, sample_size long")
-    return centres.join(full, "cluster_id", "left").orderBy("cluster_id")
+    with tables.parsed_points(spark, tables_dir, tables.SEED_COLUMNS) as pts:
+        sample = seeding.sample_points(pts, fraction, seed).select("line_id", "rating", "popularity")
+        fit = fit_single(sample, k, max_iter, tol, centres=seeding.seed_centres(pts, k, seed, fraction))
+        full = (assign_nearest(pts, fit.centres, EUCLIDEAN).groupBy("cluster_id")
+                .agg(F.count(F.lit(1)).alias("full_size"),
+                     F.avg("rating").alias("full_mean_rating"),
+                     F.avg("popularity").alias("full_mean_popularity"))
+                .collect())
+    rows = {r["cluster_id"]: r for r in full}
+    return spark.createDataFrame(
+        [(cid, c.centre[0], c.centre[1], c.size,
+          *((rows[cid]["full_size"], rows[cid]["full_mean_rating"], rows[cid]["full_mean_popularity"])
+            if cid in rows else (None, None, None)))
+         for cid, c in sorted(fit.clusters.items())],
+        "cluster_id int, rating double, popularity double, sample_size long, full_size long, "
+        "full_mean_rating double, full_mean_popularity double")
