@@ -224,12 +224,18 @@ def sweep_report_text(spark: SparkSession, tables_dir: str, output_dir: str | No
     return spark.read.parquet(f"{out}/report")
 
 
-def label_points_best(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every point labelled, per k, with the nearest final centre of that k's winner."""
-    pts = tables.points(spark, tables_dir, tables.FIT_COLUMNS)
-    best = winners(fit_all(pts, tables.runs(spark, tables_dir)))
-    return winner_assignment(pts.select("line_id", "rating", "popularity"), best, final=True) \
-        .select("line_id", "k", "cluster_id")
+def label_points_best(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every point labelled, per k, with the nearest final centre of that k's winner.
+
+    The points are parsed once for the fit and the labelling; the labels are
+    written as a table to ``output_dir`` and returned read back from it.
+    """
+    out = output_dir.rstrip("/") if output_dir else new_output_dir(spark, "labels")
+    with tables.parsed_points(spark, tables_dir, tables.FIT_COLUMNS) as pts:
+        best = winners(fit_all(pts, tables.runs(spark, tables_dir)))
+        winner_assignment(pts.select("line_id", "rating", "popularity"), best, final=True) \
+            .select("line_id", "k", "cluster_id").write.mode("overwrite").parquet(f"{out}/labels")
+    return spark.read.parquet(f"{out}/labels")
 
 
 # A sweep that survives being stopped.

@@ -185,3 +185,21 @@ def test_runs_split_over_several_scans_fit_the_same(spark, small_tables):
         assert (a.run_id, a.iterations, a.converged, a.centres) == (b.run_id, b.iterations, b.converged, b.centres)
         assert a.sse_history == pytest.approx(b.sse_history, rel=1e-12)
     assert len(passes) == max(f.iterations for f in grouped)
+
+
+def test_best_labels_are_the_nearest_final_centres(spark, small_tables, scratch):
+    pts = tables.points(spark, small_tables)
+    best = sweep.winners(sweep.fit_all(pts, tables.runs(spark, small_tables)))
+    rows = pts.select("line_id", "rating", "popularity").collect()
+    x = np.array([(r["rating"], r["popularity"]) for r in rows])
+    expected = {}
+    for k, fit in best.items():
+        ids = sorted(fit.centres)
+        c = np.array([fit.centres[i] for i in ids])
+        diff = x[:, None, :] - c[None, :, :]
+        d = np.sqrt((diff ** 2).sum(-1)) if fit.run.metric == "EU" else np.abs(diff).sum(-1)
+        for r, label in zip(rows, np.array(ids)[d.argmin(axis=1)]):
+            expected[(r["line_id"], k)] = int(label)
+    labels = sweep.label_points_best(spark, small_tables, output_dir=scratch)
+    assert {(r["line_id"], r["k"]): r["cluster_id"] for r in labels.collect()} == expected
+    assert labels.count() == len(expected)
