@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
 #: Labelled documents that a fit reads at most, chosen by a hash of their id.
 MAX_LABELLED = 16_000
@@ -106,7 +107,7 @@ def fit_ordinal(row: np.ndarray, col: np.ndarray, words: list[str], grades: np.n
     return SeverityModel({words[i]: float(weights[i]) for i in np.flatnonzero(weights)}, thresholds.tolist())
 
 
-@F.arrow_udf("array<string>")
+@F.arrow_udf(ArrayType(StringType()))
 def _terms(texts: pa.Array) -> pa.Array:
     return pa.array([sorted(terms_of(t)) for t in texts.to_pylist()], pa.list_(pa.string()))
 
