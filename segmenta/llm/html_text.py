@@ -29,12 +29,17 @@ BLOCKS = set("address article blockquote body caption center dd details div dl d
 AROUND = set("ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments cookie cookies "
              "disqus footer menu modal nav navbar navigation newsletter notice popup promo related share sharing sidebar "
              "social sponsor sponsored subscribe toolbar widget complementary contentinfo".split())
+#: The same, but for the head of the article itself.
+HEADER, OF_ARTICLE = {"header", "masthead"}, {"article", "content", "entry", "post", "story"}
 ARTICLE = {"article", "main"}
 #: An opening tag of the first kind ends an open element of the second kind.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
         "th": {"td", "th"}, "option": {"option"}} | {t: {"p"} for t in BLOCKS - {"li", "dt", "dd", "tr", "td", "th"}}
 SCOPE = {"table", "ul", "ol", "dl", "article", "main", "section", "div", "body", "html"}
 
+#: A tag that the end of the page cuts off.
+_CUT_TAG = re.compile(r"<[a-zA-Z/!][^<>]*\Z")
+
 
 class Node:
     __slots__ = ("tag", "parts", "parent", "chars", "tags", "link_chars", "link_tags", "density", "total", "order")
@@ -56,6 +61,8 @@ def _around(tag: str, attrs: list[tuple[str, str | None]], in_article: bool) ->
                 parts = re.split("[-_]", word)
                 if parts[0] not in ("has", "no", "with", "without") and (parts[0] in AROUND or parts[-1] in AROUND):
                     return True
+                if parts[-1] in HEADER and parts[0] not in OF_ARTICLE and not in_article:
+                    return True
         elif name == "hidden":
             return True
     return False
@@ -161,7 +168,7 @@ def _blocks(node: Node, chosen: set[int] | None) -> list[str]:
 def main_text(html: str | None) -> str:
     """The article of a page: its blocks, one a line."""
     tree = _Tree()
-    tree.feed(html or "")
+    tree.feed(_CUT_TAG.sub("", html or ""))
     tree.close()
     _measure(tree.nodes)
     best = max(tree.nodes, key=lambda n: n.total)  # of equal sums, the outermost and first

@@ -47,6 +47,9 @@ CANDIDATES = 3
 #: Share of a wording's words that may differ.
 DIFFERENT = 0.25
 
+#: Words that tell licenses apart, besides numbers and those in their identifiers.
+TELLING = set("affero attribution commercial derivatives general lesser noncommercial noderivatives public sharealike".split())
+
 _WORD = re.compile(r"[\w.]*\w")
 
 
@@ -62,8 +65,7 @@ class Scanner:
         self.plain = zstandard.ZstdCompressor(level=9)
         self.given = {name: zstandard.ZstdCompressor(level=9, dict_data=zstandard.ZstdCompressionDict(
             "\n".join(texts).encode().ljust(8), dict_type=zstandard.DICT_TYPE_RAWCONTENT)) for name, texts in self.wordings.items()}
-        all_words = [set(_words(" ".join(texts))) for texts in self.wordings.values()]
-        self.telling = {w for words in all_words for w in words if sum(w in x for x in all_words) <= len(all_words) // 2}
+        self.telling = TELLING | {w for name in self.wordings for w in _words(name)}
         self.notice = lru_cache(10_000)(self._notice)
 
     def savings(self, line: str) -> list[tuple[float, str]]:
@@ -84,7 +86,7 @@ class Scanner:
                 # words before and after the notice belong to the line, not to the wording
                 inside = parts[1 if parts and parts[0][0] == "insert" else 0 : -1 if parts and parts[-1][0] == "insert" else None]
                 added = [w for kind, _, _, a, b in inside if kind != "equal" for w in own[a:b]]
-                if len(missing) + len(added) <= DIFFERENT * len(known) and not self.telling & {*missing, *added}:
+                if len(missing) + len(added) <= DIFFERENT * len(known) and not any(w in self.telling or w[0].isdigit() for w in missing + added):
                     found.append((len(missing) + len(added), rank, {"license": name, "notice": line, "saved": round(saved, 4),
                                                                     "missing": missing, "added": added}))
         return min(found, key=lambda x: x[:2])[2] if found else None

@@ -4,7 +4,7 @@ Three consecutive lines form a window; windows overlap. A window's first occurre
 stays. Of every later one, all lines it covers go; overlapping windows merge.
 
 Defined results: documents of fewer than three lines stay as they are; windows of blank lines alone don't count; an
-occurrence that overlaps the first one is no repeat, so a run of equal lines keeps its first three; rows without a
+occurrence that overlaps the first one is no repeat, so of six or more equal lines in a row three stay; rows without a
 doc_id come after all others; rows that repeat both id and text are one document; null texts stay null.
 """
 
