@@ -73,15 +73,15 @@ def truncate_to_int32(col: Column | str) -> Column:
 
 
 def split_clean(col: Column | str, separator: str) -> Column:
-    """Items split on the literal ``separator``, trimmed of spaces, empty ones dropped; order and repeats kept.
+    """Items split on the literal ``separator``, trimmed of white space, empty ones dropped; order and repeats kept.
 
-    One regex split (the separator with any spaces around it, or spaces at
+    One regex split (the separator with any white space around it, or white space at
     either end of the text) and ``array_remove`` give the same items as
     trimming each piece, with no per-item lambda, so the expression stays
     inside whole-stage code generation.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return F.array_remove(F.split(c, f"^ +| *{_literal_regex(separator)} *| +$"), "")
+    return F.array_remove(F.split(c, rf"^\s+|\s*{_literal_regex(separator)}\s*|\s+$"), "")
 
 
 def split_categories(col: Column | str, clean: bool = True,
@@ -103,5 +103,8 @@ def normalize_categories(col: Column | str) -> Column:
 
 
 def format_rating(col: Column | str) -> Column:
-    """A double as text with at least one fractional digit (``4.0``, ``3.5``)."""
-    return (F.col(col) if isinstance(col, str) else col).cast("string")
+    """A double as text with at least one fractional digit and no exponent (``4.0``, ``12345678.5``)."""
+    c = F.col(col) if isinstance(col, str) else col
+    plain = c.cast("string")
+    long = F.regexp_replace(c.cast("decimal(38,12)").cast("string"), r"(\.\d+?)0+$", "$1")
+    return F.when(plain.contains("E"), F.coalesce(long, plain)).otherwise(plain)

@@ -99,10 +99,9 @@ def profile(assigned: DataFrame, keys: Sequence[str], categories_top: int | None
                  .otherwise(F.lit(STATE)))
     counts = (items.groupBy(*keys, dimension.alias("dimension"), "value")
               .agg(F.count(F.lit(1)).alias("n")))
-    w = Window.partitionBy(*keys, "dimension").orderBy(F.col("n").desc(), F.col("value").asc())
-    ranked = counts.withColumn("rank", F.row_number().over(w).cast("int"))
-    limit = (F.when(F.col("dimension") == CATEGORY, F.lit(categories_top if categories_top is not None else None))
-             .when(F.col("dimension") == CITY, F.lit(cities_top))
-             .otherwise(F.lit(states_top)))
-    return (ranked.filter(limit.isNull() | (F.col("rank") <= limit))
-            .select(*keys, "dimension", "value", "n", "rank"))
+    by_dimension = [*keys, "dimension"]
+    types = rank_values(counts.where(F.col("dimension") == CATEGORY), by_dimension, categories_top)
+    # a literal limit, so that Spark keeps only the first places before it sorts a cluster's cities in one task
+    places = rank_values(counts.where(F.col("dimension") != CATEGORY), by_dimension, max(cities_top, states_top))
+    places = places.where(F.col("rank") <= F.when(F.col("dimension") == CITY, cities_top).otherwise(states_top))
+    return types.unionByName(places).select(*keys, "dimension", "value", "n", "rank")

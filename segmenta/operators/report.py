@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from segmenta.operators.profile import CATEGORY, CITY, STATE
@@ -27,62 +27,35 @@ def _section_lines(prof: DataFrame, keys: Sequence[str]) -> DataFrame:
                    for d in (CATEGORY, CITY, STATE)]))
 
 
+def _blocks(clusters: DataFrame, prof: DataFrame, keys: Sequence[str], facts: Sequence[Column] = ()) -> DataFrame:
+    """One text block per cluster: its centre, its size, further facts, then its ranked values by dimension."""
+    empty = F.array().cast("array<string>")
+    parts = [F.array(
+        F.format_string("Centroid: %d\t%.6f\t%.6f", F.col("cluster_id"), F.col("rating"), F.col("popularity")),
+        F.concat(F.lit("Cluster Size: "), F.col("size").cast("string")), *facts)]
+    for title, dimension in (("Business Types:", CATEGORY), ("Top Cities:", CITY), ("Top States:", STATE)):
+        parts += [F.array(F.lit(""), F.lit(title)), F.coalesce(F.col(dimension), empty)]
+    return (clusters.join(_section_lines(prof, keys), list(keys), "left")
+            .withColumn("text", F.array_join(F.concat(*parts), "\n")))
+
+
 def cluster_report(clusters: DataFrame, prof: DataFrame) -> DataFrame:
     """``(cluster_id, text)``: the single-fit report block per cluster.
 
     ``clusters`` holds ``cluster_id, rating, popularity, size``; ``prof`` the
     ranked ``category``, ``city`` and ``state`` values of the last assignment.
     """
-    sections = _section_lines(prof, ["cluster_id"])
-    empty = F.array().cast("array<string>")
-    head = F.array(
-        F.format_string("Centroid: %d\t%.6f\t%.6f", F.col("cluster_id"), F.col("rating"), F.col("popularity")),
-        F.concat(F.lit("Cluster Size: "), F.col("size").cast("string")),
-        F.lit(""), F.lit("Business Types:"),
-    )
-    text = F.array_join(F.concat(
-        head, F.coalesce(F.col(CATEGORY), empty),
-        F.array(F.lit(""), F.lit("Top Cities:")), F.coalesce(F.col(CITY), empty),
-        F.array(F.lit(""), F.lit("Top States:")), F.coalesce(F.col(STATE), empty),
-    ), "\n")
-    return (clusters.join(sections, "cluster_id", "left")
-            .select("cluster_id", text.alias("text")))
+    return _blocks(clusters, prof, ["cluster_id"]).select("cluster_id", "text")
 
 
 def sweep_report(clusters: DataFrame, prof: DataFrame) -> DataFrame:
-    """``(k, text)``: one block per requested k for its winning run, clusters numbered from 1.
+    """``(k, text)``: for each requested k, the winning run and a block for each of its clusters.
 
     ``clusters`` holds ``k, run_id, cluster_id, rating, popularity, size,
     avg_rating, avg_reviews``; ``prof`` the top values keyed by ``k, cluster_id``.
     """
-    sections = _section_lines(prof, ["k", "cluster_id"])
-    empty = F.array().cast("array<string>")
-    number = F.row_number().over(Window.partitionBy("k").orderBy("cluster_id"))
-    rating = F.col("rating").cast("string")
-    pop = F.col("popularity").cast("string")
-    block = F.concat(
-        F.array(
-            F.concat(F.lit("Cluster "), F.col("number").cast("string")),
-            F.lit("------------------"),
-            F.concat(F.lit("Centroid: ("), rating, F.lit(", "), pop, F.lit(")")),
-            F.concat(F.lit("Size: "), F.col("size").cast("double").cast("string")),
-            F.concat(F.lit("Centroid: "), rating, F.lit(","), pop),
-            F.concat(F.lit("Cluster Size: "), F.col("size").cast("string")),
-            F.concat(F.lit("Average Rating: "), F.col("avg_rating").cast("string")),
-            F.concat(F.lit("Average Number of Reviews: "), F.col("avg_reviews").cast("string")),
-            F.lit(""), F.lit("Top Business Types:"),
-        ),
-        F.coalesce(F.col(CATEGORY), empty),
-        F.array(F.lit(""), F.lit("Top Cities:")), F.coalesce(F.col(CITY), empty),
-        F.array(F.lit(""), F.lit("Top States:")), F.coalesce(F.col(STATE), empty),
-    )
-    blocks = (clusters.join(sections, ["k", "cluster_id"], "left")
-              .withColumn("number", number)
-              .select("k", "number", F.array_join(block, "\n").alias("block")))
-    return (blocks.groupBy("k")
-            .agg(F.sort_array(F.collect_list(F.struct("number", "block"))).alias("blocks"))
-            .select("k", F.concat(
-                F.lit("Best Cluster for K value: "), F.col("k").cast("string"),
-                F.lit("\n======================================\n\n"),
-                F.array_join(F.transform("blocks", lambda b: b["block"]), "\n"),
-            ).alias("text")))
+    means = F.format_string("Mean rating %.2f, mean reviews %.1f", F.col("avg_rating"), F.col("avg_reviews"))
+    per_k = (_blocks(clusters, prof, ["k", "cluster_id"], [means]).groupBy("k", "run_id")
+             .agg(F.array_sort(F.collect_list(F.struct("cluster_id", "text"))).alias("blocks")))
+    title = F.format_string("k=%d: run %d, %d clusters", F.col("k"), F.col("run_id"), F.size("blocks"))
+    return per_k.select("k", F.array_join(F.concat(F.array(title), F.col("blocks.text")), "\n\n").alias("text"))

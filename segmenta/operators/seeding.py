@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from segmenta.functions.distance import METRICS
 from segmenta.functions.hashing import seeded_md5, unit_fraction
-from segmenta.sources.runs import MAX_RUNS, RUN_SCHEMA, Run, runs_frame
+from segmenta.operators.ordering import with_global_position
+from segmenta.sources.runs import RUN_SCHEMA, Run, runs_frame
 
 FEATURES = ("rating", "popularity")
 
@@ -85,8 +86,8 @@ def run_draws(n: int = 50, k_range: tuple[int, int] = (3, 6), metrics: Sequence[
 
 
 def generate_runs(points: DataFrame, n: int = 50, k_range: tuple[int, int] = (3, 6),
-                  metrics: Sequence[str] = METRICS, seed: int = 1, fraction: float = 0.1) -> DataFrame:
-    """n sweep configurations, each a k, a metric and k distinct initial centres drawn from the points.
+                  metrics: Sequence[str] = METRICS, seed: int = 1) -> DataFrame:
+    """n sweep configurations, each a k, a metric and k distinct initial centres drawn from all points.
 
     Each run ranks the distinct candidate pairs by its own seeded hash and
     keeps its k smallest; ``row_number() <= k`` becomes a per-partition group
@@ -95,9 +96,7 @@ def generate_runs(points: DataFrame, n: int = 50, k_range: tuple[int, int] = (3,
     spark = points.sparkSession
     draws = run_draws(n, k_range, metrics, seed)
     max_k = max(k for _, k, _ in draws)
-    centres = _draw_seeds(points, draws, max_k, seed, fraction)
-    if any(len(centres.get(r, [])) < k for r, k, _ in draws):
-        centres = _draw_seeds(points, draws, max_k, seed, 1.0)
+    centres = _draw_seeds(points, draws, max_k, seed)
     runs = []
     for r, k, metric in draws:
         chosen = centres.get(r, [])[:k]
@@ -107,12 +106,9 @@ def generate_runs(points: DataFrame, n: int = 50, k_range: tuple[int, int] = (3,
     return runs_frame(spark, runs)
 
 
-def _draw_seeds(points: DataFrame, draws: list[tuple[int, int, str]], max_k: int, seed: int,
-                fraction: float) -> dict[int, list[tuple[float, float]]]:
-    hashed = points.select(*FEATURES, seeded_md5(seed, F.col("business_id")).alias("h"))
-    if fraction < 1.0:
-        hashed = hashed.filter(unit_fraction("h") < F.lit(fraction))
-    pairs = hashed.select(*FEATURES).distinct()
+def _draw_seeds(points: DataFrame, draws: list[tuple[int, int, str]], max_k: int,
+                seed: int) -> dict[int, list[tuple[float, float]]]:
+    pairs = points.select(*FEATURES).distinct()
     run_ids = F.array(*[F.lit(r) for r, _, _ in draws])
     pair_text = F.concat_ws(":", *[F.col(f).cast("string") for f in FEATURES])
     per_run = (pairs.select(*FEATURES, F.explode(run_ids).alias("run_id"))
@@ -131,22 +127,16 @@ def _draw_seeds(points: DataFrame, draws: list[tuple[int, int, str]], max_k: int
 def union_runs(base: DataFrame, *more: DataFrame) -> DataFrame:
     """All rows of ``base`` unchanged, then each further run table renumbered after the largest run_id.
 
-    Run tables are small configuration, so the renumbering is a literal map
-    from old to new ids built from the collected ids.
+    The renumbering keeps the order of the run_ids, whatever their number.
     """
-    result = base.select(*RUN_SCHEMA.fieldNames())
+    columns = RUN_SCHEMA.fieldNames()
+    result = base.select(*columns)
     for extra in more:
-        top = result.agg(F.max("run_id")).first()[0]
-        start = 0 if top is None else int(top) + 1
-        ids = sorted(r["run_id"] for r in extra.select("run_id").collect())
-        if len(ids) > MAX_RUNS:
-            raise ValueError(f"{len(ids)} runs is more than the {MAX_RUNS} a sweep fits together")
-        if not ids:
-            continue
-        mapping = F.create_map(*[x for i, old in enumerate(ids) for x in (F.lit(old), F.lit(start + i))])
-        renumbered = (extra.withColumn("run_id", mapping[F.col("run_id")].cast("int"))
-                      .select(*RUN_SCHEMA.fieldNames()))
-        result = result.unionByName(renumbered)
+        last = result.agg(F.max("run_id")).first()[0]
+        start = -1 if last is None else int(last)
+        renumbered = (with_global_position(extra.select(*columns), "run_id")
+                      .withColumn("run_id", (F.col("position") + start).cast("int")))
+        result = result.unionByName(renumbered.select(*columns))
     return result
 
 

@@ -82,10 +82,10 @@ def _classified_listings(spark: SparkSession, tables_dir: str, out: str) -> tupl
     raw = listings.read_listings_raw(tables.lines(spark, tables_dir, "listing_lines"), keep_value=True)
     typed = listings.classify_listings(raw)
     status = F.when(F.col("reason").isNull(), F.lit("good")).otherwise(F.lit("quarantine"))
-    (typed.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
-     .withColumn("status", status)
-     .write.mode("overwrite").partitionBy("status").parquet(f"{out}/listings"))
-    stored = spark.read.parquet(f"{out}/listings")
+    kept = (typed.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
+            .withColumn("status", status))
+    kept.write.mode("overwrite").partitionBy("status").parquet(f"{out}/listings")
+    stored = spark.read.schema(kept.schema).parquet(f"{out}/listings")
     good = stored.filter(F.col("status") == "good").select(*listings.BUSINESS_COLUMNS)
     bad = stored.filter(F.col("status") == "quarantine").select("line_id", "reason", "value")
     return good, bad

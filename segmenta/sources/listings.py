@@ -21,10 +21,7 @@ from segmenta.functions.text import (
 
 # JSON keys a listing contributes; every other key is ignored.
 LISTING_KEYS = ["business_id", "name", "city", "state", "postal_code", "stars", "review_count", "categories"]
-_CORRUPT = "_corrupt_record"
-LISTING_SCHEMA = T.StructType(
-    [T.StructField(k, T.StringType()) for k in LISTING_KEYS] + [T.StructField(_CORRUPT, T.StringType())]
-)
+LISTING_SCHEMA = T.StructType([T.StructField(k, T.StringType()) for k in LISTING_KEYS])
 
 BUSINESS_COLUMNS = ["line_id", "zip", "city", "state", "rating", "review_count", "business_id", "name", "categories"]
 
@@ -45,12 +42,17 @@ def read_listings_raw(lines: DataFrame, keep_value: bool = False) -> DataFrame:
     A JSON string gives its decoded content, a number its literal, an absent
     key or JSON null gives null. For a corrupt line all eight fields are null.
     ``keep_value`` also carries the raw line along.
+
+    The reader ignores what follows an object, so the line is read as the only
+    item of an array: other text, or a second object, then makes it corrupt.
     """
-    parsed = F.from_json(F.col("value"), LISTING_SCHEMA,
-                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
+    items = F.from_json(F.concat(F.lit("["), F.col("value"), F.lit("]")), T.ArrayType(LISTING_SCHEMA),
+                        {"allowSingleQuotes": "false"})
+    parsed = F.when(F.col("value").rlike(r"\}\s*$"), items)
     extra = ["value"] if keep_value else []
-    j = lines.select("line_id", *extra, parsed.alias("j"))
-    corrupt = F.col("j").isNull() | F.col(f"j.{_CORRUPT}").isNotNull()
+    j = (lines.select("line_id", *extra, parsed.alias("items"))
+         .select("line_id", *extra, F.when(F.size("items") == 1, F.get("items", 0)).alias("j")))
+    corrupt = F.col("j").isNull()
     return j.select(
         "line_id",
         *[F.when(~corrupt, F.col(f"j.{k}")).alias(k) for k in LISTING_KEYS],

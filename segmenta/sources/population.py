@@ -34,12 +34,13 @@ def read_population_csv(lines: DataFrame) -> DataFrame:
     The zip is the second field without its ``ZCTA5 `` prefix. Headers, notes,
     blank lines, short lines and non-numeric populations give no row.
     """
-    fields = F.from_csv(F.col("value"), "geo string, area string, total string", {"mode": "PERMISSIVE"})
+    fields = F.from_csv(F.col("value"), "geo string, area string, total string",
+                        {"mode": "PERMISSIVE", "nullValue": "\u0001"})
     typed = (lines.select("line_id", fields.alias("c"))
              .select("line_id",
-                     F.regexp_replace(F.col("c.area"), "^ZCTA5 ", "").alias("zip"),
+                     F.regexp_replace(F.coalesce("c.area", F.lit("")), "^ZCTA5 ", "").alias("zip"),
                      parse_int32(F.replace(F.col("c.total"), F.lit(","), F.lit(""))).alias("population")))
-    return keep_where(typed, F.col("population").isNotNull() & F.col("zip").isNotNull(), AREA_COLUMNS)
+    return keep_where(typed, F.col("population").isNotNull(), AREA_COLUMNS)
 
 
 def read_population(lines: DataFrame, layout: str = "tokens") -> DataFrame:

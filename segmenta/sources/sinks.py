@@ -1,9 +1,10 @@
-"""Text and table sinks in the formats the clustering jobs exchange.
+r"""Text and table sinks in the formats the clustering jobs exchange.
 
 Text lines carry no line number, so reading written lines back pairs them
 with their source rows by content: equal lines parse to equal records, and a
-join on the line text (aggregated first, so repeated lines cost nothing)
-restores each row's ``line_id``.
+join on a hash of the line, then its text (aggregated first, so repeated lines
+cost nothing), restores each row's ``line_id``. A line break inside a field is
+written as ``\n`` or ``\r``, and a backslash as two.
 """
 
 from __future__ import annotations
@@ -41,12 +42,20 @@ def point_text_line() -> Column:
     )
 
 
+def one_line(line: str | Column) -> Column:
+    """The record as one line of a text file."""
+    c = F.col(line) if isinstance(line, str) else line
+    for char, written in (("\\", "\\\\"), ("\n", "\\n"), ("\r", "\\r")):
+        c = F.replace(c, F.lit(char), F.lit(written))
+    return c
+
+
 def write_lines(lines: DataFrame, path: str, sort: bool = True) -> None:
     """Write a one-column ``line`` frame as text files, replacing earlier output.
 
     ``sort`` orders each file by the whole line, as the keyed ingest outputs are ordered.
     """
-    out = lines.select(F.col("line").alias("value"))
+    out = lines.select(one_line("line").alias("value"))
     if sort:
         out = out.sortWithinPartitions("value")
     out.write.mode("overwrite").text(path)
@@ -54,9 +63,11 @@ def write_lines(lines: DataFrame, path: str, sort: bool = True) -> None:
 
 def read_back(spark: SparkSession, path: str, originals: DataFrame) -> DataFrame:
     """Written lines paired with the ``(line_id, line)`` rows they came from, as ``(line_id, value)``."""
-    written = spark.read.text(path).groupBy("value").agg(F.count(F.lit(1)).alias("copies"))
-    return (originals.join(written, originals["line"] == written["value"])
-            .select(originals["line_id"], written["value"]))
+    written = (spark.read.text(path).groupBy("value").agg(F.count(F.lit(1)).alias("copies"))
+               .select(F.xxhash64("value").alias("hash"), "value"))
+    lines = originals.select("line_id", "line", F.xxhash64(one_line("line")).alias("hash"))
+    return (lines.join(written, "hash").where(one_line("line") == F.col("value"))
+            .select("line_id", F.col("line").alias("value")))
 
 
 def write_keyed_businesses(businesses: DataFrame, path: str) -> DataFrame:

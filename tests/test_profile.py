@@ -60,8 +60,6 @@ def test_sweep_report_block(spark):
                                      "size long, avg_rating double, avg_reviews double")
     prof = profile.profile(assigned, ["k", "cluster_id"], categories_top=5)
     text = report.sweep_report(clusters, prof).first()["text"]
-    assert text.startswith("Best Cluster for K value: 2\n======================================\n\nCluster 1\n"
-                           "------------------\nCentroid: (1.5, 1.5)\nSize: 3.0\nCentroid: 1.5,1.5\n"
-                           "Cluster Size: 3\nAverage Rating: 1.5\nAverage Number of Reviews: 15.0\n\n"
-                           "Top Business Types:\nShipping: 2\nPost Offices: 1\n\nTop Cities:\nAlton: 2\n")
-    assert "NY: 3\nCluster 2\n" in text
+    assert text.startswith("k=2: run 1, 2 clusters\n\nCentroid: 0\t1.500000\t1.500000\nCluster Size: 3\n"
+                           "Mean rating 1.50, mean reviews 15.0\n\nBusiness Types:\nShipping: 2\n")
+    assert "\nNY: 3\n\nCentroid: 1\t" in text
