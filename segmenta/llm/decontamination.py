@@ -127,7 +127,7 @@ def _search(text: np.ndarray, bounds: np.ndarray, index: Index) -> dict[tuple[in
     which = likely >> 42
     start = ((likely & ((1 << 42) - 1)) << index.shift[which]) - (1 << 40)
     middle = np.maximum(0, start) + np.array([len(index.codes[i]) for i in which], np.int64) // 2
-    document = np.searchsorted(bounds, middle, "right") - 1
+    document = np.minimum(np.searchsorted(bounds, middle, "right"), len(bounds) - 1) - 1
     found: dict[tuple[int, int], int] = {}
     for shift in np.unique(index.shift[which]):
         width, group = 2 << int(shift), np.flatnonzero(index.shift[which] == shift)

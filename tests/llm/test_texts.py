@@ -80,6 +80,9 @@ def test_benchmark_texts_with_edits(spark):
         found = {r.doc_id: [tuple(x) for x in r.leaks] for r in got}
         assert found[1] == [(7, 0)] and found[2] == [(7, 5)] and len(got) == len(rows)
         assert not any(v for k, v in found.items() if k not in (1, 2))
+    # half an item, cut off by the end of the last text, is no match
+    index = decontamination.build_index([(7, item)])
+    assert [decontamination.matches(["x" * n + item[: len(item) * k // 8]], index) for n in (0, 50) for k in range(1, 8)] == [[[]]] * 14
     assert decontamination.find_leaks(documents(spark, rows), benchmark.limit(0)).where("size(leaks) > 0").count() == 0
 
 
