@@ -22,8 +22,10 @@ from pyspark.sql import functions as F
 from segmenta.session import new_output_dir
 from segmenta.streaming.source import run_until_drained
 
-PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: State on disk.
+DISK_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
 
 
 def squeezed(text: Column) -> Column:
@@ -37,12 +39,14 @@ def sha256(text: Column) -> Column:
 
 @contextmanager
 def _disk_state(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(PROVIDER, None)
-    spark.conf.set(PROVIDER, ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in DISK_STATE}
+    for key, value in DISK_STATE.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(PROVIDER, before) if before else spark.conf.unset(PROVIDER)
+        for key, value in before.items():
+            spark.conf.set(key, value) if value else spark.conf.unset(key)
 
 
 def _better() -> Column:
@@ -82,11 +86,12 @@ def exact_groups(spark: SparkSession, source: str, state_dir: str | None = None,
     hits = rows.join(state.where("group_size > 1").select("digest"), "digest")
     # the texts of a digest are all equal when the least and the greatest are
     unequal = hits.groupBy("digest").agg(F.min("bytes").alias("a"), F.max("bytes").alias("z")).where("a <> z").select("digest").checkpoint()
-    found = (rows.select("digest", "better.doc_id", sha256(F.col("bytes")).alias("text_sha256")).join(state, "digest")
-             .join(unequal, "digest", "left_anti"))
-    mixed = rows.join(unequal, "digest")
-    apart = mixed.groupBy("bytes").agg(F.min("better").alias("keep"), F.count("*").alias("group_size"))
-    found_apart = mixed.join(apart, "bytes").select("better.doc_id", F.col("keep.doc_id").alias("keep_id"), "group_size",
-                                                    sha256(F.col("bytes")).alias("text_sha256"))
-    return (found.select("doc_id", "keep_id", "group_size", "text_sha256").unionByName(found_apart)
-            .select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"))
+    found = (rows.select("better.doc_id", sha256(F.col("bytes")).alias("text_sha256"), "digest").join(state, "digest"))
+    if not unequal.isEmpty():
+        found = found.join(unequal, "digest", "left_anti")
+        mixed = rows.join(unequal, "digest")
+        apart = mixed.groupBy("bytes").agg(F.min("better").alias("keep"), F.count("*").alias("group_size"))
+        found = found.select("doc_id", "keep_id", "group_size", "text_sha256").unionByName(
+            mixed.join(apart, "bytes").select("better.doc_id", F.col("keep.doc_id").alias("keep_id"), "group_size",
+                                              sha256(F.col("bytes")).alias("text_sha256")))
+    return found.select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
