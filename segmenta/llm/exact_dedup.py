@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 from segmenta.session import new_output_dir
 from segmenta.streaming.source import run_until_drained
 
-#: State on disk.
+#: State on disk, without megabytes set aside in advance for every small partition of it.
 DISK_STATE = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
 
