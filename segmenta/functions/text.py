@@ -108,3 +108,8 @@ def format_rating(col: Column | str) -> Column:
     plain = c.cast("string")
     long = F.regexp_replace(c.cast("decimal(38,12)").cast("string"), r"(\.\d+?)0+$", "$1")
     return F.when(plain.contains("E"), F.coalesce(long, plain)).otherwise(plain)
+
+
+def distinct_lowered(items: Column | str) -> Column:
+    """The different items of a list in lower case."""
+    return F.array_distinct(F.transform(items, lambda item: F.lower(item)))

@@ -48,15 +48,12 @@ def runs_literal(runs: Sequence[Run], features: Sequence[str] = FEATURES) -> tup
     ``c<j>`` holds feature j of every centre, indexed by cluster id; a
     dropped id is null. The whole array is a single folded literal, so the
     generated code depends only on the width and is reused across iterations.
+    Runs without centres are left out: they assign nothing.
     """
-    if not runs:
-        raise ValueError("at least one run is needed")
-    width = 0
     for r in runs:
         check_metric(r.metric)
-        if not r.centres:
-            raise ValueError(f"run {r.run_id} has no centres")
-        width = max(width, max(r.centres) + 1)
+    runs = [r for r in runs if r.centres]
+    width = max((max(r.centres) + 1 for r in runs), default=1)
     items = []
     for r in runs:
         item = {"run_id": r.run_id, "metric": r.metric}

@@ -152,7 +152,7 @@ def _advance(fit: RunFit, states: dict[int, ClusterState], stop: str, max_iter:
             fit.converged = abs(now - before) <= rel_tol * now
     elif stop != STOP_FIXED:
         raise ValueError(f"unknown stop rule {stop!r}")
-    fit.finished = fit.converged or fit.iterations >= max_iter
+    fit.finished = fit.converged or fit.iterations >= max_iter or not fit.centres
 
 
 def fit_runs_together(points: DataFrame, runs: Sequence[Run], stop: str = STOP_SSE, max_iter: int = 100,
@@ -163,7 +163,8 @@ def fit_runs_together(points: DataFrame, runs: Sequence[Run], stop: str = STOP_S
                       persist: bool = True, runs_per_scan: int = RUNS_PER_SCAN) -> list[RunFit]:
     """Fit every run from its own centres and metric; unfinished runs share each iteration's scan.
 
-    Centres without points are dropped and the others keep their ids. Each
+    Centres without points are dropped and the others keep their ids; a run
+    without any centre ends with no clusters and no error. Each
     run stops by ``stop`` (see the module constants) or at ``max_iter``;
     ``on_finish`` is called as each run finishes, e.g. to record it durably,
     and ``on_pass`` with the pass number after every iteration. The features
@@ -177,8 +178,9 @@ def fit_runs_together(points: DataFrame, runs: Sequence[Run], stop: str = STOP_S
         raise ValueError("runs_per_scan must be at least 1")
     fits = [RunFit(run=r, centres=dict(r.centres)) for r in runs]
     for f in fits:
-        if not f.centres:
-            raise ValueError(f"run {f.run_id} has no centres")
+        f.finished = not f.centres
+        if f.finished and on_finish is not None:
+            on_finish(f)
     if points.is_cached:
         persist = False
     features_df = prepare_features(points, features, extra_means)
@@ -212,16 +214,3 @@ def fit_summary_frame(spark: SparkSession, fits: Sequence[RunFit]) -> DataFrame:
     rows = [(f.run_id, f.run.k, f.run.metric, f.sse, f.iterations, f.converged, f.effective_k) for f in fits]
     return spark.createDataFrame(
         rows, "run_id int, k int, metric string, sse double, iterations int, converged boolean, effective_k int")
-
-
-def fit_clusters_frame(spark: SparkSession, fits: Sequence[RunFit], extra_means: Sequence[str] = ()) -> DataFrame:
-    """Final clusters per run: centre, size and means of the last iteration's points."""
-    rows = []
-    for f in fits:
-        for cid, c in sorted(f.clusters.items()):
-            rows.append((f.run_id, cid, c.centre[0], c.centre[1], c.size, c.mean[0], c.mean[1],
-                         *[None if c.extras.get(e) is None else float(c.extras[e]) for e in extra_means]))
-    extra_schema = "".join(f", avg_{e} double" for e in extra_means)
-    return spark.createDataFrame(
-        rows, "run_id int, cluster_id int, rating double, popularity double, size long, "
-              "mean_rating double, mean_popularity double" + extra_schema)

@@ -69,13 +69,13 @@ def prepare_points(businesses: DataFrame, areas: DataFrame) -> DataFrame:
 
 
 def dedupe_businesses(businesses: DataFrame) -> DataFrame:
-    """One record per business_id: the largest review_count, ties to the latest line.
+    """One record per business_id, with all its columns: the largest review_count, ties to the latest line.
 
     ``max_by`` aggregates partially on the map side, so a business_id shared
     by a large share of the rows (the empty id, say) does not pile up in one task.
     """
-    record = F.struct(*[F.col(c) for c in BUSINESS_COLUMNS])
+    record = F.struct(*businesses.columns)
     order = F.struct(F.col("review_count"), F.col("line_id"))
     return (businesses.groupBy("business_id")
             .agg(F.max_by(record, order).alias("r"))
-            .select(*[F.col(f"r.{c}").alias(c) for c in BUSINESS_COLUMNS]))
+            .select("r.*"))

@@ -8,11 +8,13 @@ top-n filter Spark applies the limit per partition before the shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from segmenta.functions.text import distinct_lowered
+
 CATEGORY = "category"
 CITY = "city"
 STATE = "state"
@@ -81,6 +83,19 @@ def top_states(assigned: DataFrame, keys: Sequence[str], n: int = 5) -> DataFram
     return rank_values(state_counts(assigned, keys), keys, n)
 
 
+def category_lift(assigned: DataFrame, sizes: Mapping[int, int]) -> DataFrame:
+    """Per cluster and category, in lower case: its points, their share in the cluster and overall, and the ratio.
+
+    ``sizes`` gives every cluster's number of points. A point counts once for a category it lists twice.
+    """
+    counts = (assigned.select("cluster_id", F.explode(distinct_lowered("categories")).alias("category"))
+              .groupBy("cluster_id", "category").agg(F.count(F.lit(1)).alias("n")))
+    size = F.create_map(*[F.lit(x) for pair in sizes.items() for x in pair])[F.col("cluster_id")]
+    overall = F.sum("n").over(Window.partitionBy("category")) / F.lit(sum(sizes.values()))
+    return (counts.select("cluster_id", "category", "n", (F.col("n") / size).alias("share"), overall.alias("overall_share"))
+            .withColumn("lift", F.col("share") / F.col("overall_share")))
+
+
 def profile(assigned: DataFrame, keys: Sequence[str], categories_top: int | None = None,
             cities_top: int = 5, states_top: int = 5) -> DataFrame:
     """``(keys, dimension, value, n, rank)`` for categories, cities and states in one table.

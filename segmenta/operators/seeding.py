@@ -9,7 +9,7 @@ chosen centres reach the driver.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -124,6 +124,37 @@ def _draw_seeds(points: DataFrame, draws: list[tuple[int, int, str]], max_k: int
     return {r: [c for _, c in sorted(v)] for r, v in chosen.items()}
 
 
+def seed_centres_each(points: DataFrame, ks: Mapping[int, int], fraction: float = 0.1,
+                      id_col: str = "business_id") -> dict[int, dict[int, tuple[float, ...]]]:
+    """``seed_centres`` for many seeds in one scan: ``ks`` gives each seed's k."""
+    seeds = F.explode(F.array(*[F.lit(s) for s in ks])).alias("seed")
+    hashed = (points.select(*FEATURES, id_col, seeds)
+              .select("seed", *FEATURES, F.md5(F.concat_ws(":", F.col("seed").cast("string"), F.col(id_col))).alias("h")))
+    order = Window.partitionBy("seed").orderBy("key", *FEATURES)
+    chosen: dict[int, dict[int, tuple[float, ...]]] = {}
+    for candidates in (hashed.where(unit_fraction("h") < F.lit(fraction)), hashed):
+        top = (candidates.groupBy("seed", *FEATURES).agg(F.min("h").alias("key"))
+               .withColumn("place", F.row_number().over(order)).where(F.col("place") <= max(ks.values())))
+        chosen = {s: {} for s in ks}
+        for row in top.orderBy("seed", "place").collect():
+            if row["place"] <= ks[row["seed"]]:
+                chosen[row["seed"]][row["place"] - 1] = tuple(float(row[f]) for f in FEATURES)
+        if all(len(chosen[s]) == k for s, k in ks.items()):
+            return chosen
+    raise ValueError(f"too few distinct points to choose {max(ks.values())} centres")
+
+
+def seeded_runs(points: DataFrame, first_id: int = 0, n: int = 50, k_range: tuple[int, int] = (3, 6)) -> list[Run]:
+    """n configurations whose k, metric and centres follow from their number, 0 to n - 1, and the points alone."""
+    def draw(i: int, what: str) -> int:
+        return int(hashlib.md5(f"{i}:{what}".encode()).hexdigest()[:8], 16)
+
+    low, high = k_range
+    ks = {i: low + draw(i, "k") % (high - low + 1) for i in range(n)}
+    centres = seed_centres_each(points, ks)
+    return [Run(first_id + i, k, METRICS[draw(i, "metric") % len(METRICS)], centres[i]) for i, k in ks.items()]
+
+
 def union_runs(base: DataFrame, *more: DataFrame) -> DataFrame:
     """All rows of ``base`` unchanged, then each further run table renumbered after the largest run_id.
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from segmenta.operators import seeding
 from segmenta.plans import tables
@@ -69,8 +68,3 @@ def union_runs(spark: SparkSession, tables_dir: str, n: int = 50, seed: int = 1)
 def validate_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per configuration: seed counts and metric check before fitting."""
     return seeding.validate_runs(tables.run_specs(spark, tables_dir))
-
-
-def features_only(points: DataFrame) -> DataFrame:
-    """The clustering features of points, keyed by line."""
-    return points.select("line_id", F.col("rating"), F.col("popularity"))

@@ -35,7 +35,7 @@ def project_businesses(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarantine_listings(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Listing lines that cannot become businesses, with their reason, written apart from the good ones."""
     out = _out(spark, output_dir, "listings")
-    return _classified_listings(spark, tables_dir, out)[1]
+    return _classified_listings(tables.lines(spark, tables_dir, "listing_lines"), out)[1]
 
 
 def split_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,24 +73,38 @@ def unmatched_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.unmatched_by_state(tables.businesses(spark, tables_dir), tables.census_areas(spark, tables_dir))
 
 
-def _classified_listings(spark: SparkSession, tables_dir: str, out: str) -> tuple[DataFrame, DataFrame]:
+def _classified_listings(lines: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
     """Parse the listings once and write every line, partitioned into good rows and quarantined ones.
 
     Returns ``(businesses, quarantine)`` read back from the written table, so
     later steps never parse the JSON a second time.
     """
-    raw = listings.read_listings_raw(tables.lines(spark, tables_dir, "listing_lines"), keep_value=True)
+    raw = listings.read_listings_raw(lines, keep_value=True)
     typed = listings.classify_listings(raw)
     status = F.when(F.col("reason").isNull(), F.lit("good")).otherwise(F.lit("quarantine"))
     kept = (typed.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
             .withColumn("status", status))
     kept.write.mode("overwrite").partitionBy("status").parquet(f"{out}/listings")
-    stored = spark.read.schema(kept.schema).parquet(f"{out}/listings")
+    stored = lines.sparkSession.read.schema(kept.schema).parquet(f"{out}/listings")
     good = stored.filter(F.col("status") == "good").select(*listings.BUSINESS_COLUMNS)
     bad = stored.filter(F.col("status") == "quarantine").select("line_id", "reason", "value")
     return good, bad
 
 
+def good_listings(lines: DataFrame, out: str) -> DataFrame:
+    """Typed businesses of listing lines; the bad lines are written apart and counted by reason."""
+    good, bad = _classified_listings(lines, out)
+    bad.groupBy("reason").agg(F.count(F.lit(1)).alias("n")) \
+        .write.mode("overwrite").parquet(f"{out}/quarantine_counts")
+    return good
+
+
+def _written_points(listing_lines: DataFrame, areas: DataFrame, out: str) -> DataFrame:
+    points = ops.prepare_points(good_listings(listing_lines, out), areas).select(*POINT_COLUMNS)
+    points.write.mode("overwrite").parquet(f"{out}/points")
+    return points.sparkSession.read.schema(points.schema).parquet(f"{out}/points")
+
+
 def prepare_points(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Listings and census lines to typed points joined to their area population.
 
@@ -99,12 +113,18 @@ def prepare_points(spark: SparkSession, tables_dir: str, output_dir: str | None
     written as a Parquet table and returned read back from it.
     """
     out = _out(spark, output_dir, "prepared")
-    good, bad = _classified_listings(spark, tables_dir, out)
-    bad.groupBy("reason").agg(F.count(F.lit(1)).alias("n")) \
-        .write.mode("overwrite").parquet(f"{out}/quarantine_counts")
-    points = ops.prepare_points(good, tables.census_areas(spark, tables_dir)).select(*POINT_COLUMNS)
-    points.write.mode("overwrite").parquet(f"{out}/points")
-    return spark.read.parquet(f"{out}/points")
+    return _written_points(tables.lines(spark, tables_dir, "listing_lines"), tables.census_areas(spark, tables_dir), out)
+
+
+def prepare_points_from_folders(spark: SparkSession, listings_dir: str, census_dir: str,
+                                output_dir: str | None = None) -> DataFrame:
+    """As ``prepare_points``, from folders of text files: listing JSON lines and census CSV lines.
+
+    Text lines have no number of their own, so the points come without ``line_id``.
+    """
+    out = _out(spark, output_dir, "prepared")
+    areas = population.read_population_tokens(listings.read_text_lines(spark, census_dir))
+    return _written_points(listings.read_text_lines(spark, listings_dir), areas, out).drop("line_id")
 
 
 def ingest_listings(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -113,9 +133,7 @@ def ingest_listings(spark: SparkSession, tables_dir: str, output_dir: str | None
     Returns ``(line_id, line)`` for the written lines.
     """
     out = _out(spark, output_dir, "keyed-businesses")
-    good, bad = _classified_listings(spark, tables_dir, out)
-    bad.groupBy("reason").agg(F.count(F.lit(1)).alias("n")) \
-        .write.mode("overwrite").parquet(f"{out}/rejected_counts")
+    good = good_listings(tables.lines(spark, tables_dir, "listing_lines"), out)
     good.select("line_id", sinks.business_keyed_line().alias("line")) \
         .write.mode("overwrite").parquet(f"{out}/lines")
     written = spark.read.parquet(f"{out}/lines")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from segmenta.functions.distance import EUCLIDEAN
 from segmenta.operators import lloyd, profile, report, seeding
 from segmenta.operators.assign import assign_nearest
+from segmenta.operators.silhouette import silhouettes
 from segmenta.plans import tables
 from segmenta.session import new_output_dir
 from segmenta.sources.points import rejected_counts
@@ -52,11 +53,11 @@ def kmeans_single_fit(spark: SparkSession, tables_dir: str, k: int = 4, max_iter
     """
     out = output_dir.rstrip("/") if output_dir else new_output_dir(spark, "single-fit")
     rejects = Observation()
-    with tables.parsed_points(spark, tables_dir, rejects=rejects) as pts:
+    with tables.parsed_points(spark, tables_dir, tables.SEED_COLUMNS, rejects) as pts:
         rejected_counts(spark, rejects).write.mode("overwrite").parquet(f"{out}/malformed")
         fit = fit_single(pts, k, max_iter, tol)
-        clusters = clusters_frame(spark, fit)
-        _write_report(clusters, last_assignment(pts, fit), f"{out}/report")
+    clusters = clusters_frame(spark, fit)
+    write_report(clusters, last_assignment(tables.points(spark, tables_dir, tables.PROFILE_COLUMNS), fit), f"{out}/report")
     clusters.write.mode("overwrite").parquet(f"{out}/clusters")
     return spark.read.parquet(f"{out}/clusters")
 
@@ -78,13 +79,43 @@ def kmeans_five_steps(spark: SparkSession, tables_dir: str, k: int = 4, steps: i
     return clusters_frame(spark, fit)
 
 
+def fit_ks(points: DataFrame, ks: Sequence[int], max_iter: int = 20, tol: float = 0.01,
+           seed: int = 1) -> list[lloyd.RunFit]:
+    """The single fit once per k, with k as run_id; all share each scan."""
+    seeds = seeding.seed_centres(points, max(ks), seed)
+    runs = [Run(k, k, EUCLIDEAN, {i: seeds[i] for i in range(k)}) for k in ks]
+    return lloyd.fit_runs_together(points, runs, stop=lloyd.STOP_MOVEMENT, max_iter=max_iter, tol=tol)
+
+
+def score_each_k(spark: SparkSession, tables_dir: str, ks: Sequence[int] = (2, 3, 4, 5, 6)) -> DataFrame:
+    """How well the clustering of each k separates the points, and which k does it best.
+
+    Silhouettes are compared at nine significant digits; the smallest k wins a tie.
+    """
+    with tables.parsed_points(spark, tables_dir, tables.SEED_COLUMNS) as pts:
+        fits = fit_ks(pts, ks)
+        scores = silhouettes(pts, fits)
+    known = [(-float(f"{score:.9g}"), k) for k, score in scores.items() if score is not None]
+    best = min(known)[1] if known else None
+    return spark.createDataFrame(
+        [(f.run_id, f.effective_k, f.sse_to_centres(), scores[f.run_id], f.run_id == best) for f in fits],
+        "k int, effective_k int, sse double, silhouette double, best boolean")
+
+
+def cluster_category_lift(spark: SparkSession, tables_dir: str, k: int = 4, max_iter: int = 20,
+                          tol: float = 0.01) -> DataFrame:
+    """Which categories set each cluster apart: their share in the cluster against their share overall."""
+    with tables.parsed_points(spark, tables_dir, tables.SEED_COLUMNS) as pts:
+        fit = fit_single(pts, k, max_iter, tol)
+    assigned = last_assignment(tables.points(spark, tables_dir, ["rating", "popularity", "categories"]), fit)
+    return profile.category_lift(assigned, {i: c.size for i, c in fit.clusters.items()})
+
+
 def fit_each_k(spark: SparkSession, tables_dir: str, ks: Sequence[int] = (2, 3, 4, 5, 6),
                max_iter: int = 20, tol: float = 0.01, seed: int = 1) -> DataFrame:
     """The single fit once per k, all k fitted together over one scan per iteration."""
     with tables.parsed_points(spark, tables_dir, tables.SEED_COLUMNS) as pts:
-        seeds = seeding.seed_centres(pts, max(ks), seed)
-        runs = [Run(k, k, EUCLIDEAN, {i: seeds[i] for i in range(k)}) for k in ks]
-        fits = lloyd.fit_runs_together(pts, runs, stop=lloyd.STOP_MOVEMENT, max_iter=max_iter, tol=tol)
+        fits = fit_ks(pts, ks, max_iter, tol, seed)
     rows = [(f.run_id, cid, c.centre[0], c.centre[1], c.size) for f in fits for cid, c in sorted(f.clusters.items())]
     return spark.createDataFrame(rows, "k int, cluster_id int, rating double, popularity double, size long")
 
@@ -93,7 +124,8 @@ def _profile(assigned: DataFrame) -> DataFrame:
     return profile.profile(assigned, ["cluster_id"], categories_top=None, cities_top=5, states_top=5)
 
 
-def _write_report(clusters: DataFrame, assigned: DataFrame, path: str) -> None:
+def write_report(clusters: DataFrame, assigned: DataFrame, path: str) -> None:
+    """Write a text block per cluster: centre, size, all categories, top five cities and states."""
     report.cluster_report(clusters, _profile(assigned)).write.mode("overwrite").parquet(path)
 
 
@@ -101,9 +133,9 @@ def cluster_profile(spark: SparkSession, tables_dir: str, k: int = 4, max_iter:
                     output_dir: str | None = None) -> DataFrame:
     """All categories and the top five cities and states of each single-fit cluster, written as a table."""
     out = output_dir.rstrip("/") if output_dir else new_output_dir(spark, "single-fit-profile")
-    with tables.parsed_points(spark, tables_dir) as pts:
+    with tables.parsed_points(spark, tables_dir, tables.SEED_COLUMNS) as pts:
         fit = fit_single(pts, k, max_iter)
-        _profile(last_assignment(pts, fit)).write.mode("overwrite").parquet(f"{out}/profile")
+    _profile(last_assignment(tables.points(spark, tables_dir, tables.PROFILE_COLUMNS), fit)).write.mode("overwrite").parquet(f"{out}/profile")
     return spark.read.parquet(f"{out}/profile")
 
 
@@ -111,9 +143,10 @@ def cluster_report_text(spark: SparkSession, tables_dir: str, k: int = 4, max_it
                         output_dir: str | None = None) -> DataFrame:
     """The text report block of each single-fit cluster; earlier report output is replaced."""
     out = output_dir.rstrip("/") if output_dir else new_output_dir(spark, "single-fit-report")
-    with tables.parsed_points(spark, tables_dir) as pts:
+    with tables.parsed_points(spark, tables_dir, tables.SEED_COLUMNS) as pts:
         fit = fit_single(pts, k, max_iter)
-        _write_report(clusters_frame(spark, fit), last_assignment(pts, fit), f"{out}/report")
+    write_report(clusters_frame(spark, fit), last_assignment(tables.points(spark, tables_dir, tables.PROFILE_COLUMNS), fit),
+                 f"{out}/report")
     report_df = spark.read.parquet(f"{out}/report")
     report_df.select(F.col("text").alias("value")).coalesce(1).write.mode("overwrite").text(f"{out}/report_text")
     return report_df

@@ -9,18 +9,22 @@ ties to the lowest run_id. Profiles of the winners take one more scan.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import hashlib
+from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmenta.functions.distance import EUCLIDEAN, check_metric
 from segmenta.operators import lloyd, profile, report
 from segmenta.operators.assign import assign_nearest, assign_runs, seed_distances as seed_distance_rows
+from segmenta.operators.seeding import seeded_runs
 from segmenta.plans import tables
-from segmenta.session import new_output_dir
+from segmenta.session import lasting_dir, new_output_dir
 from segmenta.sources.points import read_points
-from segmenta.sources.runs import Run
+from segmenta.sources.runs import Run, run_groups, runs_frame
 
 RUN_KEYS = ["run_id", "cluster_id"]
 WINNER_KEYS = ["k", "cluster_id"]
@@ -45,8 +49,12 @@ def assign_nearest_seed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _assigned(spark: SparkSession, tables_dir: str, keep: Sequence[str]) -> DataFrame:
-    runs = tables.runs(spark, tables_dir)
-    return assign_runs(tables.points(spark, tables_dir, ["line_id", "rating", "popularity", *keep]), runs, keep=keep)
+    return _assigned_to_all(tables.points(spark, tables_dir, ["line_id", "rating", "popularity", *keep]),
+                            tables.runs(spark, tables_dir), keep)
+
+
+def _assigned_to_all(points: DataFrame, groups: Iterable[Sequence[Run]], keep: Sequence[str]) -> DataFrame:
+    return reduce(DataFrame.unionByName, [assign_runs(points, runs, keep=keep) for runs in list(groups) or [[]]])
 
 
 def assign_runs_to_seeds(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,7 +102,7 @@ def category_counts_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Category items exactly as split, per cluster of the seed assignment."""
     pts = read_points(tables.lines(spark, tables_dir, "point_lines"), raw_categories=True,
                       columns=["line_id", "rating", "popularity"])
-    assigned = assign_runs(pts, tables.runs(spark, tables_dir), keep=["raw_categories"])
+    assigned = _assigned_to_all(pts, tables.runs(spark, tables_dir), ["raw_categories"])
     return profile.category_counts(assigned, RUN_KEYS, column="raw_categories")
 
 
@@ -139,29 +147,46 @@ def fit_all(points: DataFrame, runs: Sequence[Run], max_iter: int = MAX_ITER, re
                                    extra_means=["review_count"], on_finish=on_finish, on_pass=on_pass)
 
 
+def fit_groups(points: DataFrame, groups: Iterable[Sequence[Run]]) -> Iterator[lloyd.RunFit]:
+    """The fits of all configurations, one group after another."""
+    for runs in groups:
+        yield from fit_all(points, runs)
+
+
 def sse_key(sse: float | None) -> float:
     """The error rounded to nine significant digits, so equal clusterings tie."""
     return float("inf") if sse is None else float(f"{sse:.{SSE_DIGITS}g}")
 
 
-def winners(fits: Sequence[lloyd.RunFit]) -> dict[int, lloyd.RunFit]:
+def winners(fits: Iterable[lloyd.RunFit]) -> dict[int, lloyd.RunFit]:
     """Per requested k, the fit with the smallest error; ties to the lowest run_id."""
     best: dict[int, lloyd.RunFit] = {}
-    for f in sorted(fits, key=lambda f: (f.run.k, sse_key(f.sse), f.run_id)):
-        best.setdefault(f.run.k, f)
+    for f in fits:
+        other = best.get(f.run.k)
+        if other is None or (sse_key(f.sse), f.run_id) < (sse_key(other.sse), other.run_id):
+            best[f.run.k] = f
     return dict(sorted(best.items()))
 
 
-def fit_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per configuration: k, metric, final error, iterations, converged and effective_k."""
-    fits = fit_all(tables.points(spark, tables_dir, tables.FIT_COLUMNS), tables.runs(spark, tables_dir))
-    return lloyd.fit_summary_frame(spark, fits)
+def _best(spark: SparkSession, tables_dir: str) -> dict[int, lloyd.RunFit]:
+    """The winners among the stored configurations; only what the fit reads is kept for its length."""
+    with tables.parsed_points(spark, tables_dir, tables.FIT_COLUMNS) as pts:
+        return winners(fit_groups(pts, tables.runs(spark, tables_dir)))
+
+
+def fit_runs(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Per configuration: k, metric, final error, iterations, converged and effective_k, written as a table."""
+    out = output_dir.rstrip("/") if output_dir else new_output_dir(spark, "fits")
+    lloyd.fit_summary_frame(spark, []).write.mode("overwrite").parquet(f"{out}/fits")
+    with tables.parsed_points(spark, tables_dir, tables.FIT_COLUMNS) as pts:
+        for runs in tables.runs(spark, tables_dir):
+            lloyd.fit_summary_frame(spark, fit_all(pts, runs)).write.mode("append").parquet(f"{out}/fits")
+    return spark.read.parquet(f"{out}/fits")
 
 
 def best_run_per_k(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per requested k, the fitted configuration with the lowest error."""
-    fits = fit_all(tables.points(spark, tables_dir, tables.FIT_COLUMNS), tables.runs(spark, tables_dir))
-    rows = [(k, f.run_id, f.run.metric, f.sse, f.effective_k) for k, f in winners(fits).items()]
+    rows = [(k, f.run_id, f.run.metric, f.sse, f.effective_k) for k, f in _best(spark, tables_dir).items()]
     return spark.createDataFrame(rows, "k int, run_id int, metric string, sse double, effective_k int")
 
 
@@ -182,8 +207,8 @@ def winner_assignment(points: DataFrame, best: dict[int, lloyd.RunFit], final: b
     return assign_runs(points, runs).withColumnRenamed("run_id", "k")
 
 
-def _winner_profile(points: DataFrame, best: dict[int, lloyd.RunFit]) -> DataFrame:
-    assigned = winner_assignment(points, best)
+def _winner_profile(spark: SparkSession, tables_dir: str, best: dict[int, lloyd.RunFit]) -> DataFrame:
+    assigned = winner_assignment(tables.points(spark, tables_dir, tables.PROFILE_COLUMNS), best)
     return profile.profile(assigned, WINNER_KEYS, categories_top=5, cities_top=5, states_top=5)
 
 
@@ -194,12 +219,10 @@ def kmeans_sweep(spark: SparkSession, tables_dir: str, output_dir: str | None =
     text report to ``output_dir``.
     """
     out = output_dir.rstrip("/") if output_dir else new_output_dir(spark, "sweep")
-    with tables.parsed_points(spark, tables_dir) as pts:
-        best = winners(fit_all(pts, tables.runs(spark, tables_dir)))
-        clusters = spark.createDataFrame(winner_rows(best), WINNER_SCHEMA)
-        clusters.write.mode("overwrite").parquet(f"{out}/clusters")
-        clusters = spark.read.parquet(f"{out}/clusters")
-        _winner_profile(pts, best).write.mode("overwrite").parquet(f"{out}/profile")
+    best = _best(spark, tables_dir)
+    spark.createDataFrame(winner_rows(best), WINNER_SCHEMA).write.mode("overwrite").parquet(f"{out}/clusters")
+    clusters = spark.read.parquet(f"{out}/clusters")
+    _winner_profile(spark, tables_dir, best).write.mode("overwrite").parquet(f"{out}/profile")
     report.sweep_report(clusters, spark.read.parquet(f"{out}/profile")) \
         .write.mode("overwrite").parquet(f"{out}/report")
     return clusters
@@ -208,19 +231,16 @@ def kmeans_sweep(spark: SparkSession, tables_dir: str, output_dir: str | None =
 def sweep_profile(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Top five categories, cities and states of each k's winning clusters, written as a table."""
     out = output_dir.rstrip("/") if output_dir else new_output_dir(spark, "sweep-profile")
-    with tables.parsed_points(spark, tables_dir) as pts:
-        best = winners(fit_all(pts, tables.runs(spark, tables_dir)))
-        _winner_profile(pts, best).write.mode("overwrite").parquet(f"{out}/profile")
+    _winner_profile(spark, tables_dir, _best(spark, tables_dir)).write.mode("overwrite").parquet(f"{out}/profile")
     return spark.read.parquet(f"{out}/profile")
 
 
 def sweep_report_text(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """One plain-text report block per requested k for its winning run."""
     out = output_dir.rstrip("/") if output_dir else new_output_dir(spark, "sweep-report")
-    with tables.parsed_points(spark, tables_dir) as pts:
-        best = winners(fit_all(pts, tables.runs(spark, tables_dir)))
-        clusters = spark.createDataFrame(winner_rows(best), WINNER_SCHEMA)
-        report.sweep_report(clusters, _winner_profile(pts, best)).write.mode("overwrite").parquet(f"{out}/report")
+    best = _best(spark, tables_dir)
+    clusters = spark.createDataFrame(winner_rows(best), WINNER_SCHEMA)
+    report.sweep_report(clusters, _winner_profile(spark, tables_dir, best)).write.mode("overwrite").parquet(f"{out}/report")
     return spark.read.parquet(f"{out}/report")
 
 
@@ -232,27 +252,57 @@ def label_points_best(spark: SparkSession, tables_dir: str, output_dir: str | No
     """
     out = output_dir.rstrip("/") if output_dir else new_output_dir(spark, "labels")
     with tables.parsed_points(spark, tables_dir, tables.FIT_COLUMNS) as pts:
-        best = winners(fit_all(pts, tables.runs(spark, tables_dir)))
+        best = winners(fit_groups(pts, tables.runs(spark, tables_dir)))
         winner_assignment(pts.select("line_id", "rating", "popularity"), best, final=True) \
             .select("line_id", "k", "cluster_id").write.mode("overwrite").parquet(f"{out}/labels")
     return spark.read.parquet(f"{out}/labels")
 
 
+def sweep_generated_runs(spark: SparkSession, tables_dir: str, n: int = 50, output_dir: str | None = None) -> DataFrame:
+    """Fit the stored configurations together with n generated ones; per k, the winning run's clusters.
+
+    Writes the merged configurations, and the winners' top five categories,
+    cities and states, to ``output_dir``.
+    """
+    out = output_dir.rstrip("/") if output_dir else new_output_dir(spark, "generated-sweep")
+    stored = tables.run_specs(spark, tables_dir)
+    last = stored.agg(F.max("run_id")).first()[0]
+    with tables.parsed_points(spark, tables_dir, [*tables.FIT_COLUMNS, "business_id"]) as pts:
+        generated = seeded_runs(pts, first_id=0 if last is None else last + 1, n=n)
+        stored.unionByName(runs_frame(spark, generated)).write.mode("overwrite").parquet(f"{out}/runs")
+        best = winners(fit_groups(pts, run_groups(spark.read.parquet(f"{out}/runs"))))
+    _winner_profile(spark, tables_dir, best).write.mode("overwrite").parquet(f"{out}/profile")
+    runs = spark.createDataFrame([(k, f.run.metric, f.sse) for k, f in best.items()], "k int, metric string, sse double")
+    return spark.createDataFrame(winner_rows(best), WINNER_SCHEMA).join(F.broadcast(runs), "k").select(
+        "k", "run_id", "metric", "sse", "cluster_id", "rating", "popularity", "size", "avg_rating", "avg_reviews")
+
+
 # A sweep that survives being stopped.
 
 _CLUSTER_RECORD = ("array<struct<cluster_id:int, rating:double, popularity:double, size:bigint, "
                    "mean_rating:double, mean_popularity:double, avg_reviews:double, spread:double>>")
 _CENTRE_RECORD = "array<struct<cluster_id:int, rating:double, popularity:double>>"
-FINISHED_SCHEMA = (f"run_id int, k int, metric string, iterations int, converged boolean, "
+FINISHED_SCHEMA = (f"inputs string, run_id int, k int, metric string, iterations int, converged boolean, "
                    f"sse_history array<double>, clusters {_CLUSTER_RECORD}, assignment_centres {_CENTRE_RECORD}")
 
 
-def _record(fit: lloyd.RunFit) -> tuple:
+def _points_digest(points: DataFrame) -> str:
+    """A text that changes with the points a fit reads, whatever their order."""
+    digest = F.xxhash64("rating", "popularity", "review_count").cast("decimal(38,0)")
+    return str(tuple(points.agg(F.count(F.lit(1)), F.sum(digest)).first()))
+
+
+def _inputs(points_digest: str, run: Run) -> str:
+    """What a finished fit depends on."""
+    return hashlib.md5(f"{points_digest} {run.k} {run.metric} {sorted(run.centres.items())}".encode()).hexdigest()
+
+
+def _record(fit: lloyd.RunFit, inputs: str) -> tuple:
     clusters = [(cid, c.centre[0], c.centre[1], c.size, c.mean[0], c.mean[1],
                  None if c.extras.get("review_count") is None else float(c.extras["review_count"]), c.spread)
                 for cid, c in sorted(fit.clusters.items())]
     centres = [(cid, c[0], c[1]) for cid, c in sorted(fit.assignment_centres.items())]
-    return (fit.run_id, fit.run.k, fit.run.metric, fit.iterations, fit.converged,
+    return (inputs, fit.run_id, fit.run.k, fit.run.metric, fit.iterations, fit.converged,
             list(fit.sse_history), clusters, centres)
 
 
@@ -267,50 +317,43 @@ def _restore(row, run: Run) -> lloyd.RunFit:
     return fit
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    from pyspark.errors import AnalysisException
-
+def _recorded(spark: SparkSession, path: str, runs: Sequence[Run]) -> list:
+    """The records of a group of runs; none where nothing was written yet."""
     try:
-        return spark.read.parquet(path)
+        records = spark.read.schema(FINISHED_SCHEMA).parquet(path)
     except AnalysisException:
-        return None
+        return []
+    return records.where(F.col("run_id").between(runs[0].run_id, runs[-1].run_id)).collect()
 
 
-def resumable_sweep(points: DataFrame, runs: Sequence[Run], state_dir: str, on_pass=None) -> DataFrame:
+def resumable_sweep(points: DataFrame, groups: Iterable[Sequence[Run]], state_dir: str, on_pass=None) -> DataFrame:
     """The sweep's winner clusters, fitted so that a stopped sweep resumes where it left off.
 
-    Each run is recorded under ``state_dir/finished`` the moment it finishes;
-    a restart fits only the runs without a record (all remaining runs still
-    share each scan). Once every run is recorded the winner table is written
-    to ``state_dir/result``, and later calls just read it.
+    Each run is recorded under ``state_dir/finished`` the moment it finishes,
+    with a digest of its points, k, metric and centres. Later calls fit only the
+    runs without a record of the same inputs; all of a group share each scan.
     """
     spark = points.sparkSession
-    state = state_dir.rstrip("/")
-    done = _read_or_none(spark, f"{state}/result")
-    if done is not None:
-        return done
-    by_id = {r.run_id: r for r in runs}
-    recorded = _read_or_none(spark, f"{state}/finished")
-    fits: dict[int, lloyd.RunFit] = {}
-    if recorded is not None:
-        for row in recorded.collect():
-            if row["run_id"] in by_id and row["run_id"] not in fits:
-                fits[row["run_id"]] = _restore(row, by_id[row["run_id"]])
-    pending = [r for r in runs if r.run_id not in fits]
+    finished = f"{state_dir.rstrip('/')}/finished"
+    digest = _points_digest(points)
 
     def record(fit: lloyd.RunFit) -> None:
-        spark.createDataFrame([_record(fit)], FINISHED_SCHEMA).coalesce(1) \
-            .write.mode("append").parquet(f"{state}/finished")
+        spark.createDataFrame([_record(fit, _inputs(digest, fit.run))], FINISHED_SCHEMA).coalesce(1) \
+            .write.mode("append").parquet(finished)
 
-    if pending:
-        for fit in fit_all(points, pending, on_finish=record, on_pass=on_pass):
-            fits[fit.run_id] = fit
-    best = winners(list(fits.values()))
-    spark.createDataFrame(winner_rows(best), WINNER_SCHEMA).write.mode("overwrite").parquet(f"{state}/result")
-    return spark.read.parquet(f"{state}/result")
+    def fits() -> Iterator[lloyd.RunFit]:
+        for runs in groups:
+            known = {row["inputs"]: row for row in _recorded(spark, finished, runs)}
+            pending = [r for r in runs if _inputs(digest, r) not in known]
+            yield from (_restore(known[_inputs(digest, r)], r) for r in runs if _inputs(digest, r) in known)
+            if pending:
+                yield from fit_all(points, pending, on_finish=record, on_pass=on_pass)
+
+    return spark.createDataFrame(winner_rows(winners(fits())), WINNER_SCHEMA)
 
 
 def kmeans_sweep_resume(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
-    """The sweep's winner clusters, recorded run by run so a stopped sweep can resume."""
-    state = state_dir.rstrip("/") if state_dir else new_output_dir(spark, "sweep-state")
-    return resumable_sweep(tables.points(spark, tables_dir, tables.FIT_COLUMNS), tables.runs(spark, tables_dir), state)
+    """The sweep's winner clusters, recorded run by run so a stopped sweep can resume, in a later session too."""
+    state = state_dir or lasting_dir(spark, "sweep-state", tables_dir)
+    with tables.parsed_points(spark, tables_dir, tables.FIT_COLUMNS) as pts:
+        return resumable_sweep(pts, tables.runs(spark, tables_dir), state)

@@ -17,7 +17,7 @@ from segmenta.session import read_table
 from segmenta.sources.listings import project_businesses, read_listings_raw
 from segmenta.sources.points import read_points
 from segmenta.sources.population import read_population_tokens
-from segmenta.sources.runs import Run, collect_runs, read_run_specs
+from segmenta.sources.runs import Run, read_run_specs, run_groups
 
 
 def spread(df: DataFrame, key: str = "line_id") -> DataFrame:
@@ -70,6 +70,8 @@ def parsed_points(spark: SparkSession, tables_dir: str, columns: Sequence[str] |
 FIT_COLUMNS = ("line_id", "rating", "popularity", "review_count")
 # The columns seeding reads: the features and the id its hash is drawn from.
 SEED_COLUMNS = ("line_id", "business_id", "rating", "popularity")
+# The columns a cluster profile reads.
+PROFILE_COLUMNS = ("rating", "popularity", "categories", "city", "state")
 
 
 def run_specs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,17 +79,17 @@ def run_specs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_run_specs(read_table(spark, tables_dir, "run_specs"))
 
 
-def runs(spark: SparkSession, tables_dir: str) -> list[Run]:
-    """The sweep configurations as typed runs, in run_id order."""
-    return collect_runs(run_specs(spark, tables_dir))
+def runs(spark: SparkSession, tables_dir: str) -> Iterator[list[Run]]:
+    """The sweep configurations as typed runs, in run_id order, a group at a time."""
+    return run_groups(run_specs(spark, tables_dir))
 
 
 def first_run(spark: SparkSession, tables_dir: str) -> Run:
     """The configuration with the smallest run_id."""
-    all_runs = runs(spark, tables_dir)
-    if not all_runs:
+    first = next(run_groups(run_specs(spark, tables_dir), size=1), None)
+    if not first:
         raise ValueError("run_specs is empty")
-    return all_runs[0]
+    return first[0]
 
 
 def businesses(spark: SparkSession, tables_dir: str) -> DataFrame:

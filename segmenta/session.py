@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -68,6 +69,15 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     return f"{base}/{name}-{uuid.uuid4().hex}"
 
 
+def lasting_dir(spark: SparkSession, name: str, *inputs: str) -> str:
+    """A folder that later sessions find again for the same inputs, so that a stopped job can go on.
+
+    It lies directly in the configured shared folder. Where none is configured, it lasts as long as the session.
+    """
+    base = spark.conf.get(CHECKPOINT_CONF, None) or work_dir(spark)
+    return f"{base.rstrip('/')}/{name}-{hashlib.md5('|'.join(inputs).encode()).hexdigest()}"
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Path of a named Parquet table inside a folder of tables."""
     return os.path.join(tables_dir, f"{name}.parquet") if "://" not in tables_dir else f"{tables_dir.rstrip('/')}/{name}.parquet"

@@ -1,11 +1,12 @@
 """Sweep configurations: one row per run with its k, metric code and initial centres.
 
-A run table is small configuration (tens of rows, a few centres each), so
-it is brought to the driver as typed ``Run`` values; the points never are.
+Runs reach the driver as typed ``Run`` values, a bounded group at a time; the
+points never do.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,8 +24,8 @@ RUN_SCHEMA = T.StructType([
     T.StructField("seeds", SEED_TYPE),
 ])
 
-# Above this many runs a configuration table is no longer small configuration.
-MAX_RUNS = 10_000
+# Runs that a job holds at a time.
+RUNS_PER_GROUP = 4096
 
 
 @dataclass
@@ -37,17 +38,18 @@ class Run:
     centres: dict[int, tuple[float, ...]] = field(default_factory=dict)
 
 
-def collect_runs(run_specs: DataFrame, features: tuple[str, ...] = ("rating", "popularity")) -> list[Run]:
-    """Runs of a run table in ``run_id`` order; cluster i is the i-th seed."""
-    n = run_specs.count()
-    if n > MAX_RUNS:
-        raise ValueError(f"{n} runs is more than the {MAX_RUNS} a sweep fits together")
-    runs = []
-    for row in run_specs.orderBy("run_id").collect():
-        seeds = row["seeds"] or []
-        centres = {i: tuple(float(s[f]) for f in features) for i, s in enumerate(seeds)}
-        runs.append(Run(int(row["run_id"]), int(row["k"]), str(row["metric"]), centres))
-    return runs
+def run_groups(run_specs: DataFrame, size: int = RUNS_PER_GROUP) -> Iterator[list[Run]]:
+    """The runs of a run table in ``run_id`` order, at most ``size`` at a time; cluster i is the i-th seed.
+
+    Each group is a query of its own for the next larger ``run_id``, which must be unique.
+    """
+    rest = run_specs
+    while rows := rest.orderBy("run_id").limit(size).collect():
+        yield [Run(int(r["run_id"]), int(r["k"]), str(r["metric"]),
+                   {i: (float(s["rating"]), float(s["popularity"])) for i, s in enumerate(r["seeds"] or [])}) for r in rows]
+        if len(rows) < size:
+            break
+        rest = run_specs.where(F.col("run_id") > rows[-1]["run_id"])
 
 
 def runs_frame(spark: SparkSession, runs: list[Run]) -> DataFrame:

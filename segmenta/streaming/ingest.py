@@ -12,15 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segmenta.session import new_output_dir
+from segmenta.session import lasting_dir
 from segmenta.sources.points import POINT_COLUMNS, count_malformed, read_points
-from segmenta.streaming.source import line_stream, run_until_drained, table_glob
-
-
-def _write_batch(df: DataFrame, batch_id: int, path: str) -> None:
-    (df.withColumn("batch_id", F.lit(batch_id))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(path))
+from segmenta.streaming.source import line_stream, run_until_drained, table_glob, write_batch
 
 
 def ingest_point_stream(lines: DataFrame, output_dir: str) -> None:
@@ -34,8 +28,8 @@ def ingest_point_stream(lines: DataFrame, output_dir: str) -> None:
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            _write_batch(read_points(batch), batch_id, f"{out}/points")
-            _write_batch(count_malformed(batch), batch_id, f"{out}/malformed")
+            write_batch(read_points(batch), batch_id, f"{out}/points")
+            write_batch(count_malformed(batch), batch_id, f"{out}/malformed")
         finally:
             batch.unpersist()
 
@@ -57,6 +51,6 @@ def malformed_totals(spark: SparkSession, output_dir: str) -> DataFrame:
 
 def streaming_point_ingest(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream ``point_lines`` into a typed point table and return the table."""
-    out = output_dir.rstrip("/") if output_dir else new_output_dir(spark, "point-stream")
+    out = output_dir.rstrip("/") if output_dir else lasting_dir(spark, "point-stream", tables_dir)
     ingest_point_stream(line_stream(spark, table_glob(tables_dir, "point_lines")), out)
     return ingested_points(spark, out)

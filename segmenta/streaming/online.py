@@ -17,21 +17,15 @@ from pyspark.sql import functions as F
 from segmenta.functions.distance import EUCLIDEAN
 from segmenta.operators.assign import assign_nearest
 from segmenta.plans import tables
-from segmenta.session import new_output_dir
+from segmenta.session import lasting_dir
 from segmenta.sources.points import read_points
-from segmenta.streaming.source import line_stream, run_until_drained, table_glob
+from segmenta.streaming.source import line_stream, run_until_drained, table_glob, write_batch
 
 CENTRE_SCHEMA = "cluster_id int, rating double, popularity double, weight double"
 # The point columns the online jobs read.
 FEATURE_COLUMNS = ("line_id", "rating", "popularity")
 
 
-def _write_batch(df: DataFrame, batch_id: int, path: str) -> None:
-    (df.withColumn("batch_id", F.lit(batch_id))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(path))
-
-
 def _latest(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
     try:
         df = spark.read.parquet(path)
@@ -51,7 +45,7 @@ def running_cluster_counts(lines: DataFrame, centres: Mapping[int, Sequence[floa
     counts = (assign_nearest(read_points(lines, columns=FEATURE_COLUMNS), centres, EUCLIDEAN)
               .groupBy("cluster_id").agg(F.count(F.lit(1)).alias("n")))
     writer = (counts.writeStream.outputMode("complete")
-              .foreachBatch(lambda df, batch_id: _write_batch(df, batch_id, f"{out}/counts"))
+              .foreachBatch(lambda df, batch_id: write_batch(df, batch_id, f"{out}/counts"))
               .option("checkpointLocation", f"{out}/checkpoint"))
     run_until_drained(writer)
 
@@ -66,8 +60,9 @@ def current_counts(spark: SparkSession, output_dir: str) -> DataFrame:
 
 def streaming_cluster_counts(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Running point counts per initial centre of the first configuration, fed by ``point_lines``."""
-    out = output_dir.rstrip("/") if output_dir else new_output_dir(spark, "cluster-count-stream")
     centres = tables.first_run(spark, tables_dir).centres
+    out = output_dir.rstrip("/") if output_dir else lasting_dir(
+        spark, "cluster-count-stream", tables_dir, str(sorted(centres.items())))
     running_cluster_counts(line_stream(spark, table_glob(tables_dir, "point_lines")), centres, out)
     return current_counts(spark, out)
 
@@ -106,7 +101,7 @@ def online_kmeans(lines: DataFrame, initial: Mapping[int, Sequence[float]], outp
                 continue
             weight = kept + got["n"]
             rows.append((cid, (x * kept + got["sr"]) / weight, (y * kept + got["sp"]) / weight, weight))
-        _write_batch(spark.createDataFrame(rows, CENTRE_SCHEMA), batch_id, path)
+        write_batch(spark.createDataFrame(rows, CENTRE_SCHEMA), batch_id, path)
 
     writer = lines.writeStream.foreachBatch(each_batch).option("checkpointLocation", f"{out}/checkpoint")
     run_until_drained(writer)
@@ -123,7 +118,8 @@ def current_centres(spark: SparkSession, output_dir: str) -> DataFrame:
 def streaming_kmeans(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
                      decay: float = 1.0) -> DataFrame:
     """Online centres fed by ``point_lines``, starting from the first configuration's seeds."""
-    out = output_dir.rstrip("/") if output_dir else new_output_dir(spark, "online-kmeans")
     initial = tables.first_run(spark, tables_dir).centres
+    out = output_dir.rstrip("/") if output_dir else lasting_dir(
+        spark, "online-kmeans", tables_dir, str(sorted(initial.items())), str(decay))
     online_kmeans(line_stream(spark, table_glob(tables_dir, "point_lines")), initial, out, decay)
     return current_centres(spark, out)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 LINE_SCHEMA = T.StructType([T.StructField("line_id", T.LongType()), T.StructField("value", T.StringType())])
@@ -24,6 +25,13 @@ def line_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> D
             .parquet(source))
 
 
+def write_batch(df: DataFrame, batch_id: int, path: str) -> None:
+    """Write a micro-batch's rows as its own partition; a replayed batch replaces them."""
+    (df.withColumn("batch_id", F.lit(batch_id))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch_id").parquet(path))
+
+
 def run_until_drained(writer) -> None:
     """Start a stream writer that processes everything available, and wait for it."""
     query = writer.trigger(availableNow=True).start()

@@ -17,8 +17,8 @@ class Stop(Exception):
 
 def test_resumed_sweep_equals_uninterrupted_sweep(spark, small_tables, scratch):
     pts = tables.points(spark, small_tables)
-    runs = tables.runs(spark, small_tables)[:8]
-    straight = sorted(map(tuple, sweep.resumable_sweep(pts, runs, f"{scratch}/a").collect()))
+    runs = next(tables.runs(spark, small_tables))[:8]
+    straight = sorted(map(tuple, sweep.resumable_sweep(pts, [runs], f"{scratch}/a").collect()))
     iterations = sorted(f.iterations for f in sweep.fit_all(pts, runs))
     assert iterations[0] < iterations[-1]
 
@@ -31,12 +31,12 @@ def test_resumed_sweep_equals_uninterrupted_sweep(spark, small_tables, scratch):
     state = f"{scratch}/b"
     for limit in (iterations[0], 1):
         with pytest.raises(Stop):
-            sweep.resumable_sweep(pts, runs, state, on_pass=stop_after(limit))
+            sweep.resumable_sweep(pts, [runs], state, on_pass=stop_after(limit))
     recorded = spark.read.parquet(f"{state}/finished").select("run_id").distinct().count()
     assert 0 < recorded < len(runs)
-    resumed = sorted(map(tuple, sweep.resumable_sweep(pts, runs, state).collect()))
+    resumed = sorted(map(tuple, sweep.resumable_sweep(pts, [runs], state).collect()))
     assert resumed == straight
-    assert sorted(map(tuple, sweep.resumable_sweep(pts, runs, state).collect())) == straight
+    assert sorted(map(tuple, sweep.resumable_sweep(pts, [runs], state).collect())) == straight
 
 
 def _landing(spark, small_tables, folder, parts):

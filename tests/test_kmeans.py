@@ -120,7 +120,7 @@ def _numpy_fit(x, centres, metric, max_iter=100, rel_tol=1e-9):
 
 def test_batched_fit_matches_brute_force_and_separate_fits(spark, small_tables):
     pts = tables.points(spark, small_tables)
-    runs = tables.runs(spark, small_tables)[:6]
+    runs = next(tables.runs(spark, small_tables))[:6]
     x = np.array([(r["rating"], r["popularity"]) for r in pts.select("rating", "popularity").collect()])
     together = {f.run_id: f for f in sweep.fit_all(pts, runs)}
     for run in runs:
@@ -177,7 +177,7 @@ def test_runs_split_over_several_scans_fit_the_same(spark, small_tables):
     from segmenta.operators import lloyd
 
     pts = tables.points(spark, small_tables)
-    runs = tables.runs(spark, small_tables)[:7]
+    runs = next(tables.runs(spark, small_tables))[:7]
     one_scan = lloyd.fit_runs_together(pts, runs)
     passes = []
     grouped = lloyd.fit_runs_together(pts, runs, runs_per_scan=3, on_pass=passes.append)
@@ -189,7 +189,7 @@ def test_runs_split_over_several_scans_fit_the_same(spark, small_tables):
 
 def test_best_labels_are_the_nearest_final_centres(spark, small_tables, scratch):
     pts = tables.points(spark, small_tables)
-    best = sweep.winners(sweep.fit_all(pts, tables.runs(spark, small_tables)))
+    best = sweep.winners(sweep.fit_all(pts, next(tables.runs(spark, small_tables))))
     rows = pts.select("line_id", "rating", "popularity").collect()
     x = np.array([(r["rating"], r["popularity"]) for r in rows])
     expected = {}

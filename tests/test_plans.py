@@ -15,7 +15,7 @@ def _plan(df) -> str:
 
 def test_assignment_needs_no_exchange_and_no_python(spark, small_tables):
     points = read_points(read_table(spark, small_tables, "point_lines"))
-    assigned = assign_runs(points, tables.runs(spark, small_tables), keep=["line_id"])
+    assigned = assign_runs(points, next(tables.runs(spark, small_tables)), keep=["line_id"])
     plan = _plan(assigned)
     assert "Exchange" not in plan
     assert "Python" not in plan and "ArrowEval" not in plan
@@ -50,7 +50,7 @@ def test_scans_prune_columns(spark, small_tables):
 
 
 def test_each_distance_is_computed_once_per_row(spark, small_tables):
-    runs = tables.runs(spark, small_tables)
+    runs = next(tables.runs(spark, small_tables))
     assigned = assign_runs(tables.points(spark, small_tables), runs, keep=["line_id"])
     plan = _plan(assigned)
     width = max(max(r.centres) + 1 for r in runs)
@@ -64,7 +64,7 @@ def test_assignment_pass_is_one_codegen_stage(spark, small_tables):
 
     points = tables.points(spark, small_tables).cache()
     try:
-        stats = lloyd.cluster_stats(assign_runs(points, tables.runs(spark, small_tables),
+        stats = lloyd.cluster_stats(assign_runs(points, next(tables.runs(spark, small_tables)),
                                                 keep=["rating", "popularity"]), ["run_id", "cluster_id"])
         stats.collect()
         lines = [line.split("+- ")[-1].strip() for line in _plan(stats).splitlines()]
