@@ -49,17 +49,14 @@ def terms_of(text: str | None) -> set[str]:
     return set(_TERM.findall((text or "").lower()))
 
 
-def _without_near_copies(row: np.ndarray, col: np.ndarray, hashes: np.ndarray, n: int) -> np.ndarray:
-    """Which rows to learn from: near copies would pass for evidence; they share their two smallest word hashes."""
-    order = np.lexsort((hashes[col], row))
-    sorted_row, value = row[order], hashes[col][order]
-    start = np.searchsorted(sorted_row, np.arange(n))
-    end = np.searchsorted(sorted_row, np.arange(n), "right")
-    value = np.append(value, [0, 0])
-    pair = np.stack([value[start], np.where(end - start > 1, value[start + 1], 0)], 1)
-    keep = np.zeros(n, bool)
-    keep[np.unique(pair, axis=0, return_index=True)[1]] = True
-    return keep & (end > start)
+def _without_near_copies(col: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """Which rows to learn from: near copies would pass for evidence; they share the first two words in hash order."""
+    some = np.flatnonzero(length)
+    first = col[start[some]]
+    pair = np.stack([first, np.where(length[some] > 1, col[start[some] + (length[some] > 1)], -1)], 1)
+    keep = np.zeros(len(length), bool)
+    keep[some[np.unique(pair, axis=0, return_index=True)[1]]] = True
+    return keep
 
 
 def grades_of(row: np.ndarray, col: np.ndarray, toxic: np.ndarray) -> np.ndarray:
@@ -109,7 +106,18 @@ def fit_ordinal(row: np.ndarray, col: np.ndarray, words: list[str], grades: np.n
 
 @F.arrow_udf(ArrayType(StringType()))
 def _terms(texts: pa.Array) -> pa.Array:
-    return pa.array([sorted(terms_of(t)) for t in texts.to_pylist()], pa.list_(pa.string()))
+    """Distinct words of each text in the order of their hashes."""
+    return pa.array([sorted(terms_of(t), key=xxhash.xxh64_intdigest) for t in texts.to_pylist()], pa.list_(pa.string()))
+
+
+def _encoded(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
+    """Labels and numbers of words by doc_id, word codes of all documents one after another, and the words."""
+    order = np.argsort(table["doc_id"].to_numpy(), kind="stable")
+    length = pc.list_value_length(table["terms"]).to_numpy()
+    coded = pc.list_flatten(table["terms"]).dictionary_encode().combine_chunks()
+    codes, end = coded.indices.to_numpy(), np.cumsum(length)
+    codes = np.concatenate([codes[:0], *(codes[end[i] - length[i] : end[i]] for i in order)])
+    return table["toxic"].to_numpy()[order], length[order], codes, coded.dictionary
 
 
 def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> SeverityModel:
@@ -118,17 +126,13 @@ def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) ->
               .select("doc_id", F.col("toxic").cast("int").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(max_labelled))
     # at most max_labelled rows of two numbers
-    table = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-             .select("doc_id", "toxic", _terms("text").alias("terms")).toArrow().sort_by("doc_id"))
-    terms = pa.chunked_array(table["terms"]).combine_chunks() if table.num_rows else pa.array([], pa.list_(pa.string()))
-    row, coded = pc.list_parent_indices(terms).to_numpy(), pc.list_flatten(terms).dictionary_encode()
-    col, words, toxic = coded.indices.to_numpy(), coded.dictionary, table["toxic"].to_numpy()
-    hashes = np.array([xxhash.xxh64_intdigest(w) for w in words.to_pylist()], np.uint64)
-    keep = _without_near_copies(row, col, hashes, len(toxic))
-    row, col = row[keep[row]], col[keep[row]]
+    toxic, length, col, words = _encoded(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+                                         .select("doc_id", "toxic", _terms("text").alias("terms")).toArrow())
+    keep = _without_near_copies(col, np.cumsum(length) - length, length)
+    col, length, toxic = col[np.repeat(keep, length)], length[keep], toxic[keep]
     often = np.bincount(col, minlength=len(words)) >= MIN_DOCUMENTS
-    row, col = (np.cumsum(keep) - 1)[row[often[col]]], (np.cumsum(often) - 1)[col[often[col]]]
-    toxic = toxic[keep]
+    row = np.repeat(np.arange(len(length)), length)[often[col]]
+    col = (np.cumsum(often) - 1)[col[often[col]]]
     return fit_ordinal(row, col, words.filter(pa.array(often)).to_pylist(), grades_of(row, col, toxic))
 
 
