@@ -73,15 +73,17 @@ def grades_of(row: np.ndarray, col: np.ndarray, toxic: np.ndarray) -> np.ndarray
     return np.where(toxic > 0, np.where(found > (np.median(some) if len(some) else 0), 2, 1), 0)
 
 
-def fit_ordinal(row: np.ndarray, col: np.ndarray, words: list[str], grades: np.ndarray, penalty: float = 0.0005,
+def fit_ordinal(row: np.ndarray, col: np.ndarray, words: list[str], grades: np.ndarray, penalty: float = 0.04,
                 steps: int = 500) -> SeverityModel:
     """Fit shared weights and ordered thresholds by proximal gradient steps; the penalty leaves few words a weight.
 
+    The penalty is divided by the root of the number of documents, as chance differences between words shrink with it.
     row, col: document and word of each distinct word in each document.
     """
     k, n = int(grades.max(initial=0)), len(grades)
     if not k or not len(col) or not (grades == 0).any():
         return SeverityModel()
+    penalty /= np.sqrt(n)
     weights = np.zeros(len(words))
     thresholds = np.array([np.log((grades < g).sum() + 1) - np.log((grades >= g).sum() + 1) for g in range(1, k + 1)])
     seen, seen_t = np.full(len(weights), 1e-8), np.full(k, 1e-8)
