@@ -68,6 +68,26 @@ def test_license_notices(spark):
     assert found[4] == [] and found[5] == [("GPL-3.0", ["work"], ["text"])] and found[900] == [] and len(got) == len(rows)
 
 
+def test_license_headers_texts_and_tags():
+    scanner, texts = license_scan.Scanner(), license_scan.license_texts()
+    gnu = ("{0} This program is free software: you can redistribute it and/or modify\n{0} it under the terms of the GNU {1} as published by\n"
+           "{0} the Free Software Foundation, either version {2} of the License, or\n{0} (at your option) any later version.\n")
+
+    def found(text):
+        return [n["license"] for n in scanner.notices(text)]
+
+    for name, title, version in (("GPL-2.0", "General Public License", 2), ("LGPL-3.0", "Lesser General Public License", 3),
+                                 ("AGPL-3.0", "Affero General Public License", 3)):
+        header = gnu.format("#", title, version)
+        assert found("x = 1\n" + header + "y = 2") == found(header.replace("\n#", "")) == [name]
+    assert found("// SPDX-License-Identifier: (MIT OR GPL-2.0-only WITH Classpath-exception-2.0) */ more") == ["MIT", "GPL-2.0"]
+    assert found("Released under the MIT License. All rights reserved. Some words. Licensed under CC BY 4.0.") == ["MIT", "all-rights-reserved", "CC-BY-4.0"]
+    for name, text in texts.items():
+        assert found("Some words before.\n" + text + "\nSome words after.") == [name]
+    assert found(texts["MIT"] + "\nwords between " * 20 + texts["ISC"]) == ["MIT", "ISC"]
+    assert found("It is a public right to ask for permission and a licence.") == []
+
+
 def test_benchmark_texts_with_edits(spark):
     rng = random.Random(2)
     item = " ".join(words(rng, 40))
