@@ -2,7 +2,7 @@
 
 Every DOM node gets its characters per tag, lowered for link text. A node's sum over its children is largest for the
 element that holds the article; the lowest density between that element and the body is the threshold for further
-text blocks of the same article.
+parts of the same article. From the body down, each part that reaches it gives the element with its largest sum.
 
 Defined results: null, empty and text-free pages give an empty string; damaged mark-up is read as browsers do in the
 common cases (unclosed tags end with their parent); a page without mark-up is its own text.
@@ -146,6 +146,22 @@ def _measure(nodes: list[Node]) -> None:
             node.parent.total += node.density
 
 
+def _parts(nodes: list[Node], threshold: float) -> set[int]:
+    """The element with the largest sum in each part that the threshold lets through from the body down."""
+    largest = {id(n): n for n in nodes}
+    for node in reversed(nodes[1:]):
+        own, above = largest[id(node)], largest[id(node.parent)]
+        if own.total > above.total or own.total == above.total and above is not node.parent:  # the outermost and first
+            largest[id(node.parent)] = own
+    reached, chosen = {id(nodes[0])}, set()
+    for node in nodes[1:]:
+        if id(node.parent) in reached and node.density >= threshold:
+            reached.add(id(node))
+            if (part := largest[id(node)]).chars > 2 * part.link_chars:
+                chosen.add(id(part))
+    return chosen
+
+
 def _blocks(node: Node, chosen: set[int] | None) -> list[str]:
     """Texts of the blocks in page order; chosen: only what lies in these nodes."""
     out: list[list[str]] = [[]]
@@ -183,8 +199,7 @@ def main_text(html: str | None) -> str:
         node = node.parent
     if article:
         return "\n".join(_blocks(article, None))
-    beside = {id(n) for n in tree.nodes[1:] if n.parent is best.parent and n.density >= threshold and n.chars > 2 * n.link_chars}
-    return "\n".join(_blocks(tree.root, beside | {id(best)}))
+    return "\n".join(_blocks(tree.root, _parts(tree.nodes, threshold) | {id(best)}))
 
 
 def extract_text(html: Column) -> Column:

@@ -54,6 +54,13 @@ def test_main_text_of_pages(spark):
     assert {r.page_id: r.text for r in got} == {i: t for i, (_, t) in enumerate(PAGES)}
 
 
+def test_article_in_wrapped_sections():
+    text = [[f"Section {i}, paragraph {k}: " + "some words of the article, " * 6 + "end." for k in range(5)] for i in range(3)]
+    rows = "".join("<div class=row><div class=col>" + "".join(f"<p>{p}</p>" for p in section) + "</div></div>" for section in text)
+    links = "<div><ul>" + "<li><a href=x>Another page</a></li>" * 9 + "</ul></div>"
+    assert html_text.main_text(f"<body>{links}<div class=content>{rows}</div>{links}</body>") == "\n".join(p for section in text for p in section)
+
+
 def test_deeply_nested_page():
     assert html_text.main_text("<div>" * 5000 + "deep") == "deep"
 
