@@ -19,13 +19,21 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
+
+from segmenta.llm.wordhash import ngrams
 
 #: Labelled documents that a fit reads at most, chosen by a hash of their id.
 MAX_LABELLED = 16_000
 #: Documents of the sample a word must occur in to get a weight.
 MIN_DOCUMENTS = 5
 
+#: Near copies share this part of their runs of so many words, as estimated from so many minimum hashes.
+COPIED, SHINGLE, HASHES = 0.5, 5, 64
+
+_RANDOM = np.random.Generator(np.random.PCG64(11))
+_TURN = _RANDOM.integers(0, 1 << 63, HASHES, dtype=np.uint64)
+_FACTOR = _RANDOM.integers(0, 1 << 63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _TERM = re.compile(r"\w+")
 
 
@@ -49,13 +57,22 @@ def terms_of(text: str | None) -> set[str]:
     return set(_TERM.findall((text or "").lower()))
 
 
-def _without_near_copies(col: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
-    """Which rows to learn from: near copies would pass for evidence; they share the first two words in hash order."""
-    some = np.flatnonzero(length)
-    first = col[start[some]]
-    pair = np.stack([first, np.where(length[some] > 1, col[start[some] + (length[some] > 1)], -1)], 1)
-    keep = np.zeros(len(length), bool)
-    keep[some[np.unique(pair, axis=0, return_index=True)[1]]] = True
+def signature(text: str | None) -> np.ndarray:
+    """Minimum hashes of the runs of five words in a text; a shorter text is one run."""
+    words = _TERM.findall((text or "").lower())
+    if not words:
+        return np.zeros(HASHES, np.uint32)
+    runs = np.unique(ngrams(np.array([xxhash.xxh64_intdigest(w) for w in words], np.uint64), min(SHINGLE, len(words))))
+    return np.array([((runs ^ t) * f).min() >> np.uint64(32) for t, f in zip(_TURN, _FACTOR)], np.uint32)
+
+
+def first_of_copies(signatures: np.ndarray) -> np.ndarray:
+    """Which rows are no near copy of an earlier one; rows that share two neighbouring hashes are compared."""
+    keep = np.ones(len(signatures), bool)
+    for pair in np.ascontiguousarray(signatures).view(np.uint64).T:
+        _, first, back = np.unique(pair, return_index=True, return_inverse=True)
+        later = np.flatnonzero(first[back] < np.arange(len(pair)))
+        keep[later[(signatures[later] == signatures[first[back[later]]]).mean(axis=1) >= COPIED]] = False
     return keep
 
 
@@ -106,31 +123,38 @@ def fit_ordinal(row: np.ndarray, col: np.ndarray, words: list[str], grades: np.n
     return SeverityModel({words[i]: float(weights[i]) for i in np.flatnonzero(weights)}, thresholds.tolist())
 
 
-@F.arrow_udf(ArrayType(StringType()))
+@F.arrow_udf(StructType().add("terms", ArrayType(StringType())).add("signature", BinaryType()))
 def _terms(texts: pa.Array) -> pa.Array:
-    """Distinct words of each text in the order of their hashes."""
-    return pa.array([sorted(terms_of(t), key=xxhash.xxh64_intdigest) for t in texts.to_pylist()], pa.list_(pa.string()))
+    """Distinct words of each text, and its signature."""
+    rows = texts.to_pylist()
+    return pa.StructArray.from_arrays([pa.array([sorted(terms_of(t)) for t in rows], pa.list_(pa.string())),
+                                       pa.array([signature(t).tobytes() for t in rows], pa.binary())], names=["terms", "signature"])
 
 
-def _encoded(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
-    """Labels and numbers of words by doc_id, word codes of all documents one after another, and the words."""
+def _encoded(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, pa.Array]:
+    """Labels, signatures and numbers of words by doc_id, word codes of all documents one after another, and the words."""
     order = np.argsort(table["doc_id"].to_numpy(), kind="stable")
     length = pc.list_value_length(table["terms"]).to_numpy()
     coded = pc.list_flatten(table["terms"]).dictionary_encode().combine_chunks()
     codes, end = coded.indices.to_numpy(), np.cumsum(length)
     codes = np.concatenate([codes[:0], *(codes[end[i] - length[i] : end[i]] for i in order)])
-    return table["toxic"].to_numpy()[order], length[order], codes, coded.dictionary
+    signatures = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint32).reshape(-1, HASHES)
+    return table["toxic"].to_numpy()[order], signatures[order], length[order], codes, coded.dictionary
 
 
 def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> SeverityModel:
-    """Fit on documents with a `toxic` label (0 or 1); of more than max_labelled, a hash of the id chooses."""
+    """Fit on documents with a `toxic` label (0 or 1); of more than max_labelled, a hash of the id chooses.
+
+    Of near copies the first is learned from, as the others would pass for further evidence.
+    """
     chosen = (labels.where("doc_id is not null and toxic is not null")
               .select("doc_id", F.col("toxic").cast("int").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(max_labelled))
     # at most max_labelled rows of two numbers
-    toxic, length, col, words = _encoded(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-                                         .select("doc_id", "toxic", _terms("text").alias("terms")).toArrow())
-    keep = _without_near_copies(col, np.cumsum(length) - length, length)
+    toxic, signatures, length, col, words = _encoded(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+                                                     .select("doc_id", "toxic", _terms("text").alias("t"))
+                                                     .select("doc_id", "toxic", "t.terms", "t.signature").toArrow())
+    keep = first_of_copies(signatures) & (length > 0)
     col, length, toxic = col[np.repeat(keep, length)], length[keep], toxic[keep]
     often = np.bincount(col, minlength=len(words)) >= MIN_DOCUMENTS
     row = np.repeat(np.arange(len(length)), length)[often[col]]

@@ -36,6 +36,15 @@ def test_toxicity_on_documents_held_out(spark):
     assert toxicity.score_toxicity(documents(spark, rows), nothing).where("toxic").count() == 0
 
 
+def test_only_near_copies_are_left_out_of_a_fit():
+    rng = random.Random(3)
+    common = words(rng, 30)  # so few that unrelated texts have most words in common
+    texts = [" ".join(rng.choices(common, k=60)) for _ in range(300)]
+    copies = [t + " and a few words more" for t in texts[:40]]
+    keep = toxicity.first_of_copies(np.array([toxicity.signature(t) for t in texts + copies]))
+    assert keep[:300].all() and not keep[300:].any()
+
+
 PAGES = [
     ("<html><body><nav><a href=x>Home</a></nav><article><h1>Title</h1><p>Some &amp; more\n text<br>here.<p>Second <b>part</b>"
      "</article><footer>&copy; someone</footer>", "Title\nSome & more text here.\nSecond part"),
