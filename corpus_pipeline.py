@@ -37,9 +37,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that contain no benchmark text."""
+    """Documents that contain no benchmark text, nor a longer part of one."""
     found = decontamination.find_leaks(docs, read_table(spark, sf_dir, "benchmark"))
-    return found.where("size(leaks) = 0").select(*_columns(docs))
+    return found.where("size(leaks) = 0 and size(parts) = 0").select(*_columns(docs))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -4,6 +4,8 @@ A benchmark text of n characters that occurs in a document with at most e edits
 its q-grams in place, all on diagonals (document position less benchmark position) that differ by e at most. So shared
 q-grams are counted in overlapping bands of diagonals; bands that reach the bound are aligned within the band.
 
+Overlapping stretches of each text are searched for in the same way, so that a document with only a part of it is found.
+
 Texts are compared in lower case with each run of white space as one space. Defined results: null and empty documents
 match nothing; benchmark items that are null or shorter than q characters match nothing; repeated items are each
 reported; repeated rows get equal results; other columns pass through.
@@ -25,6 +27,8 @@ from segmenta.llm.wordhash import ngrams
 Q = 8
 #: Edits allowed, as a share of a benchmark text's characters.
 EDITS = 0.1
+#: Characters of a stretch, and from one to the next: a part of STRETCH + STEP - 1 characters holds a whole stretch.
+STRETCH, STEP = 64, 32
 #: Characters of benchmark texts searched for in one pass; more take further passes. This bounds what tasks are sent.
 PASS_CHARS = 4_000_000
 #: Characters of documents that are searched together.
@@ -157,15 +161,47 @@ def matches(texts: list[str | None], index: Index) -> list[list[dict]]:
     return out
 
 
-def _matcher(index: Index, text: Column) -> Column:
-    kind = pa.list_(pa.struct([("item_id", pa.int64()), ("edits", pa.int32())]))
+def stretches(items: list[tuple[int, str | None]]) -> list[tuple[int, int, str]]:
+    """Item, first character and text of the overlapping stretches of all longer items; the last one ends with its item."""
+    out = []
+    for item_id, text in items:
+        text = plain(text)
+        if item_id is not None and len(text) > STRETCH:
+            last = len(text) - STRETCH
+            out += [(item_id, at, text[at : at + STRETCH]) for at in (*range(0, last, STEP), last)]
+    return out
+
+
+def joined_parts(found: list[tuple[int, int]]) -> list[dict]:
+    """Parts of items from the stretches (item, first character) found; those that overlap or touch are one part."""
+    out: list[dict] = []
+    for item_id, first in sorted(found):
+        if out and out[-1]["item_id"] == item_id and first <= out[-1]["first"] + out[-1]["length"]:
+            out[-1]["length"] = first + STRETCH - out[-1]["first"]
+        else:
+            out.append({"item_id": item_id, "first": first, "length": STRETCH})
+    return out
+
+
+def _matcher(items: list[tuple[int, str | None]], q: int, edits: float, text: Column) -> Column:
+    pieces = stretches(items)
+    index, part_index = build_index(items, q, edits), build_index([(i, t) for i, (_, _, t) in enumerate(pieces)], q, edits)
+    places = [x[:2] for x in pieces]
+    leak = pa.list_(pa.struct([("item_id", pa.int64()), ("edits", pa.int32())]))
+    part = pa.list_(pa.struct([("item_id", pa.int64()), ("first", pa.int32()), ("length", pa.int32())]))
 
     def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            yield pa.array(matches(texts.to_pylist(), index), kind)
+        for batch in batches:
+            texts = batch.to_pylist()
+            leaks, parts = matches(texts, index), []
+            for whole, found in zip(leaks, matches(texts, part_index)):
+                known = {x["item_id"] for x in whole}
+                parts.append(joined_parts([p for x in found if (p := places[x["item_id"]])[0] not in known]))
+            yield pa.StructArray.from_arrays([pa.array(leaks, leak), pa.array(parts, part)], names=["leaks", "parts"])
 
     search.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
-    return F.arrow_udf(search, "array<struct<item_id:bigint,edits:int>>").asNondeterministic()(text)
+    kind = "leaks array<struct<item_id:bigint,edits:int>>, parts array<struct<item_id:bigint,first:int,length:int>>"
+    return F.arrow_udf(search, kind).asNondeterministic()(text)
 
 
 def _passes(benchmark: DataFrame, most: int) -> Iterator[list[tuple[int, str | None]]]:
@@ -181,6 +217,8 @@ def _passes(benchmark: DataFrame, most: int) -> Iterator[list[tuple[int, str | N
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, q: int = Q, edits: float = EDITS,
                pass_chars: int = PASS_CHARS) -> DataFrame:
-    """Every row as `row`, with `leaks`: an array of (item_id, edits) of the benchmark texts it contains."""
-    found = [_matcher(build_index(block, q, edits), F.col("text")) for block in _passes(benchmark, pass_chars)]
-    return docs.select(F.struct("*").alias("row"), F.concat(*found).alias("leaks"))
+    """Every row as `row`, with `leaks`: an array of (item_id, edits) of the benchmark texts it contains, and `parts`: an
+    array of (item_id, first, length) of the characters it contains of others."""
+    found = [_matcher(block, q, edits, F.col("text")).alias(f"found{i}") for i, block in enumerate(_passes(benchmark, pass_chars))]
+    searched = docs.select(F.struct("*").alias("row"), *found)
+    return searched.select("row", *[F.concat(*[F.col(f"found{i}.{name}") for i in range(len(found))]).alias(name) for name in ("leaks", "parts")])

@@ -40,10 +40,13 @@ def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> Da
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each benchmark text found in a document, with the number of edits between the two."""
+    """Each benchmark text found in a document, with the number of edits between the two; of one that is there only in
+    part, the first character and the length of the part."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     found = decontamination.find_leaks(docs, read_table(spark, tables_dir, "benchmark"))
-    return found.select("row.doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.item_id", "leak.edits")
+    every = F.expr("""concat(transform(leaks, x -> struct(x.item_id, x.edits, int(null) as first, int(null) as length)),
+                             transform(parts, x -> struct(x.item_id, int(null) as edits, x.first, x.length)))""")
+    return found.select("row.doc_id", F.explode(every).alias("leak")).select("doc_id", "leak.*")
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

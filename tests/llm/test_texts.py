@@ -122,6 +122,17 @@ def test_benchmark_texts_with_edits(spark):
     assert decontamination.find_leaks(documents(spark, rows), benchmark.limit(0)).where("size(leaks) > 0").count() == 0
 
 
+def test_parts_of_benchmark_texts(spark):
+    rng = random.Random(5)
+    item, other = " ".join(words(rng, 80)), " ".join(words(rng, 80))
+    rows = [(1, "before " + item[100:250] + " after"), (2, item), (3, other), (4, item[:40])]
+    benchmark = spark.createDataFrame([(7, item)], "item_id long, text string")
+    got = {r.doc_id: r for r in decontamination.find_leaks(documents(spark, rows), benchmark).select("row.doc_id", "leaks", "parts").collect()}
+    (part,) = got[1].parts
+    assert got[1].leaks == [] and part.item_id == 7 and 90 <= part.first <= 132 and 218 <= part.first + part.length <= 260
+    assert len(got[2].leaks) == 1 and not (got[2].parts or got[3].parts or got[4].parts)
+
+
 def test_language_model(spark):
     rng = random.Random(4)
     chain = {w: rng.sample(range(40), 3) for w in range(40)}
