@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmenta.llm import (decontamination, exact_dedup, html_text, kneser_ney, license_scan, line_dedup, ngram_join,
-                          source_mix, substring_dedup, toxicity)
+                          source_mix, substring_dedup, toxicity, warc)
 from segmenta.session import read_table
 from segmenta.streaming.source import table_glob
 
@@ -76,3 +76,9 @@ def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The log-probability of every document under a bigram model of four fifths of them."""
     return kneser_ney.score_held_out(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every web page as its archive record says, after all pages were written to web archives."""
+    index = warc.write_archives(read_table(spark, tables_dir, "pages"))
+    return warc.read_records(index, with_payload=False).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
