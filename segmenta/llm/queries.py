@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmenta.llm import (decontamination, exact_dedup, html_text, kneser_ney, license_scan, line_dedup, ngram_join,
-                          source_mix, substring_dedup, toxicity, warc)
+                          phrases, source_mix, substring_dedup, toxicity, warc)
 from segmenta.session import read_table
 from segmenta.streaming.source import table_glob
 
@@ -82,3 +82,8 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every web page as its archive record says, after all pages were written to web archives."""
     index = warc.write_archives(read_table(spark, tables_dir, "pages"))
     return warc.read_records(index, with_payload=False).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return phrases.collocations(read_table(spark, tables_dir, "documents"))
