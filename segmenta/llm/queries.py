@@ -6,11 +6,13 @@ Tables: documents (doc_id, text, lang, source, n_chars), labels (doc_id, toxic),
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmenta.llm import (decontamination, exact_dedup, html_text, kneser_ney, license_scan, line_dedup, ngram_join,
-                          phrases, source_mix, substring_dedup, toxicity, warc)
+                          phrases, source_mix, substring_dedup, token_alignment, toxicity, warc)
 from segmenta.session import read_table
 from segmenta.streaming.source import table_glob
 
@@ -87,3 +89,9 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 2,000 phrases of each language whose words belong together most."""
     return phrases.collocations(read_table(spark, tables_dir, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document; their files lie in TOKENIZER_DIR unless given."""
+    files = token_alignment.read_tokenizers(tokenizer_dir or os.environ["TOKENIZER_DIR"])
+    return token_alignment.align_tokenizers(read_table(spark, tables_dir, "documents"), files).documents
