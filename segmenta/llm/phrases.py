@@ -28,9 +28,9 @@ from pyspark.sql import functions as F
 #: The most words that a phrase has.
 LONGEST = 4
 #: Suffixes that a task holds before it sends them on, and bytes of text that it splits at a time.
-HELD, SLICE_BYTES = 2_000_000, 1 << 22
+HELD, SLICE_BYTES = 1_000_000, 1 << 21
 #: Characters of text whose suffixes one range holds. Very large corpora have the most ranges, and larger ones.
-RANGE_CHARS, MOST_RANGES = 16_000_000, 500_000
+RANGE_CHARS, MOST_RANGES = 8_000_000, 500_000
 #: Suffixes that are looked at for each range to set its ends, and one in how many words of a text.
 SAMPLES, SAMPLE_STEP = 30, 20
 
@@ -174,9 +174,9 @@ def frequent(columns: list[np.ndarray], numbers: np.ndarray, least: int) -> Iter
                 parts.append((equal, phrase))
 
 
-def _range_counts(rows: list[tuple[bytes, bytes, bytes]], edges: list[tuple[str, ...]], least: int) -> Iterator[tuple[str, int, int]]:
+def _range_counts(rows: list[tuple[pa.Buffer, ...]], edges: list[tuple[str, ...]], least: int) -> Iterator[tuple[str, int, int]]:
     """Phrase, size and count in one range and language; edges: the suffixes at which the range begins and ends."""
-    parts = [pc.split_pattern(pa.array([w.decode()], pa.large_string()), "\n").flatten() for w, _, _ in rows]
+    parts = [pc.split_pattern(pa.array([str(w, "utf-8")], pa.large_string()), "\n").flatten() for w, _, _ in rows]
     ranks, words = _ranked(pa.concat_arrays(parts))
     columns, first = [[] for _ in range(LONGEST)], 0
     for part, (_, suffixes, _) in zip(parts, rows):
@@ -215,7 +215,9 @@ def _counter(splits: list[tuple[str, ...]], least: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, held = None, []
         for batch in batches:
-            for number, lang, *row in zip(*(c.to_pylist() for c in batch.columns)):
+            for i in range(batch.num_rows):
+                number, lang = batch["range"][i].as_py(), batch["lang"][i].as_py()
+                row = tuple(batch[c][i].as_buffer() for c in ("words", "suffixes", "numbers"))  # no copy
                 if (number, lang) != current:
                     if held:
                         yield counted(current, held)
