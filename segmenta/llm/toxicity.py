@@ -142,24 +142,34 @@ def _encoded(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
     return table["toxic"].to_numpy()[order], signatures[order], length[order], codes, coded.dictionary
 
 
+def _fitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The model of all rows, as words with weights and, without a word, the thresholds in order."""
+    if not (rows := list(batches)):
+        return
+    toxic, signatures, length, col, words = _encoded(pa.Table.from_batches(rows))
+    keep = first_of_copies(signatures) & (length > 0)
+    col, length, toxic = col[np.repeat(keep, length)], length[keep], toxic[keep]
+    often = np.bincount(col, minlength=len(words)) >= MIN_DOCUMENTS
+    row = np.repeat(np.arange(len(length)), length)[often[col]]
+    col = (np.cumsum(often) - 1)[col[often[col]]]
+    model = fit_ordinal(row, col, words.filter(pa.array(often)).to_pylist(), grades_of(row, col, toxic))
+    yield pa.RecordBatch.from_arrays([pa.array([*model.weights, *[None] * len(model.thresholds)], pa.string()),
+                                      pa.array([*model.weights.values(), *model.thresholds], pa.float64())], names=["word", "value"])
+
+
 def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> SeverityModel:
     """Fit on documents with a `toxic` label (0 or 1); of more than max_labelled, a hash of the id chooses.
 
-    Of near copies the first is learned from, as the others would pass for further evidence.
+    Of near copies the first is learned from, as the others would pass for further evidence. One task fits the bounded
+    sample; only words with a weight reach the driver.
     """
     chosen = (labels.where("doc_id is not null and toxic is not null")
               .select("doc_id", F.col("toxic").cast("int").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(max_labelled))
     # at most max_labelled rows of two numbers
-    toxic, signatures, length, col, words = _encoded(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-                                                     .select("doc_id", "toxic", _terms("text").alias("t"))
-                                                     .select("doc_id", "toxic", "t.terms", "t.signature").toArrow())
-    keep = first_of_copies(signatures) & (length > 0)
-    col, length, toxic = col[np.repeat(keep, length)], length[keep], toxic[keep]
-    often = np.bincount(col, minlength=len(words)) >= MIN_DOCUMENTS
-    row = np.repeat(np.arange(len(length)), length)[often[col]]
-    col = (np.cumsum(often) - 1)[col[often[col]]]
-    return fit_ordinal(row, col, words.filter(pa.array(often)).to_pylist(), grades_of(row, col, toxic))
+    found = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "toxic", _terms("text").alias("t"))
+             .select("doc_id", "toxic", "t.terms", "t.signature").repartition(1).mapInArrow(_fitted, "word string, value double").collect())
+    return SeverityModel({r.word: r.value for r in found if r.word is not None}, sorted(r.value for r in found if r.word is None))
 
 
 def severity(model: SeverityModel, text: Column) -> Column:
