@@ -140,7 +140,7 @@ def _advance(fit: RunFit, states: dict[int, ClusterState], stop: str, max_iter:
     fit.iterations += 1
     fit.assignment_centres = dict(previous)
     fit.clusters = states
-    fit.sse_history.append(sum(c.spread for c in states.values()))
+    fit.sse_history.append(sum((c.spread for c in states.values()), 0.0))
     dropped = any(cid not in states for cid in previous)
     fit.movement = sum(sum((a - b) ** 2 for a, b in zip(states[cid].centre, previous[cid])) for cid in states)
     fit.centres = {cid: s.centre for cid, s in sorted(states.items())}

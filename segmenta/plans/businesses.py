@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segmenta.functions.text import distinct_lowered
+from segmenta.functions.text import CATEGORY_DELIMITER, distinct_lowered
 from segmenta.operators import prepare as ops
+from segmenta.operators.itemsets import frequent_sets
 from segmenta.plans import prepare, single_fit, tables
 from segmenta.session import new_output_dir
 from segmenta.sources.points import POINT_COLUMNS
@@ -27,6 +28,13 @@ def category_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
                  F.stddev_pop("rating").alias("rating_stddev"), F.avg("review_count").alias("avg_reviews")))
 
 
+def category_sets(spark: SparkSession, tables_dir: str, least_share: float = 0.005) -> DataFrame:
+    """The sets of two or more categories that at least this share of all businesses combine."""
+    current = ops.dedupe_businesses(tables.points(spark, tables_dir, ["line_id", "business_id", "review_count", "categories"]))
+    found = frequent_sets(current.select(distinct_lowered("categories").alias("items")), least_share)
+    return found.select(F.array_join("items", CATEGORY_DELIMITER).alias("categories"), "size", "n", "share", "lift")
+
+
 def area_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every postal area with its businesses, their reviews and mean rating, and the reviews per resident.
 

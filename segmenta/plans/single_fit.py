@@ -20,7 +20,8 @@ from segmenta.operators.assign import assign_nearest
 from segmenta.operators.silhouette import silhouettes
 from segmenta.plans import tables
 from segmenta.session import new_output_dir
-from segmenta.sources.points import rejected_counts
+from segmenta.sources.listings import read_text_lines
+from segmenta.sources.points import read_points, rejected_counts
 from segmenta.sources.runs import Run
 
 CLUSTER_SCHEMA = "cluster_id int, rating double, popularity double, size long"
@@ -51,13 +52,25 @@ def kmeans_single_fit(spark: SparkSession, tables_dir: str, k: int = 4, max_iter
 
     Also writes the malformed-line counts and the text report to ``output_dir``.
     """
+    return cluster_lines(tables.lines(spark, tables_dir, "point_lines"), k, max_iter, tol, output_dir)
+
+
+def cluster_text_folder(spark: SparkSession, folder: str, k: int = 4, max_iter: int = 20, tol: float = 0.01,
+                        output_dir: str | None = None) -> DataFrame:
+    """As ``kmeans_single_fit``, for a folder of text files with a nine-field line for each business."""
+    return cluster_lines(tables.spread(read_text_lines(spark, folder)), k, max_iter, tol, output_dir)
+
+
+def cluster_lines(lines: DataFrame, k: int, max_iter: int, tol: float, output_dir: str | None = None) -> DataFrame:
+    """Fit and describe the clusters of nine-field lines ``(line_id, value)``; earlier output is replaced."""
+    spark = lines.sparkSession
     out = output_dir.rstrip("/") if output_dir else new_output_dir(spark, "single-fit")
     rejects = Observation()
-    with tables.parsed_points(spark, tables_dir, tables.SEED_COLUMNS, rejects) as pts:
+    with tables.parsed_lines(lines, tables.SEED_COLUMNS, rejects) as pts:
         rejected_counts(spark, rejects).write.mode("overwrite").parquet(f"{out}/malformed")
         fit = fit_single(pts, k, max_iter, tol)
     clusters = clusters_frame(spark, fit)
-    write_report(clusters, last_assignment(tables.points(spark, tables_dir, tables.PROFILE_COLUMNS), fit), f"{out}/report")
+    write_report(clusters, last_assignment(read_points(lines, columns=tables.PROFILE_COLUMNS), fit), f"{out}/report")
     clusters.write.mode("overwrite").parquet(f"{out}/clusters")
     return spark.read.parquet(f"{out}/clusters")
 

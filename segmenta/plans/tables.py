@@ -8,7 +8,7 @@ JSON), ``census_lines`` (population CSV), ``keyed_lines`` (zip-keyed lines),
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -44,8 +44,8 @@ def points(spark: SparkSession, tables_dir: str, columns: Sequence[str] | None =
 
 
 @contextmanager
-def parsed_points(spark: SparkSession, tables_dir: str, columns: Sequence[str] | None = None,
-                  rejects: Observation | None = None) -> Iterator[DataFrame]:
+def parsed_lines(lines_df: DataFrame, columns: Sequence[str] | None = None,
+                 rejects: Observation | None = None) -> Iterator[DataFrame]:
     """Valid typed points, parsed once and kept for the length of a job.
 
     Jobs that seed, fit and then profile read the points three or more times;
@@ -56,7 +56,6 @@ def parsed_points(spark: SparkSession, tables_dir: str, columns: Sequence[str] |
     With ``rejects`` the dropped lines are counted by reason in the same
     scan; the cache is filled at once so the counts cover every line.
     """
-    lines_df = lines(spark, tables_dir, "point_lines")
     pts = read_points(lines_df, columns=columns, rejects=rejects).persist(StorageLevel.MEMORY_AND_DISK)
     if rejects is not None:
         pts.count()
@@ -66,6 +65,11 @@ def parsed_points(spark: SparkSession, tables_dir: str, columns: Sequence[str] |
         pts.unpersist()
 
 
+def parsed_points(spark: SparkSession, tables_dir: str, columns: Sequence[str] | None = None) -> AbstractContextManager[DataFrame]:
+    """The valid typed points of ``point_lines``, kept for the length of a job."""
+    return parsed_lines(lines(spark, tables_dir, "point_lines"), columns)
+
+
 # The columns a fit reads: the line key, the two features and the raw review count it averages.
 FIT_COLUMNS = ("line_id", "rating", "popularity", "review_count")
 # The columns seeding reads: the features and the id its hash is drawn from.

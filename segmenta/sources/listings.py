@@ -31,9 +31,12 @@ BAD_STARS = "bad_stars"
 BAD_REVIEW_COUNT = "bad_review_count"
 
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of text files as ``(line_id, value)``; ids are unique but not dense."""
-    return spark.read.text(path).select(F.monotonically_increasing_id().alias("line_id"), "value")
+def read_text_lines(spark: SparkSession, path: str, line_sep: str | None = None) -> DataFrame:
+    """Lines of text files as ``(line_id, value)``; ids are unique but not dense.
+
+    A line ends at LF, CR or CRLF, or only at ``line_sep`` where it is given.
+    """
+    return spark.read.text(path, lineSep=line_sep).select(F.monotonically_increasing_id().alias("line_id"), "value")
 
 
 def read_listings_raw(lines: DataFrame, keep_value: bool = False) -> DataFrame:
@@ -43,15 +46,17 @@ def read_listings_raw(lines: DataFrame, keep_value: bool = False) -> DataFrame:
     key or JSON null gives null. For a corrupt line all eight fields are null.
     ``keep_value`` also carries the raw line along.
 
-    The reader ignores what follows an object, so the line is read as the only
-    item of an array: other text, or a second object, then makes it corrupt.
+    The reader ignores what follows an object, so the line is read as the first
+    of two items of an array. The second holds a digest of the line, which no
+    line can contain: whatever else follows the object makes the line corrupt.
     """
-    items = F.from_json(F.concat(F.lit("["), F.col("value"), F.lit("]")), T.ArrayType(LISTING_SCHEMA),
-                        {"allowSingleQuotes": "false"})
-    parsed = F.when(F.col("value").rlike(r"\}\s*$"), items)
+    digest = F.md5(F.col("value").cast("binary"))
+    items = F.from_json(F.concat(F.lit("["), F.col("value"), F.lit(', {"business_id": "'), digest, F.lit('"}]')),
+                        T.ArrayType(LISTING_SCHEMA), {"allowSingleQuotes": "false"})
+    parsed = F.when(F.col("value").rlike(r"\}\s*$"), F.struct(items.alias("items"), digest.alias("digest")))
     extra = ["value"] if keep_value else []
-    j = (lines.select("line_id", *extra, parsed.alias("items"))
-         .select("line_id", *extra, F.when(F.size("items") == 1, F.get("items", 0)).alias("j")))
+    whole = (F.size("p.items") == 2) & (F.get("p.items", 1)["business_id"] == F.col("p.digest"))
+    j = lines.select("line_id", *extra, parsed.alias("p")).select("line_id", *extra, F.when(whole, F.get("p.items", 0)).alias("j"))
     corrupt = F.col("j").isNull()
     return j.select(
         "line_id",

@@ -1,10 +1,13 @@
 r"""Text and table sinks in the formats the clustering jobs exchange.
 
+A record ends with ``RECORD_END``, so fields may hold line breaks and are
+written exactly as given. Read such files with that separator; tools that read
+plain lines see one more control character at the end of each.
+
 Text lines carry no line number, so reading written lines back pairs them
 with their source rows by content: equal lines parse to equal records, and a
 join on a hash of the line, then its text (aggregated first, so repeated lines
-cost nothing), restores each row's ``line_id``. A line break inside a field is
-written as ``\n`` or ``\r``, and a backslash as two.
+cost nothing), gives each line of the files its ``line_id``.
 """
 
 from __future__ import annotations
@@ -17,6 +20,10 @@ from segmenta.sources.keyed import keyed_businesses
 from segmenta.sources.points import read_points
 
 
+#: The end of a written record: a record separator and a line break.
+RECORD_END = "\x1e\n"
+
+
 def business_keyed_line() -> Column:
     """``zip-joindelimiter-city-delimiter-state-...-categories`` with categories joined by ``@``."""
     payload = F.concat_ws(
@@ -42,32 +49,25 @@ def point_text_line() -> Column:
     )
 
 
-def one_line(line: str | Column) -> Column:
-    """The record as one line of a text file."""
-    c = F.col(line) if isinstance(line, str) else line
-    for char, written in (("\\", "\\\\"), ("\n", "\\n"), ("\r", "\\r")):
-        c = F.replace(c, F.lit(char), F.lit(written))
-    return c
-
-
 def write_lines(lines: DataFrame, path: str, sort: bool = True) -> None:
     """Write a one-column ``line`` frame as text files, replacing earlier output.
 
     ``sort`` orders each file by the whole line, as the keyed ingest outputs are ordered.
+    A record that holds ``RECORD_END`` itself cannot be told from two, so it stops the job.
     """
-    out = lines.select(one_line("line").alias("value"))
+    inside = F.contains("line", F.lit(RECORD_END))
+    out = lines.select(F.when(inside, F.raise_error(F.lit("a field holds the end of a record"))).otherwise(F.col("line")).alias("value"))
     if sort:
         out = out.sortWithinPartitions("value")
-    out.write.mode("overwrite").text(path)
+    out.write.mode("overwrite").text(path, lineSep=RECORD_END)
 
 
 def read_back(spark: SparkSession, path: str, originals: DataFrame) -> DataFrame:
-    """Written lines paired with the ``(line_id, line)`` rows they came from, as ``(line_id, value)``."""
-    written = (spark.read.text(path).groupBy("value").agg(F.count(F.lit(1)).alias("copies"))
+    """The files' lines as ``(line_id, value)``, numbered as the ``(line_id, line)`` rows they came from."""
+    written = (spark.read.text(path, lineSep=RECORD_END).groupBy("value").agg(F.count(F.lit(1)).alias("copies"))
                .select(F.xxhash64("value").alias("hash"), "value"))
-    lines = originals.select("line_id", "line", F.xxhash64(one_line("line")).alias("hash"))
-    return (lines.join(written, "hash").where(one_line("line") == F.col("value"))
-            .select("line_id", F.col("line").alias("value")))
+    lines = originals.select("line_id", "line", F.xxhash64("line").alias("hash"))
+    return lines.join(written, "hash").where("line = value").select("line_id", "value")
 
 
 def write_keyed_businesses(businesses: DataFrame, path: str) -> DataFrame:

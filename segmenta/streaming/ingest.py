@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from segmenta.session import lasting_dir
 from segmenta.sources.points import POINT_COLUMNS, count_malformed, read_points
-from segmenta.streaming.source import line_stream, run_until_drained, table_glob, write_batch
+from segmenta.streaming.source import LINE_SCHEMA, line_stream, run_until_drained, table_glob, write_batch
 
 
 def ingest_point_stream(lines: DataFrame, output_dir: str) -> None:
@@ -40,7 +40,8 @@ def ingest_point_stream(lines: DataFrame, output_dir: str) -> None:
 
 def ingested_points(spark: SparkSession, output_dir: str) -> DataFrame:
     """The typed points an ingest stream has written so far."""
-    return spark.read.parquet(f"{output_dir.rstrip('/')}/points").select(*POINT_COLUMNS)
+    schema = read_points(spark.createDataFrame([], LINE_SCHEMA)).schema  # nothing is written while nothing arrives
+    return spark.read.schema(schema).parquet(f"{output_dir.rstrip('/')}/points").select(*POINT_COLUMNS)
 
 
 def malformed_totals(spark: SparkSession, output_dir: str) -> DataFrame:
