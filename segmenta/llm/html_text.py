@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose text never belongs to an article.
-DROPPED = set("script style noscript template svg math iframe object canvas nav footer aside form button select "
+DROPPED = set("script style noscript template svg iframe object canvas nav footer aside button select "
               "textarea dialog menu head title audio video".split())
 BLOCKS = set("address article blockquote body caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 "
              "h4 h5 h6 header hgroup hr html li main ol p pre section summary table tbody td tfoot th thead tr ul".split())
@@ -32,6 +33,10 @@ AROUND = set("ad ads advert adverts advertisement banner breadcrumb breadcrumbs
 #: The same, but for the head of the article itself.
 HEADER, OF_ARTICLE = {"header", "masthead"}, {"article", "content", "entry", "post", "story"}
 ARTICLE = {"article", "main"}
+#: A form with one of these inside wraps the page; the text of other forms belongs to no article.
+PAGE = {"article", "main", "h1"}
+#: Elements that may stay unclosed.
+OPEN_ENDED = {"li", "p", "dt", "dd", "tr", "td", "th", "option"}
 #: An opening tag of the first kind ends an open element of the second kind.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
         "th": {"td", "th"}, "option": {"option"}} | {t: {"p"} for t in BLOCKS - {"li", "dt", "dd", "tr", "td", "th"}}
@@ -42,12 +47,13 @@ _CUT_TAG = re.compile(r"<[a-zA-Z/!][^<>]*\Z")
 
 
 class Node:
-    __slots__ = ("tag", "parts", "parent", "chars", "tags", "link_chars", "link_tags", "density", "total", "order")
+    __slots__ = ("tag", "parts", "parent", "chars", "tags", "link_chars", "link_tags", "density", "total", "in_article")
 
     def __init__(self, tag: str, parent: Node | None):
         self.tag, self.parent, self.parts = tag, parent, []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.total = 0.0
+        self.in_article = tag in ARTICLE or parent is not None and parent.in_article
 
 
 def _around(tag: str, attrs: list[tuple[str, str | None]], in_article: bool) -> bool:
@@ -59,6 +65,8 @@ def _around(tag: str, attrs: list[tuple[str, str | None]], in_article: bool) ->
         if name in ("class", "id", "role"):
             for word in (value or "").lower().split():
                 parts = re.split("[-_]", word)
+                if name == "id" and in_article:
+                    parts = [word]  # ids within an article name its sections, such as related-work
                 if parts[0] not in ("has", "no", "with", "without") and (parts[0] in AROUND or parts[-1] in AROUND):
                     return True
                 if parts[-1] in HEADER and parts[0] not in OF_ARTICLE and not in_article:
@@ -76,8 +84,17 @@ class _Tree(HTMLParser):
         self.root = self.here = Node("html", None)
         self.nodes = [self.root]
         self.skipped: list[str] = []
+        self.open = Counter()
+
+    def _close(self, node: Node) -> None:
+        """End an open element and all within it."""
+        while self.here is not node.parent:
+            self.open[self.here.tag] -= 1
+            self.here = self.here.parent
 
     def handle_starttag(self, tag, attrs):
+        if self.skipped and self.skipped[0] in ENDS.get(tag, ()) and not SCOPE & set(self.skipped):
+            self.skipped = []  # the skipped element was left unclosed
         if self.skipped:
             if tag not in VOID:
                 self.skipped.append(tag)
@@ -87,19 +104,17 @@ class _Tree(HTMLParser):
             while node.parent and node.tag not in ends and node.tag not in SCOPE:
                 node = node.parent
             if node.parent and node.tag in ends:
-                self.here = node.parent
+                self._close(node)
         if tag in VOID:
             self.here.parts.append("\n" if tag == "hr" else " ")
             return
-        node, in_article = self.here, False
-        while node and not in_article:
-            node, in_article = node.parent, node.tag in ARTICLE
-        if _around(tag, attrs, in_article):
+        if _around(tag, attrs, self.here.in_article):
             self.skipped.append(tag)
             return
         self.here = Node(tag, self.here)
         self.here.parent.parts.append(self.here)
         self.nodes.append(self.here)
+        self.open[tag] += 1
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -111,18 +126,38 @@ class _Tree(HTMLParser):
             if tag in self.skipped:
                 while self.skipped.pop() != tag:
                     pass
-            return
-        node = self.here
-        while node.parent and node.tag != tag:
-            node = node.parent
-        if node.parent:
-            self.here = node.parent
+                return
+            if self.skipped[0] not in OPEN_ENDED or not self.open[tag]:
+                return
+            self.skipped = []  # the end of its parent ends it too
+        if self.open[tag] > 0:
+            node = self.here
+            while node.tag != tag:
+                node = node.parent
+            self._close(node)
 
     def handle_data(self, data):
         if not self.skipped:
             self.here.parts.append(data)
 
 
+def _without_forms(nodes: list[Node]) -> list[Node]:
+    """The nodes without forms and what they hold, but for forms that wrap the page."""
+    wraps = set()
+    for node in reversed(nodes):
+        if node.parent and (node.tag in PAGE or id(node) in wraps):
+            wraps.add(id(node.parent))
+    kept, out = {id(nodes[0])}, nodes[:1]
+    for node in nodes[1:]:
+        if id(node.parent) in kept:
+            if node.tag == "form" and id(node) not in wraps:
+                node.parent.parts[node.parent.parts.index(node)] = " "
+            else:
+                kept.add(id(node))
+                out.append(node)
+    return out
+
+
 def _measure(nodes: list[Node]) -> None:
     """Counts of every subtree, then densities; children come after their parents in the list."""
     for node in reversed(nodes):
@@ -186,20 +221,21 @@ def main_text(html: str | None) -> str:
     tree = _Tree()
     tree.feed(_CUT_TAG.sub("", html or ""))
     tree.close()
-    _measure(tree.nodes)
-    best = max(tree.nodes, key=lambda n: n.total)  # of equal sums, the outermost and first
+    nodes = _without_forms(tree.nodes)
+    _measure(nodes)
+    best = max(nodes, key=lambda n: n.total)  # of equal sums, the outermost and first
     if not best.total:
         return "\n".join(_blocks(tree.root, None))
     threshold, node, article = best.density, best, None
     while node:
-        if node.tag in ARTICLE:
+        if node.tag == "article" or node.tag == "main" and not article:
             article = node  # an element that the page itself marks as the article is taken whole
         if node.parent:
             threshold = min(threshold, node.density)
         node = node.parent
     if article:
         return "\n".join(_blocks(article, None))
-    return "\n".join(_blocks(tree.root, _parts(tree.nodes, threshold) | {id(best)}))
+    return "\n".join(_blocks(tree.root, _parts(nodes, threshold) | {id(best)}))
 
 
 def extract_text(html: Column) -> Column:

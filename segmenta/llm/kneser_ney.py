@@ -12,7 +12,6 @@ the same probability; repeated rows are counted and get equal scores.
 
 from __future__ import annotations
 
-import re
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -23,6 +22,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from segmenta.llm.storage import place
 from segmenta.llm.wordhash import hashed_words, mix
 from segmenta.session import new_output_dir
 
@@ -32,6 +32,9 @@ HELD = 2_000_000
 #: A bigram's hash keeps this many leading bits of its context's, so that ranges of one hold the other.
 _CONTEXT_BITS = np.uint64(24)
 
+#: Ends the names of files with a count that takes more than 32 bits.
+WIDE = "-wide"
+
 _BLOCKS = "shard int, first binary, second binary, number binary"
 
 
@@ -108,21 +111,16 @@ def _counter(shards: int):
     return count
 
 
-def _place(folder: str) -> tuple[fs.FileSystem, str]:
-    if re.match(r"(file:)?/", folder):
-        return fs.LocalFileSystem(), re.sub("^file:/+", "/", folder)
-    return fs.FileSystem.from_uri(folder)
-
-
 def _write(folder: str, name: str, keys: np.ndarray, *numbers: np.ndarray) -> None:
     """Write under another name first: a task that runs twice leaves one whole file."""
-    store, path = _place(folder)
+    store, path = place(folder)
     part = f"{path}/.{name}-{uuid.uuid4().hex}"
+    kind = np.uint32 if max((int(n.max(initial=0)) for n in numbers), default=0) < 1 << 32 else np.uint64
     with store.open_output_stream(part) as out:
         out.write(keys.tobytes())
         for n in numbers:
-            out.write(n.astype(np.uint32).tobytes())
-    store.move(part, f"{path}/{name}")
+            out.write(n.astype(kind).tobytes())
+    store.move(part, f"{path}/{name}" + (WIDE if kind is np.uint64 else ""))
 
 
 def _by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[np.ndarray]]]:
@@ -157,7 +155,7 @@ def _bigram_merger(folder: str, shards: int):
             contexts, _, sums = _add(context[at], number, number == 1, number == 2, number > 2)
             _write(folder, f"contexts-{shard}", contexts, *sums)
             words, _, (before, total) = _add(token[at], np.ones(len(at), np.uint8), number)
-            yield _blocks(words, shards, words, before.astype(np.uint32), total.astype(np.uint32))
+            yield _blocks(words, shards, words, total.astype(np.uint64), before.astype(np.uint32))
             yield pa.RecordBatch.from_arrays([pa.array([-1 - shard], pa.int32()), *(pa.array([x], pa.binary()) for x in (_of_counts(number).tobytes(), b"", b""))],
                                              names=["shard", "first", "second", "number"])
 
@@ -169,7 +167,7 @@ def _word_merger(folder: str):
         def row(kind: str, totals: np.ndarray) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array([kind]), pa.array([totals.tolist()], pa.list_(pa.int64()))], names=["kind", "totals"])
 
-        for shard, (words, before, total) in _by_shard(batches):
+        for shard, (words, total, before) in _by_shard(batches):
             if shard < 0:
                 yield row("bigrams", words.view(np.int64))
                 continue
@@ -192,7 +190,7 @@ def train(docs: DataFrame, folder: str | None = None) -> Model:
     """Count the texts of docs and write the model to a folder that all executors share."""
     spark = docs.sparkSession
     folder = folder or new_output_dir(spark, "bigram-model")
-    store, path = _place(folder)
+    store, path = place(folder)
     store.create_dir(path, recursive=True)
     shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
     counted = docs.select("text").mapInArrow(_counter(shards), _BLOCKS)
@@ -215,11 +213,13 @@ class Arrays:
 
     def __init__(self, model: Model, kind: str, numbers: int):
         self.shards, self.numbers, self.parts = model.shards, numbers, []
-        store, path = _place(model.folder)
+        store, path = place(model.folder)
         there = {x.base_name: x for x in store.get_file_info(fs.FileSelector(path))}
         for shard in range(model.shards):
             info = there.get(f"{kind}-{shard}")
-            n = info.size // (8 + 4 * numbers) if info else 0
+            count = np.dtype(np.uint32 if info else np.uint64)
+            info = info or there.get(f"{kind}-{shard}{WIDE}")
+            n = info.size // (8 + count.itemsize * numbers) if info else 0
             if not n:
                 self.parts.append(None)
                 continue
@@ -227,7 +227,7 @@ class Arrays:
                 data = np.memmap(info.path, np.uint8, "r")
             else:
                 data = np.frombuffer(store.open_input_file(info.path).readall(), np.uint8)
-            self.parts.append((data[: 8 * n].view(np.uint64), data[8 * n :].view(np.uint32).reshape(numbers, n)))
+            self.parts.append((data[: 8 * n].view(np.uint64), data[8 * n :].view(count).reshape(numbers, n)))
 
     def look_up(self, keys: np.ndarray) -> np.ndarray:
         """The numbers of each key, a column a key; 0 for keys that are not there."""
@@ -294,6 +294,6 @@ def score_held_out(docs: DataFrame) -> DataFrame:
     scores = (docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), log_probability(model, F.col("text")).alias("s"))
               .select("doc_id", "held_out", "s.n_tokens", "s.n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "s.base_score", "s.score")
               .checkpoint())
-    store, path = _place(model.folder)
+    store, path = place(model.folder)
     store.delete_dir(path)
     return scores

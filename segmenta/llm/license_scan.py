@@ -264,9 +264,10 @@ def find_notices(text: Column, wordings: Mapping[str, Sequence[str]] = WORDINGS)
     kind = pa.list_(pa.struct([("license", pa.string()), ("notice", pa.string()), ("saved", pa.float64()), ("missing", words), ("added", words)]))
     scanners: list[Scanner] = []
 
+    known = license_texts()  # read here, as workers may lack the package
     def scan(texts: pa.Array) -> pa.Array:
         if not scanners:
-            scanners.append(Scanner(wordings))
+            scanners.append(Scanner(wordings, known))
         return pa.array([scanners[0].notices(text) if text else [] for text in texts.to_pylist()], kind)
 
     scan.__annotations__ = {"texts": pa.Array, "return": pa.Array}

@@ -71,7 +71,19 @@ def test_article_in_wrapped_sections():
 
 
 def test_deeply_nested_page():
-    assert html_text.main_text("<div>" * 5000 + "deep") == "deep"
+    assert html_text.main_text("<div>" * 100_000 + "deep" + "</span>" * 100_000) == "deep"
+
+
+@pytest.mark.parametrize("page,text", [
+    ("<body><ul><li class='nav-item'>Home<li class='nav-item'>About</ul><article><p>Text of it.</article>", "Text of it."),
+    ("<article><p class='notice'>Read this first<p>Text of it.<p>More.</article>", "Text of it.\nMore."),
+    ("<body><form action=x><input><article><h1>Title</h1><p>Text of it.</p><form>Mail <input></form></article></form>", "Title\nText of it."),
+    ("<article><h2 id='share-prices'>Prices</h2><section id='related-work'><p>Text with <math><mi>x</mi></math>.</p></section></article>", "Prices\nText with x."),
+    ("<main><article>" + "<p>One more sentence of a longer article.</p>" * 5 + "</article><div><h2>More stories</h2><ul><li><a href=a>One</a><li><a href=b>Two</a></ul></div></main>",
+     "\n".join(["One more sentence of a longer article."] * 5)),
+])
+def test_parts_that_belong_to_the_article(page, text):
+    assert html_text.main_text(page) == text
 
 
 def test_license_notices(spark):
@@ -154,6 +166,13 @@ def test_language_model(spark):
     assert sum(r.score for r in new) > 0.6 * sum(r.base_score for r in new)
 
 
+def test_counts_beyond_32_bits(scratch):
+    words = np.array([5, 1 << 60], np.uint64)
+    kneser_ney._write(scratch, "words-0", words, np.array([1, 2]), np.array([5_000_000_000, 3]))
+    found = kneser_ney.Arrays(kneser_ney.Model(scratch, 1), "words", 2).look_up(words)
+    assert found.tolist() == [[1, 2], [5_000_000_000, 3]]
+
+
 def test_probabilities_of_all_words_sum_to_one(spark, scratch):
     text = "a b a c a b d e a b c d a a b e f g a h i b b c"
     model = kneser_ney.train(documents(spark, [(1, text), (2, "a b j k"), (3, None)]), f"{scratch}/model")
