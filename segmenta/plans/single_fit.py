@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from segmenta.functions.distance import EUCLIDEAN
-from segmenta.operators import lloyd, profile, report, seeding
+from segmenta.operators import lloyd, mixture, profile, report, seeding
 from segmenta.operators.assign import assign_nearest
 from segmenta.operators.silhouette import silhouettes
 from segmenta.plans import tables
@@ -115,6 +115,17 @@ def score_each_k(spark: SparkSession, tables_dir: str, ks: Sequence[int] = (2, 3
         "k int, effective_k int, sse double, silhouette double, best boolean")
 
 
+def soft_segments(spark: SparkSession, tables_dir: str, k: int = 4, max_iter: int = 20, tol: float = 0.01) -> DataFrame:
+    """Every point's degree of membership in each segment, at six decimals; the segments start as the single fit's clusters."""
+    with tables.parsed_points(spark, tables_dir, tables.SEED_COLUMNS) as pts:
+        fit = fit_single(pts, k, max_iter, tol)
+        segments, _ = mixture.fit_mixture(last_assignment(pts.select("line_id", "rating", "popularity"), fit))
+    if segments is None:
+        return spark.createDataFrame([], "line_id long, cluster_id int, membership double")
+    labels = mixture.soft_labels(tables.points(spark, tables_dir, ["line_id", "rating", "popularity"]), segments)
+    return labels.withColumn("membership", F.round("membership", 6))
+
+
 def cluster_category_lift(spark: SparkSession, tables_dir: str, k: int = 4, max_iter: int = 20,
                           tol: float = 0.01) -> DataFrame:
     """Which categories set each cluster apart: their share in the cluster against their share overall."""
