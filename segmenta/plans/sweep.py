@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
+from itertools import combinations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -190,6 +191,49 @@ def best_run_per_k(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "k int, run_id int, metric string, sse double, effective_k int")
 
 
+def _shared_pairs(points: DataFrame, fits: Sequence[lloyd.RunFit]) -> dict[tuple[int, int], int]:
+    """For every two runs: how many pairs of points share a cluster in both.
+
+    Points are grouped by their clusters in all the runs first, so what two runs have in common is counted on few rows.
+    """
+    runs = [Run(f.run_id, f.run.k, f.run.metric, f.assignment_centres) for f in fits]
+    pairs = (points.groupBy("rating", "popularity").agg(F.count(F.lit(1)).alias("n"), F.min("line_id").alias("line_id")))
+    labels = (assign_runs(pairs, runs, keep=["line_id", "n"]).groupBy("line_id", "n")
+              .agg(F.sort_array(F.collect_list(F.struct("run_id", "cluster_id"))).alias("labels"))
+              .groupBy("labels").agg(F.sum("n").alias("n")))
+    both = (labels.select("labels", "n", F.posexplode("labels").alias("i", "a"))
+            .select("n", "a", F.explode(F.expr("slice(labels, i + 2, size(labels))")).alias("b"))
+            .groupBy("a", "b").agg(F.sum("n").cast("decimal(19, 0)").alias("n"))
+            .groupBy("a.run_id", F.col("b.run_id").alias("other")).agg(F.sum(F.expr("n * (n - 1)")).alias("n")))
+    return {(r.run_id, r.other): int(r.n) // 2 for r in both.collect()}
+
+
+def agreement(shared: int, first: int, second: int, total: int) -> float:
+    """The adjusted Rand index, from pairs of points: those that share a cluster in both runs, in each, and all."""
+    if first == second and first in (0, total):
+        return 1.0
+    expected = first * second / total
+    return (shared - expected) / ((first + second) / 2 - expected)
+
+
+def seed_sensitivity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per k and metric: how well the runs from different seeds agree, and the range of their errors."""
+    rows = []
+    with tables.parsed_points(spark, tables_dir, tables.FIT_COLUMNS) as pts:
+        groups: dict[tuple[int, str], list[lloyd.RunFit]] = {}
+        for f in fit_groups(pts, tables.runs(spark, tables_dir)):
+            groups.setdefault((f.run.k, f.run.metric), []).append(f)
+        for (k, metric), fits in sorted(groups.items()):
+            sizes = {f.run_id: [c.size for c in f.clusters.values()] for f in fits}
+            within = {i: sum(n * (n - 1) // 2 for n in s) for i, s in sizes.items()}
+            points = sum(sizes[fits[0].run_id])
+            shared = _shared_pairs(pts, fits) if len(fits) > 1 else {}
+            found = [agreement(shared.get((a, b), 0), within[a], within[b], points * (points - 1) // 2) for a, b in combinations(sorted(sizes), 2)]
+            errors = [f.sse for f in fits]
+            rows.append((k, metric, len(fits), sum(found) / len(found) if found else None, min(found, default=None), min(errors), max(errors)))
+    return spark.createDataFrame(rows, "k int, metric string, runs int, mean_agreement double, min_agreement double, min_sse double, max_sse double")
+
+
 WINNER_SCHEMA = ("k int, run_id int, cluster_id int, rating double, popularity double, size long, "
                  "avg_rating double, avg_reviews double")
 
