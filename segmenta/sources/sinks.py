@@ -2,7 +2,7 @@ r"""Text and table sinks in the formats the clustering jobs exchange.
 
 A record ends with ``RECORD_END``, so fields may hold line breaks and are
 written exactly as given. Read such files with that separator; tools that read
-plain lines see one more control character at the end of each.
+plain lines see one more line after each record, with a control character alone.
 
 Text lines carry no line number, so reading written lines back pairs them
 with their source rows by content: equal lines parse to equal records, and a
@@ -20,8 +20,8 @@ from segmenta.sources.keyed import keyed_businesses
 from segmenta.sources.points import read_points
 
 
-#: The end of a written record: a record separator and a line break.
-RECORD_END = "\x1e\n"
+#: The end of a written record: a line that holds a record separator alone.
+RECORD_END = "\n\x1e\n"
 
 
 def business_keyed_line() -> Column:
@@ -55,7 +55,7 @@ def write_lines(lines: DataFrame, path: str, sort: bool = True) -> None:
     ``sort`` orders each file by the whole line, as the keyed ingest outputs are ordered.
     A record that holds ``RECORD_END`` itself cannot be told from two, so it stops the job.
     """
-    inside = F.contains("line", F.lit(RECORD_END))
+    inside = F.instr(F.concat("line", F.lit(RECORD_END)), RECORD_END) <= F.length("line")
     out = lines.select(F.when(inside, F.raise_error(F.lit("a field holds the end of a record"))).otherwise(F.col("line")).alias("value"))
     if sort:
         out = out.sortWithinPartitions("value")
