@@ -13,10 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from segmenta.operators import prepare as ops
 from segmenta.plans import tables
-from segmenta.session import lasting_dir
 from segmenta.sources.listings import BUSINESS_COLUMNS, project_businesses, quarantine_listings, read_listings_raw
 from segmenta.sources.points import POINT_COLUMNS
-from segmenta.streaming.source import LINE_SCHEMA, line_stream, run_until_drained, table_glob, write_batch
+from segmenta.streaming.source import LINE_SCHEMA, line_stream, progress_dir, run_until_drained, table_glob, write_batch
 
 
 def follow_listings(lines: DataFrame, output_dir: str) -> None:
@@ -37,7 +36,8 @@ def current_points(records: DataFrame, areas: DataFrame) -> DataFrame:
 
 def stream_current_points(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream ``listing_lines`` into the table of current points and return it."""
-    out = output_dir.rstrip("/") if output_dir else lasting_dir(spark, "current-points", tables_dir)
-    follow_listings(line_stream(spark, table_glob(tables_dir, "listing_lines")), out)
+    source = table_glob(tables_dir, "listing_lines")
+    out = output_dir.rstrip("/") if output_dir else progress_dir(spark, "current-points", source)
+    follow_listings(line_stream(spark, source), out)
     schema = project_businesses(read_listings_raw(spark.createDataFrame([], LINE_SCHEMA))).schema  # nothing is written while nothing arrives
     return current_points(spark.read.schema(schema).parquet(f"{out}/records"), tables.census_areas(spark, tables_dir))

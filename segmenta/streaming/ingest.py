@@ -12,9 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segmenta.session import lasting_dir
 from segmenta.sources.points import POINT_COLUMNS, count_malformed, read_points
-from segmenta.streaming.source import LINE_SCHEMA, line_stream, run_until_drained, table_glob, write_batch
+from segmenta.streaming.source import LINE_SCHEMA, line_stream, progress_dir, run_until_drained, table_glob, write_batch
 
 
 def ingest_point_stream(lines: DataFrame, output_dir: str) -> None:
@@ -52,6 +51,7 @@ def malformed_totals(spark: SparkSession, output_dir: str) -> DataFrame:
 
 def streaming_point_ingest(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream ``point_lines`` into a typed point table and return the table."""
-    out = output_dir.rstrip("/") if output_dir else lasting_dir(spark, "point-stream", tables_dir)
-    ingest_point_stream(line_stream(spark, table_glob(tables_dir, "point_lines")), out)
+    source = table_glob(tables_dir, "point_lines")
+    out = output_dir.rstrip("/") if output_dir else progress_dir(spark, "point-stream", source)
+    ingest_point_stream(line_stream(spark, source), out)
     return ingested_points(spark, out)

@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 from segmenta.functions.distance import EUCLIDEAN
 from segmenta.operators.assign import assign_nearest
 from segmenta.plans import tables
-from segmenta.session import lasting_dir
 from segmenta.sources.points import read_points
-from segmenta.streaming.source import line_stream, run_until_drained, table_glob, write_batch
+from segmenta.streaming.source import line_stream, progress_dir, run_until_drained, table_glob, write_batch
 
 CENTRE_SCHEMA = "cluster_id int, rating double, popularity double, weight double"
 # The point columns the online jobs read.
@@ -61,9 +60,10 @@ def current_counts(spark: SparkSession, output_dir: str) -> DataFrame:
 def streaming_cluster_counts(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Running point counts per initial centre of the first configuration, fed by ``point_lines``."""
     centres = tables.first_run(spark, tables_dir).centres
-    out = output_dir.rstrip("/") if output_dir else lasting_dir(
-        spark, "cluster-count-stream", tables_dir, str(sorted(centres.items())))
-    running_cluster_counts(line_stream(spark, table_glob(tables_dir, "point_lines")), centres, out)
+    source = table_glob(tables_dir, "point_lines")
+    out = output_dir.rstrip("/") if output_dir else progress_dir(
+        spark, "cluster-count-stream", source, str(sorted(centres.items())))
+    running_cluster_counts(line_stream(spark, source), centres, out)
     return current_counts(spark, out)
 
 
@@ -119,7 +119,8 @@ def streaming_kmeans(spark: SparkSession, tables_dir: str, output_dir: str | Non
                      decay: float = 1.0) -> DataFrame:
     """Online centres fed by ``point_lines``, starting from the first configuration's seeds."""
     initial = tables.first_run(spark, tables_dir).centres
-    out = output_dir.rstrip("/") if output_dir else lasting_dir(
-        spark, "online-kmeans", tables_dir, str(sorted(initial.items())), str(decay))
-    online_kmeans(line_stream(spark, table_glob(tables_dir, "point_lines")), initial, out, decay)
+    source = table_glob(tables_dir, "point_lines")
+    out = output_dir.rstrip("/") if output_dir else progress_dir(
+        spark, "online-kmeans", source, str(sorted(initial.items())), str(decay))
+    online_kmeans(line_stream(spark, source), initial, out, decay)
     return current_centres(spark, out)

@@ -94,3 +94,21 @@ def test_single_fit_writes_reject_counts_of_the_same_scan(spark, small_tables, s
     written = {r["reason"]: r["n"] for r in spark.read.parquet(f"{scratch}/malformed").collect()}
     expected = {r["reason"]: r["n"] for r in count_malformed(tables.lines(spark, small_tables, "point_lines")).collect()}
     assert written == expected and written
+
+
+def test_a_replaced_table_starts_anew_and_an_added_file_does_not(spark, small_tables, scratch):
+    lines = tables.lines(spark, small_tables, "point_lines").orderBy("line_id")
+    table = f"{scratch}/point_lines.parquet"
+
+    def ingested():
+        return sorted(r["line_id"] for r in ingest.streaming_point_ingest(spark, scratch).collect())
+
+    def valid(n):
+        return sorted(r["line_id"] for r in read_points(lines.limit(n)).collect())
+
+    lines.limit(300).write.parquet(table)
+    assert ingested() == ingested() == valid(300)
+    lines.limit(350).exceptAll(lines.limit(300)).write.mode("append").parquet(table)
+    assert ingested() == valid(350)
+    lines.limit(100).write.mode("overwrite").parquet(table)
+    assert ingested() == valid(100)
