@@ -1,9 +1,8 @@
 """Preparation: deduplicate businesses, resolve one population per area, join them.
 
-The join is many businesses to one area. The area side is one row per
-postal code, so its size is bounded by the number of postal areas, not by
-the number of businesses; it is broadcast only after its row count is
-checked, and otherwise joined by shuffle with AQE splitting hot zips.
+The join is many businesses to one area. Spark broadcasts the area side while
+its measured bytes stay below the session's threshold; beyond that it joins by
+a shuffle, in which adaptive execution splits hot zips.
 """
 
 from __future__ import annotations
@@ -14,9 +13,6 @@ from pyspark.sql import functions as F
 from segmenta.sources.listings import BUSINESS_COLUMNS
 from segmenta.sources.points import popularity
 
-# Broadcast the per-area table only up to this many rows (a few tens of MB).
-AREA_BROADCAST_ROWS = 1_000_000
-
 
 def area_population(areas: DataFrame) -> DataFrame:
     """One row per zip: the largest population given, the accepted lines, and whether they disagree."""
@@ -26,30 +22,19 @@ def area_population(areas: DataFrame) -> DataFrame:
                  (F.min("population") != F.max("population")).alias("conflicting")))
 
 
-def _area_side(per_zip: DataFrame, broadcast_rows: int) -> DataFrame:
-    """The per-area table, broadcast when its checked row count is within the limit."""
-    rows = per_zip.count()
-    return F.broadcast(per_zip) if rows <= broadcast_rows else per_zip
-
-
-def join_population(businesses: DataFrame, areas: DataFrame,
-                    broadcast_rows: int = AREA_BROADCAST_ROWS) -> DataFrame:
+def join_population(businesses: DataFrame, areas: DataFrame) -> DataFrame:
     """Every business whose zip equals an area zip exactly, with that area's (largest) population.
 
     Businesses without an area are dropped; repeated businesses stay repeated
     and no business is multiplied, since the area side has one row per zip.
     """
     per_zip = area_population(areas).select("zip", "population")
-    right = _area_side(per_zip, broadcast_rows)
-    return businesses.join(right, "zip", "inner").select(*BUSINESS_COLUMNS, "population")
+    return businesses.join(per_zip, "zip", "inner").select(*BUSINESS_COLUMNS, "population")
 
 
-def unmatched_businesses(businesses: DataFrame, areas: DataFrame,
-                         broadcast_rows: int = AREA_BROADCAST_ROWS) -> DataFrame:
+def unmatched_businesses(businesses: DataFrame, areas: DataFrame) -> DataFrame:
     """Businesses the population join drops: their zip matches no area (empty and foreign codes included)."""
-    per_zip = area_population(areas).select("zip")
-    right = _area_side(per_zip, broadcast_rows)
-    return businesses.join(right, "zip", "left_anti")
+    return businesses.join(area_population(areas).select("zip"), "zip", "left_anti")
 
 
 def unmatched_by_state(businesses: DataFrame, areas: DataFrame) -> DataFrame:

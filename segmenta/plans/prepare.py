@@ -35,7 +35,7 @@ def project_businesses(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarantine_listings(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Listing lines that cannot become businesses, with their reason, written apart from the good ones."""
     out = _out(spark, output_dir, "listings")
-    return _classified_listings(tables.lines(spark, tables_dir, "listing_lines"), out)[1]
+    return _written_apart(_classified(tables.lines(spark, tables_dir, "listing_lines")), out, "listings")[1]
 
 
 def split_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,44 +73,46 @@ def unmatched_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.unmatched_by_state(tables.businesses(spark, tables_dir), tables.census_areas(spark, tables_dir))
 
 
-def _classified_listings(lines: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
-    """Parse the listings once and write every line, partitioned into good rows and quarantined ones.
+def _classified(lines: DataFrame) -> DataFrame:
+    """Typed fields of every listing line, with the ``reason`` why a line is bad, and such a line unchanged."""
+    typed = listings.classify_listings(listings.read_listings_raw(lines, keep_value=True))
+    return typed.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
 
-    Returns ``(businesses, quarantine)`` read back from the written table, so
-    later steps never parse the JSON a second time.
+
+def _written_apart(rows: DataFrame, out: str, name: str) -> tuple[DataFrame, DataFrame]:
+    """Write rows without a ``reason`` apart from the quarantined ones, and count these by reason.
+
+    Returns ``(good, quarantine)`` read back from the one written table, so
+    the JSON is parsed once and nothing is stored twice.
     """
-    raw = listings.read_listings_raw(lines, keep_value=True)
-    typed = listings.classify_listings(raw)
-    status = F.when(F.col("reason").isNull(), F.lit("good")).otherwise(F.lit("quarantine"))
-    kept = (typed.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
-            .withColumn("status", status))
-    kept.write.mode("overwrite").partitionBy("status").parquet(f"{out}/listings")
-    stored = lines.sparkSession.read.schema(kept.schema).parquet(f"{out}/listings")
-    good = stored.filter(F.col("status") == "good").select(*listings.BUSINESS_COLUMNS)
+    kept = rows.withColumn("status", F.when(F.col("reason").isNull(), F.lit("good")).otherwise(F.lit("quarantine")))
+    kept.write.mode("overwrite").partitionBy("status").parquet(f"{out}/{name}")
+    stored = rows.sparkSession.read.schema(kept.schema).parquet(f"{out}/{name}")
     bad = stored.filter(F.col("status") == "quarantine").select("line_id", "reason", "value")
-    return good, bad
+    bad.groupBy("reason").agg(F.count(F.lit(1)).alias("n")) \
+        .write.mode("overwrite").parquet(f"{out}/quarantine_counts")
+    return stored.filter(F.col("status") == "good"), bad
 
 
 def good_listings(lines: DataFrame, out: str) -> DataFrame:
     """Typed businesses of listing lines; the bad lines are written apart and counted by reason."""
-    good, bad = _classified_listings(lines, out)
-    bad.groupBy("reason").agg(F.count(F.lit(1)).alias("n")) \
-        .write.mode("overwrite").parquet(f"{out}/quarantine_counts")
-    return good
+    return _written_apart(_classified(lines), out, "listings")[0].select(*listings.BUSINESS_COLUMNS)
 
 
 def _written_points(listing_lines: DataFrame, areas: DataFrame, out: str) -> DataFrame:
-    points = ops.prepare_points(good_listings(listing_lines, out), areas).select(*POINT_COLUMNS)
-    points.write.mode("overwrite").parquet(f"{out}/points")
-    return points.sparkSession.read.schema(points.schema).parquet(f"{out}/points")
+    per_zip = ops.area_population(areas).select("zip", "population")
+    # bad lines pass the join, so that one scan writes them and the points
+    rows = (_classified(listing_lines).join(per_zip, "zip", "left")
+            .where(F.col("reason").isNotNull() | F.col("population").isNotNull()))
+    return _written_apart(ops.with_popularity(rows), out, "points")[0].select(*POINT_COLUMNS)
 
 
 def prepare_points(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Listings and census lines to typed points joined to their area population.
 
-    Listings are parsed once with an explicit schema and written apart as
-    good rows and quarantined lines (with reason counts); the points are
-    written as a Parquet table and returned read back from it.
+    Listings are parsed once with an explicit schema. One Parquet table holds
+    the points and, apart from them, the quarantined lines, which are also
+    counted by reason; the points are returned read back from it.
     """
     out = _out(spark, output_dir, "prepared")
     return _written_points(tables.lines(spark, tables_dir, "listing_lines"), tables.census_areas(spark, tables_dir), out)
@@ -133,10 +135,9 @@ def ingest_listings(spark: SparkSession, tables_dir: str, output_dir: str | None
     Returns ``(line_id, line)`` for the written lines.
     """
     out = _out(spark, output_dir, "keyed-businesses")
-    good = good_listings(tables.lines(spark, tables_dir, "listing_lines"), out)
-    good.select("line_id", sinks.business_keyed_line().alias("line")) \
-        .write.mode("overwrite").parquet(f"{out}/lines")
-    written = spark.read.parquet(f"{out}/lines")
+    rows = _classified(tables.lines(spark, tables_dir, "listing_lines"))
+    line = F.when(F.col("reason").isNull(), sinks.business_keyed_line())
+    written = _written_apart(rows.select("line_id", line.alias("line"), "reason", "value"), out, "lines")[0].select("line_id", "line")
     sinks.write_lines(written.select("line"), f"{out}/businesses")
     return written
 

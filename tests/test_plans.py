@@ -1,4 +1,4 @@
-"""Plan shape: no Python evaluation, no shuffle in assignment, a checked broadcast in the area join."""
+"""Plan shape: no Python evaluation, no shuffle in assignment, a broadcast by size in the area join."""
 
 from __future__ import annotations
 
@@ -28,12 +28,13 @@ def test_profiles_aggregate_partially_without_python(spark, small_tables):
 
 
 def test_area_join_is_broadcast_when_small_and_shuffled_when_not(spark, small_tables):
+    # no job runs while the join is planned
     businesses = tables.businesses(spark, small_tables)
     areas = tables.census_areas(spark, small_tables)
     assert "BroadcastHashJoin" in _plan(prepare.join_population(businesses, areas))
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        shuffled = _plan(prepare.join_population(businesses, areas, broadcast_rows=0))
+        shuffled = _plan(prepare.join_population(businesses, areas))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "BroadcastHashJoin" not in shuffled

@@ -34,10 +34,14 @@ def test_integer_division_popularity(businesses, areas):
     assert got == {"b1": 1.0, "b2": 1.0, "b3": 2.0, "b4": 8.0, "b5": 8.0, "b6": 11.0}
 
 
-def test_join_never_multiplies_and_shuffled_join_agrees(businesses, areas):
+def test_join_never_multiplies_and_shuffled_join_agrees(spark, businesses, areas):
     broadcast = prepare.join_population(businesses, areas)
-    shuffled = prepare.join_population(businesses, areas, broadcast_rows=0)
-    assert sorted(map(tuple, broadcast.collect())) == sorted(map(tuple, shuffled.collect()))
+    rows = sorted(map(tuple, broadcast.collect()))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert sorted(map(tuple, prepare.join_population(businesses, areas).collect())) == rows
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert broadcast.groupBy("line_id").count().filter("count > 1").count() == 0
 
 
