@@ -10,6 +10,7 @@ from itertools import combinations
 
 from segmenta.operators.itemsets import frequent_sets
 from segmenta.operators.nearest import nearest_with_common_tag
+from segmenta.operators.shortage import fewest_for_population
 from segmenta.plans import businesses, places
 
 
@@ -64,3 +65,22 @@ def test_frequent_sets_as_by_full_enumeration(spark):
 def test_category_sets_hold_their_subsets(spark, small_tables):
     got = {frozenset(r.categories.split("@")): r.n for r in businesses.category_sets(spark, small_tables).collect()}
     assert got and all(got[frozenset(part)] >= n for s, n in got.items() for k in range(2, len(s)) for part in combinations(s, k))
+
+
+def test_scarcest_areas_as_by_comparing_all(spark):
+    rng = random.Random(3)
+    # few sizes, and rare tags among many residents, so that shortages tie at six decimals
+    areas = [(f"{i:03}", rng.choice([5, 900, 901, 902, 2_000_000, 2_000_001])) for i in range(80)]
+    counts = [(t, z, rng.randint(1, 30)) for t, share in (("rare", 0.02), ("some", 0.3), ("everywhere", 1)) for z, _ in areas if rng.random() < share]
+    counts.append(("single", "004", 1))
+    people = sum(p for _, p in areas)
+    want = []
+    for tag in {c[0] for c in counts}:
+        own = {z: n for t, z, n in counts if t == tag}
+        rows = sorted((-round(p * sum(own.values()) / people - own.get(z, 0), 6), z, p, own.get(z, 0)) for z, p in areas)
+        want += [(tag, i + 1, z, p, n) for i, (_, z, p, n) in enumerate(rows[:5])]
+    counts_df = spark.createDataFrame(counts, "tag string, zip string, n long")
+    areas_df = spark.createDataFrame(areas, "zip string, population int")
+    assert sorted(tuple(r)[:5] for r in fewest_for_population(counts_df, areas_df).collect()) == sorted(want)
+    assert fewest_for_population(counts_df.limit(0), areas_df).count() == 0
+    assert fewest_for_population(counts_df.where("zip = '004'"), areas_df.where("zip = '004'")).count() == len({t for t, z, _ in counts if z == "004"})
