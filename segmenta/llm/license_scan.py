@@ -1,10 +1,10 @@
-"""License notices in documents by word alignment and conditional compression.
+"""License notices in documents by conditional compression, confirmed by their exact wording.
 
 Three kinds of notice are found, wherever lines break and whatever comment marks stand between the words: the usual short
 wordings and file headers, passages of the license texts themselves, and SPDX tags. A wording matches where few of its
-words differ and no difference touches a word that tells licenses apart, such as a version. Of notices that overlap, the
-one with most words in place stays; between equal ones, the license whose texts, as a raw Zstandard dictionary, save most
-bytes of the notice.
+words differ and no difference touches a word that tells licenses apart, such as a version. Each such block of words is
+compressed with the license's texts as a raw Zstandard dictionary. Of blocks that overlap, the one wins for which this saves
+most bytes; its differences from the usual wording are reported with it.
 
 Defined results: null and empty texts have no notice; equal texts give equal results; remaining ties go to the license
 named first in the table of wordings; other columns pass through.
@@ -187,10 +187,12 @@ class Scanner:
     def _runs(coded: np.ndarray) -> np.ndarray:
         return ngrams((coded.astype(np.uint64) + np.uint64(1)) * np.uint64(0xD6E8FEB86659FD93), RUN)
 
-    def saved(self, notice: str, name: str) -> float:
-        """The share of the notice's compressed size that the license's texts save."""
+    def saved(self, notice: str, name: str) -> tuple[int, float]:
+        """How many bytes of the notice's compressed size the license's texts save, and which share."""
         data = notice.encode("utf-8", "replace")
-        return 1 - len(self.given[name].compress(data)) / len(self.plain.compress(data))
+        alone = len(self.plain.compress(data))
+        less = alone - len(self.given[name].compress(data))
+        return less, round(less / alone, 4)
 
     def _worded(self, words: list[str], own: np.ndarray) -> Iterator[_Found]:
         for (name, text, known), member in zip(self.wordings, self.member):
@@ -234,7 +236,7 @@ class Scanner:
         for tag in _TAG.finditer(document):
             for x in filter(None, _TAGGED.findall(tag[1])):
                 name = re.sub(r"(-only|-or-later|\+)$", "", x)
-                saved = round(self.saved(tag[0], name), 4) if name in self.given else 0.0
+                saved = self.saved(tag[0], name)[1] if name in self.given else 0.0
                 yield tag.start(), {"license": name, "notice": tag[0], "saved": saved, "missing": [], "added": []}
 
     def notices(self, document: str) -> list[dict]:
@@ -246,14 +248,15 @@ class Scanner:
         for x in (*self._worded(words, own), *self._quoted(own)):
             end = spans[x.end - 1][1]
             notice = document[spans[x.start][0] : end] + _CLOSING.match(document, end)[0]
-            found.append((-x.same, len(x.missing) + len(x.added), -self.saved(notice, x.license), self.order[x.license], x, notice))
+            less, share = self.saved(notice, x.license)
+            found.append((-less, len(x.missing) + len(x.added), -x.same, self.order[x.license], share, x, notice))
         out, taken = list(self._tagged(document)), np.zeros(len(words), bool)
-        for *_, saved, _, x, notice in sorted(found, key=lambda f: f[:4]):
+        for *_, share, x, notice in sorted(found, key=lambda f: f[:4]):
             if not taken[x.start : x.end].any():
                 taken[x.start : x.end] = True
                 if x.quoted:
                     x.missing, x.added = _differences(x.quoted, words[x.start : x.end])
-                out.append((spans[x.start][0], {"license": x.license, "notice": notice, "saved": round(-saved, 4),
+                out.append((spans[x.start][0], {"license": x.license, "notice": notice, "saved": share,
                                                 "missing": x.missing, "added": x.added}))
         return [x for _, x in sorted(out, key=lambda f: f[0])]
 

@@ -116,6 +116,17 @@ def test_license_headers_texts_and_tags():
     assert found("It is a public right to ask for permission and a licence.") == []
 
 
+def test_the_license_that_saves_most_bytes_wins():
+    texts = {"Long-1": "you may copy this work and share it with all who ask for it as long as this very text goes along",
+             "Short-1": "you may copy this work and share it"}
+    scanner = license_scan.Scanner({name: (text,) for name, text in texts.items()}, texts)
+    for name, text in texts.items():
+        (notice,) = scanner.notices("Before. " + text + ". After.")
+        assert notice["license"] == name and notice["missing"] == notice["added"] == []
+        assert notice["saved"] == scanner.saved(notice["notice"], name)[1] > 0
+        assert scanner.saved(notice["notice"], name)[0] == max(scanner.saved(notice["notice"], other)[0] for other in texts)
+
+
 def test_benchmark_texts_with_edits(spark):
     rng = random.Random(2)
     item = " ".join(words(rng, 40))
