@@ -6,7 +6,8 @@ documents up to a hash limit, so the target is met to within about half a docume
 owed again and again: each node draws half of its blocks without replacement, which splits its quotas between its two
 children exactly. A leaf is an output shard; it takes the next disjoint blocks of each source, and shuffles locally.
 
-What the tree and the joins carry has one row per source and block, whatever the number of documents.
+The tree gets deeper as the corpus grows, so shards and blocks keep a size that one task can sort. What the tree and the
+joins carry has one row per source and block.
 
 Defined results: null and empty texts have size 0 and are drawn like others; a null source is a source of its own,
 after all others; repeated rows are drawn alike; no documents, no rows; all other columns pass through.
@@ -14,15 +15,16 @@ after all others; repeated rows are drawn alike; no documents, no rows; all othe
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Blocks of each source.
-BLOCKS = 256
-#: The output has 2 ** LEVELS shards.
-LEVELS = 6
+#: The output has 2 ** LEVELS shards, or more where they would hold more than SHARD_WORDS words.
+LEVELS, SHARD_WORDS = 6, 32_000_000
+#: Blocks of each source for every shard.
+BLOCKS = 4
 
 _UNIFORM = "shiftrightunsigned(xxhash64({seed}L, node, s.no, i), 11) / 9007199254740992D"
 
@@ -70,11 +72,19 @@ def split_quotas(quotas: DataFrame, levels: int, seed: int) -> DataFrame:
             .select("s.no", "shard", F.col("s.owed").alias("quota")))
 
 
-def _keyed(docs: DataFrame, seed: int, blocks: int) -> DataFrame:
-    """Columns source, key (a document's place in its source's permutation), block and size, before `row`."""
+def tree_levels(words: int) -> int:
+    """How often the mix of so many words is halved."""
+    return max(LEVELS, math.ceil(math.log2(max(1, words) / SHARD_WORDS)))
+
+
+def _keyed(docs: DataFrame, seed: int) -> DataFrame:
+    """Columns source, key (a document's place in its source's permutation) and size, before `row`."""
     key = F.xxhash64(F.lit(seed).cast("long"), "doc_id", F.length("text"))
-    return (docs.select("source", key.alias("key"), word_count(F.col("text")).alias("size"), F.struct("*").alias("row"))
-            .withColumn("block", F.pmod("key", F.lit(blocks)).cast("int")))
+    return docs.select("source", key.alias("key"), word_count(F.col("text")).alias("size"), F.struct("*").alias("row"))
+
+
+def _in_blocks(rows: DataFrame, levels: int) -> DataFrame:
+    return rows.withColumn("block", F.pmod("key", F.lit(BLOCKS << levels)).cast("int"))
 
 
 def plan_draws(sizes: DataFrame, weights: Sequence[float] = (5, 2, 1), most: float = 3, levels: int = LEVELS,
@@ -118,21 +128,29 @@ def _drawn(rows: DataFrame, plan: DataFrame) -> DataFrame:
             .withColumn("draws", F.expr("filter(draws, d -> key <= d.limit)")))
 
 
-def words_taken(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: float = 3, levels: int = LEVELS,
-                blocks: int = BLOCKS, seed: int = 1) -> DataFrame:
+def _levels(sizes: DataFrame) -> int:
+    return tree_levels(sizes.agg(F.sum("size")).first()[0] or 0)
+
+
+def words_taken(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: float = 3, levels: int | None = None,
+                seed: int = 1) -> DataFrame:
     """Per document: doc_id, size, source_size, target, taken (words that the mix takes, repeats counted) and shards."""
-    rows = _keyed(docs, seed, blocks).select("row.doc_id", "source", "key", "block", "size").checkpoint()
+    rows = _keyed(docs, seed).select("row.doc_id", "source", "key", "size").checkpoint()
+    levels = _levels(rows) if levels is None else levels
+    rows = _in_blocks(rows, levels)
     plan = plan_draws(rows, weights, most, levels, seed)
     return _drawn(rows, plan).select("doc_id", "size", "source_size", "target", (F.col("size") * F.size("draws")).alias("taken"),
                                      F.expr("transform(draws, d -> d.shard)").alias("shards"))
 
 
-def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: float = 3, levels: int = LEVELS,
-        blocks: int = BLOCKS, seed: int = 1) -> DataFrame:
+def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: float = 3, levels: int | None = None,
+        seed: int = 1) -> DataFrame:
     """The mix itself: the drawn rows, repeats included, with `mix_shard` and `mix_copy`, each shard in random order."""
-    rows = _keyed(docs, seed, blocks)
-    plan = plan_draws(rows.select("source", "key", "block", "size").checkpoint(), weights, most, levels, seed)
-    drawn = _drawn(rows, plan).select("row", "key", F.explode("draws").alias("d"))
+    rows = _keyed(docs, seed)
+    sizes = rows.select("source", "key", "size").checkpoint()
+    levels = _levels(sizes) if levels is None else levels
+    plan = plan_draws(_in_blocks(sizes, levels), weights, most, levels, seed)
+    drawn = _drawn(_in_blocks(rows, levels), plan).select("row", "key", F.explode("draws").alias("d"))
     kept = [F.col("row")[c].alias(c) for c in docs.columns if c.lower() not in ("mix_shard", "mix_copy")]
     return (drawn.repartition(F.col("d.shard"))
             .sortWithinPartitions("d.shard", F.xxhash64("key", "d.copy", "d.shard"))

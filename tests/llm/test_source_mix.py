@@ -57,6 +57,13 @@ def test_quotas_split_exactly_and_at_random(spark):
     assert len({r.quota for r in rows if r.no == 1}) > 3
 
 
+def test_shards_keep_their_size_as_the_corpus_grows(spark):
+    assert [source_mix.tree_levels(n) for n in (0, 10**9, 2 * 10**9 + 10**8, 16 * 10**12)] == [6, 6, 7, 19]
+    rows = corpus()
+    got = source_mix.words_taken(documents(spark, rows), levels=9).agg(F.sum("taken"), F.sum("size")).first()
+    assert abs(got[0] - got[1]) <= 60 * 6
+
+
 def test_mix_holds_the_rows_that_are_taken(spark):
     docs = documents(spark, corpus() + odd_rows())
     mixed = source_mix.mix(docs)
