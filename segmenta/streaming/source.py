@@ -37,14 +37,15 @@ def progress_dir(spark: SparkSession, name: str, source: str, *settings: str) ->
     return f"{base}/{turn}"
 
 
-def line_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
+def line_stream(spark: SparkSession, source: str, bytes_per_batch: int = 4 << 30) -> DataFrame:
     """A stream of ``(line_id, value)`` rows from Parquet files arriving under ``source``.
 
-    ``source`` is a folder or a path pattern; each micro-batch takes at most
-    ``files_per_batch`` new files, in arrival order.
+    ``source`` is a folder or a path pattern; each micro-batch takes new files
+    in arrival order up to ``bytes_per_batch``, and one at least. Batches
+    have a fixed cost, so many small files are taken together.
     """
     return (spark.readStream.schema(LINE_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_batch)
+            .option("maxBytesPerTrigger", bytes_per_batch)
             .parquet(source))
 
 

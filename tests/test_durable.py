@@ -86,6 +86,16 @@ def test_running_counts_and_online_centres(spark, small_tables, scratch):
     assert sum(r["weight"] for r in centres) == sum(want.values())
 
 
+def test_small_files_that_have_arrived_are_taken_together(spark, small_tables, scratch):
+    _landing(spark, small_tables, f"{scratch}/landing", 4)
+    for size, batches in ({}, 1), ({"bytes_per_batch": 1}, 4):
+        out = f"{scratch}/{batches}"
+        ingest.ingest_point_stream(line_stream(spark, f"{scratch}/landing/*", **size), out)
+        points = ingest.ingested_points(spark, out)
+        assert points.count() == tables.points(spark, small_tables).count()
+        assert spark.read.parquet(f"{out}/points").select("batch_id").distinct().count() == batches
+
+
 def test_single_fit_writes_reject_counts_of_the_same_scan(spark, small_tables, scratch):
     from segmenta.plans import single_fit
     from segmenta.sources.points import count_malformed
