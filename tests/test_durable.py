@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from segmenta.plans import sweep, tables
 from segmenta.sources.points import read_points
-from segmenta.streaming import ingest, online
+from segmenta.streaming import current, ingest, online
 from segmenta.streaming.source import line_stream
 
 
@@ -96,6 +96,12 @@ def test_small_files_that_have_arrived_are_taken_together(spark, small_tables, s
         assert spark.read.parquet(f"{out}/points").select("batch_id").distinct().count() == batches
 
 
+def test_listings_in_small_files_are_taken_together(spark, small_tables, scratch):
+    tables.lines(spark, small_tables, "listing_lines").repartition(4).write.parquet(f"{scratch}/listings")
+    current.follow_listings(line_stream(spark, f"{scratch}/listings"), f"{scratch}/out")
+    assert spark.read.parquet(f"{scratch}/out/records").select("batch_id").distinct().count() == 1
+
+
 def test_single_fit_writes_reject_counts_of_the_same_scan(spark, small_tables, scratch):
     from segmenta.plans import single_fit
     from segmenta.sources.points import count_malformed
