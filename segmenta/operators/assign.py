@@ -66,7 +66,7 @@ def runs_literal(runs: Sequence[Run], features: Sequence[str] = FEATURES) -> tup
     return F.from_json(F.lit(json.dumps(items)), schema), width
 
 
-def _distance_to(features: Sequence[str], run: str, j: int) -> Column:
+def distance_to(features: Sequence[str], run: str, j: int) -> Column:
     """Distance of a point to centre j of the exploded run struct; +inf where there is no centre j.
 
     Stated as SQL text: the expression is the same every iteration, and one
@@ -92,7 +92,7 @@ def assign_runs(points: DataFrame, runs: Sequence[Run], features: Sequence[str]
     carried = list(dict.fromkeys([*cols, *features]))
     literal, width = runs_literal(runs, features)
     exploded = points.select(*carried, F.explode(literal).alias("_r"))
-    distances = {j: _distance_to(features, "_r", j) for j in range(width)}
+    distances = {j: distance_to(features, "_r", j) for j in range(width)}
     names = distance_names(distances)
     staged = exploded.select(F.col("_r.run_id").alias("run_id"), *carried,
                              *[distances[j].alias(n) for j, n in names.items()])

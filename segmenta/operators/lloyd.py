@@ -1,15 +1,15 @@
 """Lloyd iterations for many runs at once.
 
-One iteration is one scan of the persisted features: every point is
-assigned under every unfinished run (the runs travel as one constant array,
-so the generated code is the same every iteration), and a partially
-aggregated ``groupBy(run_id, cluster_id)`` returns counts, means and
-variances. Only those per-cluster numbers (runs x k rows) reach the
+One iteration is one scan of the points, packed once into small groups of
+neighbours: every group is assigned under every unfinished run, as a whole or,
+on a border between clusters, point by point (the runs travel as one constant
+array, so the generated code is the same every iteration), and a partially
+aggregated ``groupBy(run_id, cluster_id)`` returns counts, means and squares. Only those per-cluster numbers (runs x k rows) reach the
 driver, which decides the next centres and which runs are finished.
 
 The error of a clustering is the sum of squared Euclidean distances of its
 points to their cluster's mean, for Manhattan runs too; it is computed from
-the same pass as ``size * sum(var_pop(feature))`` per cluster.
+the same pass.
 """
 
 from __future__ import annotations
@@ -21,7 +21,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segmenta.operators.assign import FEATURES, assign_runs
+from segmenta.functions.distance import distance_names, nearest_among
+from segmenta.operators.assign import FEATURES, distance_to, runs_literal
 from segmenta.sources.runs import Run
 
 # How a fit decides it is done.
@@ -29,9 +30,13 @@ STOP_MOVEMENT = "movement"   # summed squared centre movement below tol, with no
 STOP_SSE = "sse"             # relative change of the error at most rel_tol, from the second iteration
 STOP_FIXED = "fixed"         # exactly max_iter iterations
 
-# Most runs assigned in one scan: each point is expanded once per run in the scan.
+# Most runs assigned in one scan: each group of points is expanded once per run in the scan.
 RUNS_PER_SCAN = 64
 
+# Different points in a group that is assigned as a whole where it can be, and bands that groups are cut from.
+GROUP_SIZE = 128
+BANDS = 64
+
 
 def cluster_stats(assigned: DataFrame, keys: Sequence[str], features: Sequence[str] = FEATURES,
                   extra_means: Sequence[str] = (), precision: int | None = 6) -> DataFrame:
@@ -117,19 +122,68 @@ def prepare_features(points: DataFrame, features: Sequence[str] = FEATURES,
     return slim
 
 
-def lloyd_pass(features_df: DataFrame, runs: Sequence[Run], features: Sequence[str] = FEATURES,
+def pack_points(points: DataFrame, features: Sequence[str] = FEATURES, extra_means: Sequence[str] = ()) -> DataFrame:
+    """The points in groups of neighbours: ``(whole, members, radius)``.
+
+    ``members`` are the group's different points and ``whole`` their summary, both with the mean of each feature
+    ``x<i>``, its summed squares around it ``q<i>``, the number of points ``n``, and sum and count of each extra.
+    No member is farther from the mean than ``radius`` under either metric. Points are ordered by bands of the first
+    feature, then by the others, so groups are compact; how they are cut never changes a result.
+    """
+    first, *others = features
+    bands = sorted(set(points.approxQuantile(first, [i / BANDS for i in range(1, BANDS)], 0.25 / BANDS)))
+    band = F.size(F.filter(F.array(*[F.lit(b) for b in bands]).cast("array<double>"), lambda b: b < F.col(first)))
+    extras = [a for i, e in enumerate(extra_means) for a in (F.sum(e).cast("double").alias(f"s{i}"), F.count(e).alias(f"c{i}"))]
+    order = ["band", *others, first]
+    different = (points.groupBy(*features).agg(F.count(F.lit(1)).alias("n"), *extras).withColumn("band", band)
+                 .repartitionByRange(*order).sortWithinPartitions(*order))
+    xs, sums = range(len(features)), [f"{c}{i}" for i in range(len(extra_means)) for c in "sc"]
+    member = F.struct(*[F.col(f).cast("double").alias(f"x{i}") for i, f in enumerate(features)],
+                      *[F.lit(0.0).alias(f"q{i}") for i in xs], "n", *sums)
+    groups = (different.select(F.expr(f"monotonically_increasing_id() div {GROUP_SIZE}").alias("part"), member.alias("m"))
+              .groupBy("part").agg(F.collect_list("m").alias("members"), F.sum("m.n").alias("n"), *[F.sum(f"m.{c}").alias(c) for c in sums],
+                                   *[F.expr(f"sum(m.n * m.x{i}) / sum(m.n)").alias(f"x{i}") for i in xs]))
+    squares = [F.expr(f"aggregate(members, 0D, (a, m) -> a + m.n * (m.x{i} - x{i}) * (m.x{i} - x{i}))").alias(f"q{i}") for i in xs]
+    radius = "array_max(transform(members, m -> " + " + ".join(f"abs(m.x{i} - x{i})" for i in xs) + "))"
+    return groups.select("*", *squares).select(F.struct(*[f"x{i}" for i in xs], *[f"q{i}" for i in xs], "n", *sums).alias("whole"),
+                                               "members", F.expr(radius).alias("radius"))
+
+
+def lloyd_pass(packed: DataFrame, runs: Sequence[Run], features: Sequence[str] = FEATURES,
                extra_means: Sequence[str] = (), precision: int | None = 6) -> dict[int, dict[int, ClusterState]]:
-    """One assign-and-average pass for all ``runs`` in one scan; returns per-run cluster states."""
-    assigned = assign_runs(features_df, runs, features, keep=[*features, *extra_means])
-    stats = cluster_stats(assigned, ["run_id", "cluster_id"], features, extra_means, precision)
+    """One assign-and-average pass for all ``runs`` in one scan of ``pack_points``; returns per-run cluster states.
+
+    By the triangle inequality a group belongs to one centre as a whole when every other is farther from its mean by
+    more than twice the radius. Only the members of groups on a border are assigned one by one.
+    """
+    xs = range(len(features))
+    literal, width = runs_literal(runs, features)
+    near = packed.select("*", F.explode(literal).alias("_r")).select("*", *[F.col(f"whole.x{i}").alias(f) for i, f in enumerate(features)])
+    distances = {j: distance_to(features, "_r", j) for j in range(width)}
+    names = distance_names(distances)
+    near = near.select("whole", "members", "radius", "_r", *[distances[j].alias(n) for j, n in names.items()])
+    least = f"least({', '.join(names.values())}, CAST('Infinity' AS DOUBLE))"
+    rivals = " + ".join(f"int({n} <= {least} * (1 + 1e-9) + 2.000001 * radius)" for n in names.values())
+    parts = (near.select("_r", F.explode(F.expr(f"CASE WHEN {rivals} = 1 THEN array(whole) ELSE members END")).alias("p"))
+             .select("_r", "p", *[F.col(f"p.x{i}").alias(f) for i, f in enumerate(features)]))
+    assigned = (parts.select("_r", "p", *[distances[j].alias(n) for j, n in names.items()])
+                .select("_r", "p", nearest_among(names).alias("cluster_id")))
+    # squares are summed around the centre, which is near the mean, to keep their digits
+    gaps = [f"(p.x{i} - get(_r.c{i}, cluster_id))" for i in xs]
+    stats = (assigned.select(F.col("_r.run_id").alias("run_id"), "cluster_id", "p.*", *[F.expr(g).alias(f"g{i}") for i, g in enumerate(gaps)])
+             .groupBy("run_id", "cluster_id")
+             .agg(F.sum("n").alias("size"), *[F.expr(f"sum(n * x{i}) / sum(n)").alias(f"mean{i}") for i in xs],
+                  F.expr(" + ".join(f"greatest(0D, sum(q{i} + n * g{i} * g{i}) - sum(n * g{i}) * sum(n * g{i}) / sum(n))" for i in xs)).alias("spread"),
+                  *[F.expr(f"sum(s{i}) / sum(c{i})").alias(f"extra{i}") for i in range(len(extra_means))])
+             .select("*", *[(F.col(f"mean{i}") if precision is None else F.round(f"mean{i}", precision)).alias(f"centre{i}") for i in xs]))
     out: dict[int, dict[int, ClusterState]] = {r.run_id: {} for r in runs}
     for row in stats.collect():
         out[row["run_id"]][row["cluster_id"]] = ClusterState(
             size=int(row["size"]),
-            mean=tuple(float(row[f"mean_{f}"]) for f in features),
-            centre=tuple(float(row[f]) for f in features),
+            mean=tuple(float(row[f"mean{i}"]) for i in xs),
+            centre=tuple(float(row[f"centre{i}"]) for i in xs),
             spread=float(row["spread"]),
-            extras={e: row[f"avg_{e}"] for e in extra_means},
+            extras={e: row[f"extra{i}"] for i, e in enumerate(extra_means)},
         )
     return out
 
@@ -167,8 +221,8 @@ def fit_runs_together(points: DataFrame, runs: Sequence[Run], stop: str = STOP_S
     without any centre ends with no clusters and no error. Each
     run stops by ``stop`` (see the module constants) or at ``max_iter``;
     ``on_finish`` is called as each run finishes, e.g. to record it durably,
-    and ``on_pass`` with the pass number after every iteration. The features
-    are persisted for the loop unless ``points`` is persisted already. Runs
+    and ``on_pass`` with the pass number after every iteration. The groups of
+    points that passes scan are persisted for the loop. Runs
     are independent, so more than ``runs_per_scan`` unfinished runs take
     several scans per iteration, which keeps each point's fan-out bounded.
     """
@@ -181,11 +235,9 @@ def fit_runs_together(points: DataFrame, runs: Sequence[Run], stop: str = STOP_S
         f.finished = not f.centres
         if f.finished and on_finish is not None:
             on_finish(f)
-    if points.is_cached:
-        persist = False
-    features_df = prepare_features(points, features, extra_means)
+    packed = pack_points(prepare_features(points, features, extra_means), features, extra_means)
     if persist:
-        features_df = features_df.persist(StorageLevel.MEMORY_AND_DISK)
+        packed = packed.persist(StorageLevel.MEMORY_AND_DISK)
     passes = 0
     try:
         while True:
@@ -195,7 +247,7 @@ def fit_runs_together(points: DataFrame, runs: Sequence[Run], stop: str = STOP_S
             states: dict[int, dict[int, ClusterState]] = {}
             for start in range(0, len(active), runs_per_scan):
                 group = [Run(f.run_id, f.run.k, f.run.metric, f.centres) for f in active[start:start + runs_per_scan]]
-                states.update(lloyd_pass(features_df, group, features, extra_means, precision))
+                states.update(lloyd_pass(packed, group, features, extra_means, precision))
             for f in active:
                 _advance(f, states[f.run_id], stop, max_iter, tol, rel_tol)
                 if f.finished and on_finish is not None:
@@ -205,7 +257,7 @@ def fit_runs_together(points: DataFrame, runs: Sequence[Run], stop: str = STOP_S
                 on_pass(passes)
     finally:
         if persist:
-            features_df.unpersist()
+            packed.unpersist()
     return fits
 
 

@@ -187,6 +187,25 @@ def test_runs_split_over_several_scans_fit_the_same(spark, small_tables):
     assert len(passes) == max(f.iterations for f in grouped)
 
 
+def test_groups_of_points_give_the_clusters_of_single_points(spark):
+    rng = np.random.default_rng(4)
+    rows = [(float(a), float(b), int(c) if c else None) for a, b, c in zip(rng.normal(size=6000), rng.exponential(size=6000), rng.integers(0, 9, 6000))]
+    rows += [(float(a), float(b), 1) for a in range(5) for b in range(5)] * 3
+    points = spark.createDataFrame(rows, "rating double, popularity double, review_count int")
+    # equal centres, a missing one, and ties between whole regions
+    runs = [Run(0, 3, "EU", {0: (0.0, 1.0), 1: (0.0, 1.0), 3: (1.0, 0.5)}), Run(1, 2, "MH", {0: (0.0, 0.0), 1: (1.0, 1.0)}),
+            Run(2, 4, "EU", {0: (-1.0, 0.2), 1: (1.0, 0.2), 2: (0.0, 3.0), 3: (4.0, 4.0)})]
+    packed = lloyd.pack_points(points, extra_means=["review_count"])
+    assert packed.count() < len(rows) / 50
+    got = lloyd.lloyd_pass(packed, runs, extra_means=["review_count"])
+    want = lloyd.cluster_stats(assign_runs(points, runs), ["run_id", "cluster_id"], extra_means=["review_count"]).collect()
+    assert sum(map(len, got.values())) == len(want)
+    for r in want:
+        c = got[r.run_id][r.cluster_id]
+        assert c.size == r["size"] and c.centre == pytest.approx((r.rating, r.popularity), abs=2e-6)
+        assert (c.spread, c.extras["review_count"]) == pytest.approx((r.spread, r.avg_review_count), rel=1e-12)
+
+
 def test_best_labels_are_the_nearest_final_centres(spark, small_tables, scratch):
     pts = tables.points(spark, small_tables)
     best = sweep.winners(sweep.fit_all(pts, next(tables.runs(spark, small_tables))))
