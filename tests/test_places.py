@@ -8,6 +8,9 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import pyarrow as pa
+
+from segmenta.operators import nearest
 from segmenta.operators.itemsets import frequent_sets
 from segmenta.operators.nearest import nearest_with_common_tag
 from segmenta.operators.shortage import fewest_for_population
@@ -28,7 +31,7 @@ def _nearest(rows, count=5):
     return sorted(out)
 
 
-def test_nearest_places_anywhere(spark):
+def test_nearest_places_anywhere(spark, monkeypatch):
     rng = random.Random(1)
     rows = [(f"city{i}", 48 + rng.random() / 50, 2 + rng.random() / 50, rng.sample("abcdef", rng.randint(0, 3))) for i in range(700)]
     rows += [(f"far{i}", rng.uniform(-90, 90), rng.uniform(-180, 180), rng.sample("abcdefxy", 2)) for i in range(150)]
@@ -37,6 +40,17 @@ def test_nearest_places_anywhere(spark):
     places_df = spark.createDataFrame(rows, "id string, latitude double, longitude double, tags array<string>")
     assert sorted(tuple(r) for r in nearest_with_common_tag(places_df).collect()) == _nearest(rows)
     assert nearest_with_common_tag(places_df.limit(0)).count() == 0
+    monkeypatch.setattr(nearest, "CROWDED", 40)  # small cells and several rounds
+    assert sorted(tuple(r) for r in nearest_with_common_tag(places_df).collect()) == _nearest(rows)
+
+
+def test_only_the_nearest_leave_a_cell():
+    rng = random.Random(4)
+    rows = [{"id": f"{i:03}", "latitude": rng.random() / 100, "longitude": rng.random() / 100, "tags": ["a"], "tag": None} for i in range(300)]
+    cell = pa.Table.from_pylist(rows)
+    found = nearest._search(10_000.0, 5)(cell, cell).to_pylist()
+    got = [(r["id"], k + 1, n["other"], n["distance_m"]) for r in found for k, n in enumerate(r["found"])]
+    assert got == _nearest([(r["id"], r["latitude"], r["longitude"], r["tags"]) for r in rows])
 
 
 def test_competitors_of_listings(spark, scratch):
