@@ -9,11 +9,13 @@ that moved out of the known areas leaves the table.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from segmenta.operators import prepare as ops
 from segmenta.plans import tables
-from segmenta.sources.listings import BUSINESS_COLUMNS, project_businesses, quarantine_listings, read_listings_raw
+from segmenta.sources.listings import BUSINESS_COLUMNS, classify_listings, project_businesses, read_listings_raw
 from segmenta.sources.points import POINT_COLUMNS
 from segmenta.streaming.source import LINE_SCHEMA, line_stream, progress_dir, run_until_drained, table_glob, write_batch
 
@@ -23,8 +25,15 @@ def follow_listings(lines: DataFrame, output_dir: str) -> None:
     out = output_dir.rstrip("/")
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(ops.dedupe_businesses(project_businesses(read_listings_raw(batch))), batch_id, f"{out}/records")
-        write_batch(quarantine_listings(batch), batch_id, f"{out}/quarantine")
+        typed = classify_listings(read_listings_raw(tables.spread(batch), keep_value=True))
+        # parsed once for both tables; only bad lines keep their text
+        typed = typed.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value"))).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            usable = typed.where(F.col("reason").isNull()).select(*BUSINESS_COLUMNS)
+            write_batch(ops.dedupe_businesses(usable), batch_id, f"{out}/records")
+            write_batch(typed.where(F.col("reason").isNotNull()).select("line_id", "reason", "value"), batch_id, f"{out}/quarantine")
+        finally:
+            typed.unpersist()
 
     run_until_drained(lines.writeStream.foreachBatch(each_batch).option("checkpointLocation", f"{out}/checkpoint"))
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from segmenta.plans import sweep, tables
+from segmenta.sources.listings import quarantine_listings
 from segmenta.sources.points import read_points
 from segmenta.streaming import current, ingest, online
 from segmenta.streaming.source import line_stream
@@ -102,6 +103,23 @@ def test_listings_in_small_files_are_taken_together(spark, small_tables, scratch
     assert spark.read.parquet(f"{scratch}/out/records").select("batch_id").distinct().count() == 1
 
 
+def test_arriving_listings_are_read_once_for_records_and_bad_lines(spark, small_tables, scratch, monkeypatch):
+    lines = tables.lines(spark, small_tables, "listing_lines")
+    lines.write.parquet(f"{scratch}/listings")
+    read = []
+
+    def drain(writer):
+        query = writer.trigger(availableNow=True).start()
+        query.awaitTermination()
+        read.extend(p.numInputRows for p in query.recentProgress)
+
+    monkeypatch.setattr(current, "run_until_drained", drain)
+    current.follow_listings(line_stream(spark, f"{scratch}/listings"), f"{scratch}/out")
+    assert sum(read) == lines.count()
+    bad = spark.read.parquet(f"{scratch}/out/quarantine").select("line_id", "reason", "value")
+    assert sorted(bad.collect()) == sorted(quarantine_listings(lines).collect())
+
+
 def test_single_fit_writes_reject_counts_of_the_same_scan(spark, small_tables, scratch):
     from segmenta.plans import single_fit
     from segmenta.sources.points import count_malformed
