@@ -37,6 +37,9 @@ RUNS_PER_SCAN = 64
 GROUP_SIZE = 128
 BANDS = 64
 
+# Most points whose groups one task of a pass scans; fewer where cores would idle.
+POINTS_PER_TASK = 500_000
+
 
 def cluster_stats(assigned: DataFrame, keys: Sequence[str], features: Sequence[str] = FEATURES,
                   extra_means: Sequence[str] = (), precision: int | None = 6) -> DataFrame:
@@ -129,9 +132,12 @@ def pack_points(points: DataFrame, features: Sequence[str] = FEATURES, extra_mea
     ``x<i>``, its summed squares around it ``q<i>``, the number of points ``n``, and sum and count of each extra.
     No member is farther from the mean than ``radius`` under either metric. Points are ordered by bands of the first
     feature, then by the others, so groups are compact; how they are cut never changes a result.
+    They are few and small next to the points, so they lie in no more partitions than a pass needs tasks.
     """
     first, *others = features
-    bands = sorted(set(points.approxQuantile(first, [i / BANDS for i in range(1, BANDS)], 0.25 / BANDS)))
+    cuts, total = points.agg(F.percentile_approx(first, [i / BANDS for i in range(1, BANDS)], 4 * BANDS), F.count(F.lit(1))).first()
+    bands = sorted(set(cuts or []))
+    tasks = max(points.sparkSession.sparkContext.defaultParallelism, -(-total // POINTS_PER_TASK))
     band = F.size(F.filter(F.array(*[F.lit(b) for b in bands]).cast("array<double>"), lambda b: b < F.col(first)))
     extras = [a for i, e in enumerate(extra_means) for a in (F.sum(e).cast("double").alias(f"s{i}"), F.count(e).alias(f"c{i}"))]
     order = ["band", *others, first]
@@ -146,7 +152,7 @@ def pack_points(points: DataFrame, features: Sequence[str] = FEATURES, extra_mea
     squares = [F.expr(f"aggregate(members, 0D, (a, m) -> a + m.n * (m.x{i} - x{i}) * (m.x{i} - x{i}))").alias(f"q{i}") for i in xs]
     radius = "array_max(transform(members, m -> " + " + ".join(f"abs(m.x{i} - x{i})" for i in xs) + "))"
     return groups.select("*", *squares).select(F.struct(*[f"x{i}" for i in xs], *[f"q{i}" for i in xs], "n", *sums).alias("whole"),
-                                               "members", F.expr(radius).alias("radius"))
+                                               "members", F.expr(radius).alias("radius")).coalesce(tasks)
 
 
 def lloyd_pass(packed: DataFrame, runs: Sequence[Run], features: Sequence[str] = FEATURES,

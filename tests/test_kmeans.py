@@ -206,6 +206,20 @@ def test_groups_of_points_give_the_clusters_of_single_points(spark):
         assert (c.spread, c.extras["review_count"]) == pytest.approx((r.spread, r.avg_review_count), rel=1e-12)
 
 
+def test_passes_need_no_more_tasks_when_there_are_more_shuffle_partitions(spark):
+    rng = np.random.default_rng(5)
+    points = spark.createDataFrame([(float(a), float(b)) for a, b in rng.normal(size=(6000, 2))], "rating double, popularity double")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    packed = lloyd.pack_points(points).persist()
+    try:
+        assert packed.selectExpr("sum(whole.n)").first()[0] == 6000
+        assert packed.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+    finally:
+        packed.unpersist()
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def test_best_labels_are_the_nearest_final_centres(spark, small_tables, scratch):
     pts = tables.points(spark, small_tables)
     best = sweep.winners(sweep.fit_all(pts, next(tables.runs(spark, small_tables))))
