@@ -115,6 +115,11 @@ def profile(assigned: DataFrame, keys: Sequence[str], categories_top: int | None
     counts = (items.groupBy(*keys, dimension.alias("dimension"), "value")
               .agg(F.count(F.lit(1)).alias("n")))
     by_dimension = [*keys, "dimension"]
+    if categories_top is not None:
+        # one ranking, as two would each read and assign all points
+        top = F.when(F.col("dimension") == CATEGORY, categories_top).when(F.col("dimension") == CITY, cities_top).otherwise(states_top)
+        ranked = rank_values(counts, by_dimension, max(categories_top, cities_top, states_top))
+        return ranked.where(F.col("rank") <= top).select(*keys, "dimension", "value", "n", "rank")
     types = rank_values(counts.where(F.col("dimension") == CATEGORY), by_dimension, categories_top)
     # a literal limit, so that Spark keeps only the first places before it sorts a cluster's cities in one task
     places = rank_values(counts.where(F.col("dimension") != CATEGORY), by_dimension, max(cities_top, states_top))

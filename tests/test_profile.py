@@ -36,6 +36,15 @@ def test_top_five_cuts_and_summary(spark):
     assert abs(summary[1]["avg_reviews"] - 110.333333) < 1e-6
 
 
+def test_top_values_of_all_dimensions_take_one_scan(spark):
+    assigned = _assigned(spark)
+    top = profile.profile(assigned, ["cluster_id"], categories_top=3, cities_top=2, states_top=1)
+    assert top._jdf.queryExecution().executedPlan().toString().count("posexplode") == 1
+    limits = {profile.CATEGORY: 3, profile.CITY: 2, profile.STATE: 1}
+    whole = profile.profile(assigned, ["cluster_id"], cities_top=2, states_top=1).collect()
+    assert sorted(top.collect()) == sorted(r for r in whole if r["rank"] <= limits[r["dimension"]])
+
+
 def test_raw_category_counts_keep_empty_items(spark):
     # Rows made up for the test.
     df = spark.createDataFrame([(0, ["Bars", " Bars", ""]), (0, [""])], "cluster_id int, cats array<string>")
