category_sets finds larger sets without shuffling the businesses

Symptom: category_sets wrote 124 MB of shuffle for a 22 MB table of 430,000 points, three times what its deduplication needs.
Evidence: each level joined the businesses' sets with themselves by business, and did so twice: once to count the sets and once to keep the frequent ones.
Fix: every set carries the later categories of its business along, so a level takes the next one from the same row. The frequent sets are written first, so Spark knows their size and sends them to every task while they are small.
Effect: at 1 GB of input CPU 450 -> 330 s, shuffle 1.10 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 235 -> 109 MB; at 6 GB of input CPU 1491 -> 931 s, shuffle 6.48 -> 2.32 GB, spill 0.00 -> 0.00 GB, read 1.37 -> 1.37 GB, longest task 21 -> 24 s, peak JVM execution memory of a task 839 -> 201 MB; with hot keys, at 1 GB of input CPU 464 -> 315 s, shuffle 1.10 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 235 -> 109 MB.

@@ -1,8 +1,9 @@
 """Sets of items that many rows have in common, found level by level.
 
 A row can only have a frequent set of some size if it has two frequent sets of one item less that differ in their last
-item. So each level joins the rows' sets of the level before with each other, counts the results, and keeps the frequent
-ones. Rows without any drop out, and no set is ever guessed that no row has.
+item. So each level adds to the rows' sets of the level before one more item of the same row, where that makes two such
+sets, counts the results, and keeps the frequent ones. Rows without any drop out, and no set is ever guessed that no row
+has. Every set carries the row's later items along, so the rows themselves are never shuffled.
 """
 
 from __future__ import annotations
@@ -13,29 +14,43 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from segmenta.session import new_output_dir
+
 SCHEMA = "items array<string>, n long"
 
 
+def _kept(sets: DataFrame) -> DataFrame:
+    """``sets`` written and read back: Spark then knows their size, and sends them to every task while they are small."""
+    path = new_output_dir(sets.sparkSession, "item-sets")
+    sets.write.parquet(path)
+    return sets.sparkSession.read.schema(sets.schema).parquet(path)
+
+
+def _with_next(held: DataFrame, name: str) -> DataFrame:
+    """A row for each item of ``rest``, as ``name``; ``rest`` then has those after it."""
+    return (held.select("*", F.posexplode("rest").alias("nth", name))
+            .withColumn("rest", F.slice("rest", F.col("nth") + 2, F.size("rest"))).drop("nth"))
+
+
 def frequent_sets(rows: DataFrame, least_share: float) -> DataFrame:
     """``(items, size, n, share, lift)`` of all sets of two or more items that at least this share of the rows has.
 
     ``rows`` has a column ``items``, a list of different items (null: none). ``lift`` is the share against that of
     independent items. Items are in byte order.
     """
-    rows = rows.select(F.monotonically_increasing_id().alias("id"), "items").checkpoint()
+    rows = rows.select(F.array_sort("items").alias("rest")).checkpoint()
     total = rows.count()
     least = max(1, int((Decimal(str(least_share)) * total).to_integral_value(ROUND_CEILING)))
-    held = rows.select("id", F.explode("items").alias("last")).select("id", F.array().cast("array<string>").alias("head"), "last")
+    held = _with_next(rows.select(F.array().cast("array<string>").alias("head"), "rest"), "last")
     levels = []
     while True:
-        frequent = held.groupBy("head", "last").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least).checkpoint()
+        frequent = _kept(held.groupBy("head", "last").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least))
         if frequent.isEmpty():
             break
         levels.append(frequent.select(F.concat("head", F.array("last")).alias("items"), "n"))
-        held = held.join(frequent.drop("n"), ["head", "last"]).checkpoint()
-        other = held.select("id", "head", F.col("last").alias("next"))
-        held = (held.join(other, ["id", "head"]).where("last < next")
-                .select("id", F.concat("head", F.array("last")).alias("head"), F.col("next").alias("last")))
+        held = held.where(F.size("rest") > 0).join(frequent.select("head", "last"), ["head", "last"]).checkpoint()
+        held = (_with_next(held, "next").where("last < next").join(frequent.select("head", F.col("last").alias("next")), ["head", "next"])
+                .select(F.concat("head", F.array("last")).alias("head"), F.col("next").alias("last"), "rest"))
     if not levels:
         levels = [rows.sparkSession.createDataFrame([], SCHEMA)]
     single = levels[0].select(F.get("items", F.lit(0)).alias("item"), F.log(F.col("n") / total).alias("chance"))

@@ -76,6 +76,21 @@ def test_frequent_sets_as_by_full_enumeration(spark):
     assert frequent_sets(spark.createDataFrame([], "items array<string>"), 0.1).count() == 0
 
 
+def test_frequent_sets_leave_the_rows_where_they_are(spark, monkeypatch):
+    plans, frame = [], type(spark.range(0))
+    checkpoint = frame.checkpoint
+
+    def seen(df, *args):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return checkpoint(df, *args)
+
+    monkeypatch.setattr(frame, "checkpoint", seen)
+    rows = spark.createDataFrame([(["c", None, "a", "b"],)] * 3 + [(["b", "c"],), ([],), (None,)], "items array<string>")
+    got = {tuple(r["items"]): r["n"] for r in frequent_sets(rows, 0.5).collect()}
+    assert got == {("a", "b"): 3, ("a", "c"): 3, ("b", "c"): 4, ("a", "b", "c"): 3}
+    assert len(plans) == 4 and not any("Exchange hashpartitioning" in p for p in plans)
+
+
 def test_category_sets_hold_their_subsets(spark, small_tables):
     got = {frozenset(r.categories.split("@")): r.n for r in businesses.category_sets(spark, small_tables).collect()}
     assert got and all(got[frozenset(part)] >= n for s, n in got.items() for k in range(2, len(s)) for part in combinations(s, k))
